@@ -77,8 +77,8 @@ def exact_quantiles(df: DataFrame, line: Timeline, quantiles: Mapping[str, float
     Values are ranked and the two neighbours of each quantile are picked, so no group is ever gathered in memory.
     """
     value = f"`{line.order[0]}`"
-    ranked = line.totals(line.number(df, "_rows"), {"_n": F.expr(f"count({value})")})
-    rank = "pos - (_rows - _n)"
+    ranked = line.totals(line.number(df, "_length"), {"_n": F.expr(f"count({value})")})
+    rank = "pos - (_length - _n)"
     columns = [F.expr("max(_n) as n_samples")]
     for name, q in quantiles.items():
         place = f"({q!r}D * (_n - 1))"

@@ -46,11 +46,12 @@ def _map_steps(
     return map_blocks(steps, keys, run, schema, before, after, rows)
 
 
-def _with_margins(inputs: np.ndarray, own: slice, before: int, after: int) -> np.ndarray:
-    """The block's own steps and exactly so many around them, padded where the series has none."""
-    first, last = own.start - before, own.stop + after
+def _trace(encoder: Encoder, inputs: np.ndarray, own: slice, before: int, after: int) -> list:
+    """One pass over the block's own steps and exactly so many around them, padded where the series has none."""
+    first, last, trace = own.start - before, own.stop + after, []
     margins = ((max(-first, 0), max(last - len(inputs), 0)), (0, 0))
-    return np.pad(inputs[max(first, 0) : last], margins, constant_values=np.nan)
+    encoder.forward(np.pad(inputs[max(first, 0) : last], margins, constant_values=np.nan)[None], trace)
+    return trace
 
 
 def encode_series(steps: DataFrame, encoder: Encoder, keys: Sequence[str], column: str) -> DataFrame:
@@ -82,8 +83,8 @@ def encode_sliding(
 
     def compute(inputs: np.ndarray, own: slice) -> np.ndarray:
         count = own.stop - own.start
-        padded = _with_margins(inputs, own, before, after + -count % stride)
-        vectors = encoder.over_contexts(padded, before + stride + after, stride, range(before, before + stride))
+        trace = _trace(encoder, inputs, own, before, after + -count % stride)
+        vectors = encoder.over_contexts(trace, before + stride + after, stride, range(before, before + stride))
         return vectors.reshape(-1, encoder.shape.outputs)[:count]
 
     return _map_steps(steps, keys, column, compute, "emb array<double>", before, after, stride)
@@ -92,8 +93,8 @@ def encode_sliding(
 def last_step_distances(encoder: Encoder, inputs: np.ndarray, own: slice, padding: int = CONTEXT_PADDING) -> np.ndarray:
     """For each of the ``own`` steps, the L1 distance between its causal vectors with and without that step masked."""
     before = min(padding, encoder.shape.reach)
-    padded = _with_margins(inputs, own, before, 0)
-    plain, masked = (encoder.over_contexts(padded, before + 1, 1, [before], mask_last) for mask_last in (False, True))
+    trace = _trace(encoder, inputs, own, before, 0)
+    plain, masked = (encoder.over_contexts(trace, before + 1, 1, [before], mask_last) for mask_last in (False, True))
     return np.where(np.isnan(inputs[own]).any(1), 0, np.abs(plain - masked).sum((1, 2)))
 
 

@@ -11,13 +11,15 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
 Layer = tuple[np.ndarray, np.ndarray]
 
-_GELU_SCALE = math.sqrt(2 / math.pi)
+_GELU_SCALE = 2 * math.sqrt(2 / math.pi)
 _GELU_CUBIC = 0.044715
+_SATURATED = 45
 
 
 @dataclass(frozen=True)
@@ -53,25 +55,28 @@ def _reach_before(block: int) -> int:
     return 2 * (2**block - 1)
 
 
-def _gate(values: np.ndarray) -> np.ndarray:
-    """The factor by which GELU scales its argument."""
-    gate = values * values
-    gate *= _GELU_SCALE * _GELU_CUBIC
-    gate += _GELU_SCALE
-    gate *= values
-    np.tanh(gate, out=gate)
-    gate += 1
-    gate *= 0.5
-    return gate
+class _Activation(NamedTuple):
+    """GELU of some ``values``: the ``gate`` by which it scales them, and the ``result``."""
 
+    values: np.ndarray
+    gate: np.ndarray
+    result: np.ndarray
 
-def _gelu(values: np.ndarray) -> np.ndarray:
-    return values * _gate(values)
+    def slope(self) -> np.ndarray:
+        steepness = self.values * self.values * (3 * _GELU_CUBIC * _GELU_SCALE) + _GELU_SCALE
+        return self.gate + (1 - self.gate) * self.result * steepness
 
 
-def _gelu_slope(values: np.ndarray) -> np.ndarray:
-    gate = _gate(values)
-    return gate + gate * (1 - gate) * values * (2 * _GELU_SCALE + 6 * _GELU_SCALE * _GELU_CUBIC * values * values)
+def _gelu(values: np.ndarray) -> _Activation:
+    """The tanh form of GELU, through the identity (1 + tanh(u)) / 2 = 1 / (1 + exp(-2u)), which is faster."""
+    gate = values * values
+    gate *= -_GELU_SCALE * _GELU_CUBIC
+    gate -= _GELU_SCALE
+    gate *= values
+    np.exp(gate.clip(-_SATURATED, _SATURATED, out=gate), out=gate)
+    gate += 1
+    np.divide(1, gate, out=gate)
+    return _Activation(values, gate, values * gate)
 
 
 def _convolve(steps: np.ndarray, kernel: np.ndarray, dilation: int) -> np.ndarray:
@@ -113,7 +118,7 @@ class Encoder:
         return out
 
     def forward(self, sequences: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """Encode a sequences-by-steps-by-channels array. ``trace`` receives each block's intermediate values."""
+        """Encode a sequences-by-steps-by-channels array. ``trace`` receives the two activations of each block."""
         if sequences.shape[-1] != self.shape.inputs:
             raise ValueError(f"The encoder reads {self.shape.inputs} channels but the data has {sequences.shape[-1]}.")
         hidden_steps = np.isnan(sequences).any(-1)
@@ -121,12 +126,11 @@ class Encoder:
         state[hidden_steps] = 0
         for block in range(self.shape.depth + 1):
             entry = _gelu(state)
-            inner = self._apply(entry, block, "conv1")
-            middle = _gelu(inner)
+            middle = _gelu(self._apply(entry.result, block, "conv1"))
             if trace is not None:
-                trace.append((state, entry, inner, middle))
+                trace.append((entry, middle))
             skipped = self._apply(state, block, "skip") if block == self.shape.depth else state
-            state = self._apply(middle, block, "conv2")
+            state = self._apply(middle.result, block, "conv2")
             state += skipped
         return state
 
@@ -136,36 +140,38 @@ class Encoder:
 
         def through(steps: np.ndarray, block: int, name: str, outer: np.ndarray) -> np.ndarray:
             (kernel, bias), gap = gradient.layers[block, name], 2**block
-            bias[:] = outer.sum((0, 1))
+            bias[:] = np.einsum("bti->i", outer)
             across = steps.swapaxes(1, 2)
             kernel[len(kernel) // 2] = (across @ outer).sum(0)
             if len(kernel) == 3 and gap < steps.shape[1]:
                 kernel[0] = (across[..., :-gap] @ outer[:, gap:]).sum(0)
                 kernel[2] = (across[..., gap:] @ outer[:, :-gap]).sum(0)
-            return _convolve(outer, self.layers[block, name][0][::-1].swapaxes(1, 2), gap)
+            return _convolve(outer, self.layers[block, name][0][::-1].swapaxes(1, 2).copy(), gap)
 
-        for block, (state, entry, inner, middle) in reversed(list(enumerate(trace))):
-            skipped = through(state, block, "skip", slope) if block == self.shape.depth else slope
-            slope = through(middle, block, "conv2", slope) * _gelu_slope(inner)
-            slope = through(entry, block, "conv1", slope) * _gelu_slope(state) + skipped
+        for block, (entry, middle) in reversed(list(enumerate(trace))):
+            skipped = through(entry.values, block, "skip", slope) if block == self.shape.depth else slope
+            slope = through(middle.result, block, "conv2", slope) * middle.slope()
+            slope = through(entry.result, block, "conv1", slope) * entry.slope() + skipped
         slope[np.isnan(sequences).any(-1)] = 0
         through(np.nan_to_num(sequences), 0, "input", slope)
         return gradient.values
 
     def over_contexts(
-        self, steps: np.ndarray, size: int, stride: int, keep: Sequence[int], mask_last: bool = False
+        self, trace: list, size: int, stride: int, keep: Sequence[int], mask_last: bool = False
     ) -> np.ndarray:
-        """Encode every ``size``-step context of ``steps`` on its own, and return the vectors at the ``keep`` places.
+        """Encode every ``size``-step context of a sequence on its own, and return the vectors at the ``keep`` places.
 
-        Contexts start ``stride`` apart. Wherever a context's edges cannot influence a value, it equals that of one
-        pass over all the steps. Only the few others are computed per context, so the cost hardly grows with ``size``.
+        Contexts start ``stride`` apart. Wherever a context's edges cannot influence a value, it is taken from the
+        ``trace`` of one pass over the whole sequence. Only the few others are computed per context, so the cost hardly
+        grows with ``size``.
         """
-        count, unmasked, trace = (len(steps) - size) // stride + 1, size - mask_last, []
-        trace.append((self.forward(steps[None], trace),))
+        count = (trace[0][0].values.shape[1] - size) // stride + 1
+
+        def is_shared(place: int, reach: int) -> bool:
+            return reach <= place < size - mask_last - reach
 
-        def shared(block: int, part: int, place: int, extra_reach: int = 0) -> np.ndarray | None:
-            reach = _reach_before(block) + extra_reach
-            return trace[block][part][0, place::stride][:count] if reach <= place < unmasked - reach else None
+        def shared(values: np.ndarray, place: int) -> np.ndarray:
+            return values[0, place::stride][:count]
 
         def apply(source: Callable[[int, int], np.ndarray], block: int, name: str, place: int) -> np.ndarray:
             kernel, bias = self.layers[block, name]
@@ -174,26 +180,29 @@ class Encoder:
 
         @cache
         def state(block: int, place: int) -> np.ndarray:
-            if (known := shared(block, 0, place)) is not None:
-                return known
+            if block <= self.shape.depth and is_shared(place, _reach_before(block)):
+                return shared(trace[block][0].values, place)
             if block == 0:
-                return np.zeros((count, self.shape.hidden))
+                return np.zeros((1, self.shape.hidden))
             below = block - 1
             skipped = apply(state, below, "skip", place) if below == self.shape.depth else state(below, place)
             return apply(middle, below, "conv2", place) + skipped
 
         @cache
         def entry(block: int, place: int) -> np.ndarray:
-            known = shared(block, 1, place)
-            return _gelu(state(block, place)) if known is None else known
+            if is_shared(place, _reach_before(block)):
+                return shared(trace[block][0].result, place)
+            return _gelu(state(block, place)).result
 
         @cache
         def middle(block: int, place: int) -> np.ndarray:
-            known = shared(block, 3, place, extra_reach=2**block)
-            return _gelu(apply(entry, block, "conv1", place)) if known is None else known
+            if is_shared(place, _reach_before(block) + 2**block):
+                return shared(trace[block][1].result, place)
+            return _gelu(apply(entry, block, "conv1", place)).result
 
-        vectors = np.stack([state(self.shape.depth + 1, place) for place in keep], axis=1)
+        vectors = np.empty((count, len(keep), self.shape.outputs))
+        for slot, place in enumerate(keep):
+            vectors[:, slot] = state(self.shape.depth + 1, place)
         for memo in (state, entry, middle):
             memo.cache_clear()
-        trace.clear()
         return vectors

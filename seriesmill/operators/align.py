@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.times import HOUR, from_seconds, to_seconds
 from seriesmill.operators.filters import distinct_series
-from seriesmill.operators.timeline import MAX, MIN, Timeline
+from seriesmill.operators.timeline import LAST, Timeline
 from seriesmill.runtime import block_rows, materialize, spread
 
 
@@ -49,17 +49,19 @@ def reindex_regular(df: DataFrame, spans: DataFrame, keys: Sequence[str], step:
 
 def interpolate_linear(df: DataFrame, line: Timeline, columns: Sequence[str]) -> DataFrame:
     """Fill nulls linearly by ``pos``, not by elapsed time. Gaps at either end take the nearest value."""
-    known = {name: F.expr(f"if(`{name}` is null, null, struct(pos, double(`{name}`) as value))") for name in columns}
-    df = line.running(df, {f"_before_{name}": (MAX, point) for name, point in known.items()})
-    df = line.running(df, {f"_after_{name}": (MIN, point) for name, point in known.items()}, backwards=True)
-
-    def filled(name: str) -> Column:
-        a, b = f"`_before_{name}`", f"`_after_{name}`"
-        between = f"{a}.value + try_divide(({b}.value - {a}.value) * (pos - {a}.pos), {b}.pos - {a}.pos)"
-        return F.expr(f"coalesce(double(`{name}`), {between}, {a}.value, {b}.value)")
-
-    helpers = [f"_{side}_{name}" for side in ("before", "after") for name in columns]
-    return df.withColumns({name: filled(name) for name in columns}).drop(*helpers)
+    helpers = []
+    for side in ("before", "after"):
+        nearest = {f"_{side}_{i}": (LAST, F.expr(f"double(`{name}`)")) for i, name in enumerate(columns)}
+        for i, name in enumerate(columns):
+            nearest[f"_{side}_pos_{i}"] = (LAST, F.expr(f"if(`{name}` is null, null, pos)"))
+        df = line.running(df, nearest, backwards=side == "after")
+        helpers += nearest
+
+    def filled(i: int) -> Column:
+        share = f"try_divide(pos - _before_pos_{i}, _after_pos_{i} - _before_pos_{i})"
+        return F.expr(f"coalesce(_before_{i} + (_after_{i} - _before_{i}) * {share}, _before_{i}, _after_{i})")
+
+    return df.withColumns({name: filled(i) for i, name in enumerate(columns)}).drop(*helpers)
 
 
 def compact_time_axis(df: DataFrame, line: Timeline, step: int = HOUR) -> DataFrame:

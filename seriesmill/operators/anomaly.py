@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmill.operators.align import expand_range
-from seriesmill.operators.timeline import BLOCK, MAX, SUM, Timeline
+from seriesmill.operators.timeline import BLOCK, LAST, SUM, Timeline
 from seriesmill.operators.windows import shift_series
 from seriesmill.runtime import block_rows, materialize
 
@@ -153,7 +153,6 @@ def adjust_by_segment(df: DataFrame, line: Timeline, delay: int) -> DataFrame:
 
     judged = line.sliding(assign_slots(df, line), judge_runs, before=1, after=delay + 1)
     found = "int(coalesce(_first_alert <= _run_end, _first_alert is not null))"
-    verdict = F.expr(f"if(is_anomaly = 1 and _starts, struct(slot, {found} as found), null)")
-    carried = line.running(judged, {"_run": (MAX, verdict)})
-    adjusted = carried.withColumn("adjusted", F.expr("if(is_anomaly = 1, _run.found, alert)"))
-    return adjusted.drop("_starts", "_ends", "_first_alert", "_run_end", "_run")
+    carried = line.running(judged, {"_found": (LAST, F.expr(f"if(is_anomaly = 1 and _starts, {found}, null)"))})
+    adjusted = carried.withColumn("adjusted", F.expr("if(is_anomaly = 1, _found, alert)"))
+    return adjusted.drop("_starts", "_ends", "_first_alert", "_run_end", "_found")

@@ -6,8 +6,8 @@ reduced before the shuffle, let fine periods roll up into coarse ones, and let a
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -127,14 +127,14 @@ def resample_many(
     aggregates: Mapping[str, str],
     arrival: str | None = None,
 ) -> DataFrame:
-    """Bars at several frequencies from one scan: rows are summarised once, and the summaries are rolled up."""
-    periods = [Frequency.parse(name) for name in frequencies]
-    common = Frequency("common", math.gcd(*(period.seconds for period in periods)))
-    labels = [F.struct(F.lit(period.name).alias("frequency"), period.label("ts").alias("ts")) for period in periods]
-    summaries = summarise_bars(df, keys, common, aggregates, arrival)
-    relabelled = summaries.select(*keys, F.inline(F.array(*labels)), *aggregates)
+    """Bars at several frequencies in one table. Days, weeks and months are rolled up from the same daily summaries."""
+    periods, parts = [Frequency.parse(name) for name in frequencies], []
+    for seconds in sorted({period.seconds for period in periods}):
+        summaries = summarise_bars(df, keys, Frequency(f"{seconds}s", seconds), aggregates, arrival)
+        labels = [part for p in periods if p.seconds == seconds for part in (F.lit(p.name), p.label("ts"))]
+        parts.append(summaries.select(F.explode(F.create_map(*labels)).alias("frequency", "ts"), *keys, *aggregates))
     keys = ["frequency", *keys]
-    return finish_bars(merge_summaries(relabelled, keys, aggregates), keys, aggregates)
+    return finish_bars(merge_summaries(reduce(DataFrame.unionByName, parts), keys, aggregates), keys, aggregates)
 
 
 def resample_sum_right_closed(df: DataFrame, keys: Sequence[str], value: str, seconds: int) -> DataFrame:

@@ -18,46 +18,46 @@ IS_TRAIN = "split = 'train'"
 SCALE = "scale"
 
 
-def _scale(low: str, high: str, mean: str, deviation: str, if_constant: str = "1D") -> str:
-    constant = f"struct({low} as mean, {if_constant} as deviation)"
+def _scale(low: str, high: str, mean: str, deviation: str, sample: bool) -> str:
+    constant = f"struct({low} as mean, double({'null' if sample else 1}) as deviation)"
     return f"if({low} = {high} or {deviation} = 0, {constant}, struct({mean} as mean, {deviation} as deviation))"
 
 
+def _statistics(column: str, fit_on: str, sample: bool) -> list[str]:
+    names = ("min", "max", "avg", "stddev_samp" if sample else "stddev_pop")
+    return [f"{name}(if({fit_on}, double(`{column}`), null))" for name in names]
+
+
 def zscore_per_series(
-    df: DataFrame, line: Timeline, columns: Mapping[str, str], fit_on: str = IS_TRAIN, sample: bool = False
+    df: DataFrame, line: Timeline, column: str, into: str, fit_on: str = IS_TRAIN, sample: bool = False
 ) -> DataFrame:
-    """Add, for each ``new name: column``, its z-score by the series' rows that meet the SQL condition ``fit_on``.
+    """Add a column's z-score by those rows of its series that meet the SQL condition ``fit_on``.
 
-    The population deviation of a constant column counts as 1. With ``sample`` the sample deviation is used, and a
-    constant column gives nulls. ``scale`` keeps the mean and deviation of each column, in order.
+    The population deviation of a constant series counts as 1. With ``sample`` the sample deviation is used, and a
+    constant series gives nulls.
     """
-    statistics = ("min", "max", "avg", "stddev_samp" if sample else "stddev_pop")
-    totals = {
-        f"_{statistic}_{i}": F.expr(f"{statistic}(if({fit_on}, double(`{source}`), null))")
-        for i, source in enumerate(columns.values())
-        for statistic in statistics
-    }
-    scales = [
-        _scale(*(f"_{statistic}_{i}" for statistic in statistics), if_constant="double(null)" if sample else "1D")
-        for i in range(len(columns))
-    ]
-    scores = {
-        name: F.expr(f"(`{source}` - {scale}.mean) / {scale}.deviation")
-        for (name, source), scale in zip(columns.items(), scales)
-    }
-    fitted = line.totals(df, totals)
-    return fitted.withColumns({**scores, SCALE: F.expr(f"array({', '.join(scales)})")}).drop(*totals)
-
-
-def sample_scales(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each series' ``mean`` and sample ``deviation``, which is null for a constant series, to scale later rows by."""
-    scale = _scale(*(f"{name}(`{column}`)" for name in ("min", "max", "avg", "stddev_samp")), "double(null)")
-    return df.groupBy(*keys).agg(F.expr(scale).alias(SCALE)).select(*keys, f"{SCALE}.*")
+    totals = {f"_statistic_{i}": F.expr(total) for i, total in enumerate(_statistics(column, fit_on, sample))}
+    scale = _scale(*totals, sample)
+    return line.totals(df, totals).withColumn(into, F.expr(f"(`{column}` - {scale}.mean) / {scale}.deviation")).drop(*totals)
+
+
+def fit_scales(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: str = IS_TRAIN, sample: bool = False
+) -> DataFrame:
+    """One row per key with ``scale``: the ``mean`` and ``deviation`` of each of the columns, to keep or to apply later."""
+    scales = ", ".join(_scale(*_statistics(column, "true", sample), sample) for column in columns)
+    return df.where(fit_on).groupBy(*keys).agg(F.expr(f"array({scales}) as {SCALE}"))
+
+
+def apply_scales(df: DataFrame, columns: Sequence[str], into: str) -> DataFrame:
+    """Add an array of the columns' z-scores by the row's ``scale``."""
+    scores = (f"(`{column}` - {SCALE}[{i}].mean) / {SCALE}[{i}].deviation" for i, column in enumerate(columns))
+    return df.withColumn(into, F.expr(f"array({', '.join(scores)})"))
 
 
 def fit_channel_scales(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From rows of ``channel`` and ``value``, one row per key with ``scale``: each channel's mean and deviation."""
-    scale = _scale("double(min(value))", "double(max(value))", "avg(value)", "stddev_pop(value)")
+    scale = _scale(*_statistics("value", "true", sample=False), sample=False)
     channels = cells.groupBy(*keys, "channel").agg(F.expr(scale).alias(SCALE))
     return channels.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct(channel, {SCALE}))).{SCALE} as {SCALE}"))
 

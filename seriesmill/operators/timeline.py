@@ -11,6 +11,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,16 +28,16 @@ _ROW_ID_BITS = 33
 
 
 class Fold(NamedTuple):
-    """A running aggregate, and how its values over two adjacent stretches of rows combine."""
+    """A running aggregate, how its values over adjacent stretches combine, and whether it picks the latest value."""
 
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
+    ordered: bool = False
 
 
 SUM = Fold(F.sum, operator.add)
 PRODUCT = Fold(F.product, operator.mul)
-MAX = Fold(F.max, F.greatest)
-MIN = Fold(F.min, F.least)
+LAST = Fold(partial(F.last, ignorenulls=True), lambda earlier, later: later, ordered=True)
 
 
 @dataclass(frozen=True)
@@ -113,10 +114,12 @@ class Timeline:
             frame = _so_far(self._window(backwards=backwards))
             return df.withColumns({name: fold.aggregate(value).over(frame) for name, (fold, value) in columns.items()})
 
+        def of_block(fold: Fold, value: Column) -> Column:
+            place = F.when(value.isNotNull(), F.expr("-pos" if backwards else "pos"))
+            return F.max_by(value, place) if fold.ordered else fold.aggregate(value)
+
         rows = self._stored_blocks(df)
-        blocks = rows.groupBy(*self.keys, BLOCK).agg(
-            *(fold.aggregate(value).alias(name) for name, (fold, value) in columns.items())
-        )
+        blocks = rows.groupBy(*self.keys, BLOCK).agg(*(of_block(*pair).alias(name) for name, pair in columns.items()))
         across = Window.partitionBy(*self.keys).orderBy(F.desc(BLOCK) if backwards else BLOCK)
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(fold.aggregate(name).over(earlier).alias(name) for name, (fold, _) in columns.items()))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from seriesmill.operators.timeline import BLOCK, MAX, PRODUCT, Timeline, overlapping_blocks
+from seriesmill.operators.timeline import BLOCK, LAST, PRODUCT, Timeline, overlapping_blocks
 from seriesmill.runtime import block_rows, spread
 
 
@@ -25,13 +25,9 @@ def pct_change(df: DataFrame, line: Timeline, columns: Mapping[str, str]) -> Dat
 
     A null first takes the latest earlier value. The change is null where the previous value is null or zero.
     """
-    order = ", ".join(f"`{name}`" for name in line.order)
-    latest = {
-        f"_{name}": (MAX, F.expr(f"if(`{source}` is null, null, struct({order}, double(`{source}`) as value))"))
-        for name, source in columns.items()
-    }
+    latest = {f"_{name}": (LAST, F.expr(f"double(`{source}`)")) for name, source in columns.items()}
     previous = shift_series(line.running(df, latest), line, {name: f"_{name}" for name in columns}, 1)
-    changes = {name: F.expr(f"try_divide(`_{name}`.value, `{name}`.value) - 1") for name in columns}
+    changes = {name: F.expr(f"try_divide(`_{name}`, `{name}`) - 1") for name in columns}
     return previous.withColumns(changes).drop(*latest)
 
 

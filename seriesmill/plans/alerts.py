@@ -16,7 +16,7 @@ from seriesmill.operators.scaling import IS_TRAIN
 from seriesmill.operators.timeline import Timeline
 from seriesmill.plans import metric_series
 from seriesmill.plans.metric_series import IS_FIRST_BATCH, KPI_DELAY, AnomalyData
-from seriesmill.runtime import materialize, save, scratch_path
+from seriesmill.runtime import materialize, run_together, save, scratch_path
 from seriesmill.sources.files import StoredFiles
 from seriesmill.sources.tables import read_table
 from seriesmill.sources.weights import load_encoder
@@ -47,18 +47,21 @@ def detect(data: AnomalyData, encoder: Encoder, output: str, cold_start: bool =
     return stored
 
 
-def run_detection(data: AnomalyData, options: TrainingOptions, output: str) -> DataFrame:
-    """Train an encoder on the training halves and detect anomalies in the test halves."""
-    data = replace(data, series=materialize(data.series))
+def train_on_halves(data: AnomalyData, options: TrainingOptions, output: str) -> Encoder:
+    """Train one encoder on the training halves of all series and store it in ``output``."""
     steps = data.series.where(IS_TRAIN).withColumn("z", F.array("z"))
-    cases = series_as_cases(steps, data.line.keys, "z", options.max_length)
-    return detect(data, train_one_encoder(cases, 1, options, output), output)
+    return train_one_encoder(series_as_cases(steps, data.line.keys, "z", options.max_length), 1, options, output)
+
 
+def train_elsewhere(cases: DataFrame, options: TrainingOptions, output: str) -> Encoder:
+    """Train one encoder for a cold start on unrelated one-channel training cases, and store it in ``output``."""
+    return train_one_encoder(cases.where("split_name = 'train' and size(get(readings, 0)) = 1"), 1, options, output)
 
-def run_cold_start(cases: DataFrame, data: AnomalyData, options: TrainingOptions, output: str) -> DataFrame:
-    """Train an encoder on unrelated one-channel training cases and detect anomalies in whole series it never saw."""
-    usable = cases.where("split_name = 'train' and size(get(readings, 0)) = 1")
-    return detect(data, train_one_encoder(usable, 1, options, output), output, cold_start=True)
+
+def run_detection(data: AnomalyData, options: TrainingOptions, output: str) -> DataFrame:
+    """Train an encoder on the training halves and detect anomalies in the test halves."""
+    data = replace(data, series=materialize(data.series))
+    return detect(data, train_on_halves(data, options, output), output)
 
 
 def _scored_readings(spark: SparkSession, tables: str) -> tuple[DataFrame, Timeline]:
@@ -132,8 +135,18 @@ def train_and_detect_anomalies(spark: SparkSession, tables: str, output: str | N
     return run_detection(data, ANOMALY_ENCODER, output or scratch_path(spark, "detection")).drop("distance")
 
 
+def train_and_detect_metric_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The same run on the hourly metric files, which is the yardstick for the cold start."""
+    data = metric_series.family_data(StoredFiles.of(spark, tables, "metric_files"))
+    return run_detection(data, ANOMALY_ENCODER, output or scratch_path(spark, "detection")).drop("distance")
+
+
 def train_and_detect_coldstart(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Detect anomalies in the metric files with an encoder that was trained on the classification cases alone."""
-    cases = read_table(spark, tables, "labeled_series")
-    data = metric_series.family_data(StoredFiles.of(spark, tables, "metric_files"))
-    return run_cold_start(cases, data, ANOMALY_ENCODER, output or scratch_path(spark, "cold-start")).drop("distance")
+    output = output or scratch_path(spark, "cold-start")
+    data, encoder = run_together(
+        spark,
+        lambda: metric_series.family_data(StoredFiles.of(spark, tables, "metric_files")),
+        lambda: train_elsewhere(read_table(spark, tables, "labeled_series"), ANOMALY_ENCODER, output),
+    )
+    return detect(data, encoder, output, cold_start=True).drop("distance")

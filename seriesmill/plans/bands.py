@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmill.learning.pretrained import ScaleFreeForecaster
 from seriesmill.operators import forecasts
+from seriesmill.operators.filters import filter_date_range
 from seriesmill.operators.forecasts import Forecaster, PastSeasons, RecentMoves
 from seriesmill.operators.metrics import approximate_quantiles, exact_quantiles, regression_metrics
 from seriesmill.operators.timeline import Timeline
-from seriesmill.plans.bars import CLOSE, session_bars, ticker_bars, ticker_timeline
+from seriesmill.plans.bars import CLOSE, STUDY_PERIOD, session_bars, ticker_bars, ticker_timeline
 from seriesmill.runtime import save, scratch_path
 from seriesmill.sources.tables import read_table
 
@@ -74,3 +76,21 @@ def forecast_beyond_end(
     histories = _close_histories(spark, tables, forecaster.context, MIN_HISTORY)
     paths = forecasts.sample_paths(histories, ["ticker"], forecaster, horizon, n_samples)
     return forecasts.with_bands(paths).drop("samples")
+
+
+def pretrained_forecasts(
+    spark: SparkSession, tables: str, output: str | None = None, model: str | None = None, n_samples: int = 100
+) -> DataFrame:
+    """Zero-shot sample paths and bands for every ticker's next trading hours, with the model's ``emb`` of the ticker.
+
+    ``model`` is the folder of a stored forecaster. Without it, one is first pretrained into ``output`` on other data:
+    the minute closes from before the study period. Either way, nothing is fitted to the hourly series.
+    """
+    if model is None:
+        model = output or scratch_path(spark, "forecaster")
+        bars = filter_date_range(session_bars(spark, tables), None, STUDY_PERIOD.train_start).where("close_px > 0")
+        minutes = ticker_timeline(bars, "minute").number(ticker_bars(bars, CLOSE, "minute"))
+        ScaleFreeForecaster.pretrain(minutes, ["ticker"], "close_px").save(spark, model)
+    forecaster = ScaleFreeForecaster.load(spark, model)
+    histories = forecaster.embed(_close_histories(spark, tables, forecaster.context, min_history=1))
+    return forecasts.with_bands(forecasts.sample_paths(histories, ["ticker"], forecaster, forecaster.horizon, n_samples))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.times import calendar_parts
 from seriesmill.operators.filters import filter_session, keep_latest
+from seriesmill.operators.splits import union_parts
 from seriesmill.runtime import materialize, run_together, save, scratch_path, spread
-from seriesmill.sources.bars import BAR_SCHEMA, audit_files, read_bar_files
+from seriesmill.sources.bars import BAR_SCHEMA, VALUE_COLUMNS, audit_files, read_bar_files
 from seriesmill.sources.delimited import write_table
 from seriesmill.sources.files import Files, StoredFiles
 from seriesmill.sources.store import VersionedTable
@@ -35,12 +36,17 @@ def downloaded_bars(files: Files, output: str) -> DataFrame:
 
 
 def merge_bars(store: VersionedTable, download: DataFrame) -> DataFrame:
-    """Upsert downloaded bars, nulls included. Returns the whole store with each row's ``outcome``."""
-    before = store.read()
-    store.upsert(download, lambda stored, new: stored.join(new, BAR_KEY, "left_anti").unionByName(new))
-    overlap = before.join(download, BAR_KEY, "left_semi").select(*BAR_KEY, F.lit("replaced").alias("outcome"))
-    changes = download.select(BAR_KEY).join(overlap, BAR_KEY, "left").fillna("inserted", ["outcome"])
-    return store.read().join(changes, BAR_KEY, "left").fillna("kept", ["outcome"])
+    """Upsert downloaded bars, nulls included. Returns the whole store with each row's ``outcome``.
+
+    Only the periods that the download touches are shuffled and rewritten.
+    """
+    touched = store.periods_of(download)
+    both = union_parts({0: store.read(touched), 1: download}, "is_new")
+    outcome = "case when max(is_new) = 0 then 'kept' when min(is_new) = 0 then 'replaced' else 'inserted' end"
+    values = (F.max_by(name, "is_new").alias(name) for name in VALUE_COLUMNS)
+    merged = materialize(both.groupBy(*BAR_KEY).agg(*values, F.expr(outcome).alias("outcome")))
+    store.write(merged.drop("outcome"))
+    return store.read(store.current_folders().keys() - touched).withColumn("outcome", F.lit("kept")).unionByName(merged)
 
 
 def with_calendar(bars: DataFrame, session_only: bool = True) -> DataFrame:

@@ -51,3 +51,11 @@ SERIES_MAXIMA = f"""
 select ticker, n::int as n_steps, list(peak order by dim) as pooled
 from (select ticker, n, dim, max(value) as peak from ({_CELLS}) group by all) group by all
 """
+
+HALVED_MAXIMA = f"""
+with levels as (select *, unnest([p for p in range(31) if (1 << p) <= n])::int as level from ({_CELLS})),
+maxima as (
+    select ticker, level, (pos >> level)::bigint as step, dim, max(value) as peak
+    from levels group by all having count(*) = 1 << level)
+select ticker, level, step as pos, list(peak order by dim) as pooled from maxima group by all
+"""

@@ -1,36 +1,38 @@
 """What the jobs of ``plans.forecasting`` that use no encoder compute, in DuckDB SQL."""
 
-_STEPS = """
-select *, (row_number() over (partition by station_id order by ts) - 1)::int as pos,
-    count(*) over (partition by station_id) as n
-from (select distinct * from station_readings)
-"""
+_CALENDAR = ("minute(ts)", "hour(ts)", "(isodow(ts) - 1)", "day(ts)", "dayofyear(ts)", "month(ts)", "week(ts)")
 
-_SPLIT_STEPS = f"""
-select *, case when pos < floor(0.6 * n) then 'train' when pos < floor(0.8 * n) then 'valid' else 'test' end as split
-from ({_STEPS})
-"""
+
+def _split_steps(table: str, key: str) -> str:
+    return f"""
+    select *, (row_number() over (partition by {key} order by ts) - 1)::int as pos,
+        count(*) over (partition by {key}) as n,
+        case when pos < floor(0.6 * n) then 'train' when pos < floor(0.8 * n) then 'valid' else 'test' end as split
+    from (select distinct * from {table})
+    """
 
 
-def _zscore(value: str) -> str:
+def _zscore(value: str, key: str) -> str:
     low, high, mean, deviation = (
-        f"{statistic}({value}) filter (split = 'train') over (partition by station_id)"
+        f"{statistic}({value}) filter (split = 'train') over (partition by {key})"
         for statistic in ("min", "max", "avg", "stddev_pop")
     )
     return f"({value} - {mean}) / if({low} = {high}, 1, {deviation})"
 
 
-_CALENDAR = ("minute(ts)", "hour(ts)", "(isodow(ts) - 1)", "day(ts)", "dayofyear(ts)", "month(ts)", "week(ts)")
+def forecast_features(table: str, key: str, channels: tuple[str, ...]) -> str:
+    """The split and standardised calendar covariates and channels of a table's series."""
+    features = ", ".join(_zscore(value, key) for value in (*_CALENDAR, *channels))
+    return f"select {key}, ts, pos, split, [{features}] as features from ({_split_steps(table, key)})"
 
-FORECAST_DATASET = f"""
-select station_id, ts, pos, split,
-    [{", ".join(map(_zscore, (*_CALENDAR, "load_a", "load_b", "load_c", "oil_temp")))}] as features
-from ({_SPLIT_STEPS})
-"""
+
+_STEPS = _split_steps("station_readings", "station_id")
+
+FORECAST_DATASET = forecast_features("station_readings", "station_id", ("load_a", "load_b", "load_c", "oil_temp"))
 
 FIXED_ROW_SPLITS = f"""
-select station_id, ts, pos, split, oil_temp as target, {_zscore("oil_temp")} as z
-from (select *, case when pos < 8640 then 'train' when pos < 11520 then 'valid' else 'test' end as split
+select station_id, ts, pos, split, oil_temp as target, {_zscore("oil_temp", "station_id")} as z
+from (select * replace (case when pos < 8640 then 'train' when pos < 11520 then 'valid' else 'test' end as split)
     from ({_STEPS}) where pos < 14400)
 """
 
@@ -41,7 +43,7 @@ from ({_STEPS}) window w as (partition by station_id order by ts rows between 20
 
 HORIZON_LABELS = f"""
 select station_id, ts, pos, split, flatten(list([load_a, load_b, load_c, oil_temp]) over w) as labels
-from ({_SPLIT_STEPS})
+from ({_STEPS})
 window w as (partition by station_id, split order by ts rows between 1 following and 24 following)
 qualify count(*) over w = 24 and (split != 'train' or pos >= 200)
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.functions.times import DAY
-from seriesmill.operators.scaling import sample_scales
+from seriesmill.operators.scaling import fit_scales
 from seriesmill.plans.metric_series import IS_FIRST_BATCH, KPI_DELAY
 from seriesmill.runtime import materialize, scratch_path
 from seriesmill.sources.tables import read_table
@@ -18,6 +18,11 @@ from seriesmill.streaming.replay import DELIVERIES, in_order_of, replay
 _LONGEST_DELIVERY = 365 * DAY
 
 
+def first_batch_scales(points: DataFrame) -> DataFrame:
+    """Each KPI's mean and sample deviation over its training delivery, stored so that batches need not recompute it."""
+    return materialize(fit_scales(points.distinct(), ["kpi_id"], ["reading"], IS_FIRST_BATCH, sample=True))
+
+
 def stream_bar_files(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest ticker files as they land, loading each good file exactly once."""
     output, delivery = scratch_path(spark, "live-files"), F.pmod(F.xxhash64("file_name"), DELIVERIES)
@@ -51,8 +56,7 @@ def stream_masked_distances(spark: SparkSession, tables: str) -> DataFrame:
     """Score the second delivery's points with a stored encoder as they arrive, on the first delivery's scale."""
     output, points = scratch_path(spark, "live-distances"), read_table(spark, tables, "kpi_points")
     encoder = load_encoder(read_table(spark, tables, "encoder_weights"), n_inputs=1)
-    scales = materialize(sample_scales(points.where(IS_FIRST_BATCH).distinct(), ["kpi_id"], "reading"))
-    live = points.where("batch_no = 2")
+    scales, live = first_batch_scales(points), points.where("batch_no = 2")
     delivery = in_order_of(live, "epoch_s", max_span=_LONGEST_DELIVERY)
     replay(live, delivery, lambda feed: monitoring.score_distances(feed, scales, encoder, output))
     return monitoring.written_rows(spark, output, monitoring.DISTANCE_SCHEMA)

@@ -11,6 +11,7 @@ from seriesmill.functions.times import HOUR, moment
 from seriesmill.operators.align import reindex_regular
 from seriesmill.operators.filters import active_series
 from seriesmill.operators.resample import resample_sum_right_closed
+from seriesmill.plans.forecasting import forecast_data
 from seriesmill.runtime import attach, materialize, scratch_path
 from seriesmill.sources.delimited import write_table
 from seriesmill.sources.files import Files, StoredFiles
@@ -36,3 +37,10 @@ def prepare_meters(
 def prepare_meter_series(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Hourly series of the meters that were connected early enough to be worth forecasting."""
     return prepare_meters(StoredFiles.of(spark, tables, "meter_files"), output or scratch_path(spark, "meters"))
+
+
+def prepare_meter_forecast_dataset(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every meter as a one-channel series of its own for forecasting: split, standardised, with calendar covariates."""
+    output = output or scratch_path(spark, "meter-data")
+    data = forecast_data(prepare_meter_series(spark, tables, f"{output}/usage"), "meter", ["usage"], output)
+    return data.steps.selectExpr("meter", "ts", "int(pos) as pos", "split", "features")

@@ -1,4 +1,6 @@
-"""What the job of ``plans.meters`` computes, in DuckDB SQL."""
+"""What the jobs of ``plans.meters`` compute, in DuckDB SQL."""
+
+from seriesmill.plans.forecasting_sql import forecast_features
 
 HOURLY_METER_USAGE = r"""
 with bodies as (select split(body, chr(10)) as lines from meter_files),
@@ -17,3 +19,5 @@ grid as (
 select meter, ts, coalesce(usage, 0)::double as usage
 from grid left join hours using (meter, ts) where ts >= timestamp '2012-01-01'
 """
+
+METER_FORECAST_DATASET = forecast_features(f"({HOURLY_METER_USAGE})", "meter", ("usage",))

@@ -72,7 +72,7 @@ def anomaly_data(points: DataFrame, delay: int) -> AnomalyData:
     halves = steps.withColumn("n_train", F.expr("length div 2"))
     orders = materialize(differencing_orders(halves, line, "reading", "n_train", MAX_DIFFERENCES))
     differenced = difference(steps.join(orders, "series_id", "left"), line, "reading", F.col("diff_order"), MAX_DIFFERENCES)
-    scaled = zscore_per_series(differenced, line, {"z": "reading"})
+    scaled = zscore_per_series(differenced, line, "reading", "z")
     series = scaled.selectExpr("series_id", "epoch_s", "int(pos) as pos", "split", "diff_order", "z", "is_anomaly")
     return AnomalyData(series, line, delay, orders)
 
@@ -90,7 +90,7 @@ def family_data(files: Files, expected_files: int | None = None) -> AnomalyData:
 def scaled_batches(points: DataFrame) -> DataFrame:
     """Standardise each KPI by the sample statistics of its first delivery, then make each delivery a series."""
     line = Timeline.of(points, ["kpi_id"], "epoch_s")
-    scaled = zscore_per_series(line.distinct(points), line, {"z": "reading"}, IS_FIRST_BATCH, sample=True)
+    scaled = zscore_per_series(line.distinct(points), line, "reading", "z", IS_FIRST_BATCH, sample=True)
     steps = line.by("kpi_id", "batch_no").number(scaled).withColumn("series_id", part_as_series("kpi_id", "batch_no"))
     return steps.selectExpr("series_id", "epoch_s", "int(pos) as pos", "z", "is_anomaly")
 

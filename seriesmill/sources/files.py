@@ -86,7 +86,7 @@ class StoredFiles:
 
 @dataclass(frozen=True)
 class FolderFiles:
-    """The files in and below a folder. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden."""
+    """The files in and below a folder, or a single file. As always in Spark, a leading ``_`` or ``.`` hides a name."""
 
     spark: SparkSession
     folder: str
@@ -97,7 +97,8 @@ class FolderFiles:
 
     def _named(self, df: DataFrame, uri: str, *columns: Column | str) -> DataFrame:
         absolute = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-        relative = F.substr(absolute, F.lit(len(Folder(self.spark, self.folder).uri_path) + 2))
+        below = F.substr(absolute, F.lit(len(Folder(self.spark, self.folder).uri_path) + 2))
+        relative = F.when(below != "", below).otherwise(F.substring_index(absolute, "/", -1))
         named = df.select(F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("path"), *columns)
         for pattern in self.patterns:
             named = named.where(_whole(pattern))

@@ -39,6 +39,10 @@ class VersionedTable:
             if name.startswith("period=")
         }
 
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods that rows fall in. The calendar bounds their number."""
+        return {row[0].isoformat() for row in rows.select(self._period).distinct().collect()}
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all periods or of the given ones. Later upserts do not change the result."""
         folders = [folder for period, folder in self.current_folders().items() if periods is None or period in periods]
@@ -56,8 +60,5 @@ class VersionedTable:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
     ) -> None:
         """Replace the touched periods by ``combine(stored, changes)``. A ``version`` that is committed is skipped."""
-        if version in self.versions():
-            return
-        periods = {row[0].isoformat() for row in changes.select(self._period).distinct().collect()}
-        if periods:
+        if version not in self.versions() and (periods := self.periods_of(changes)):
             self.write(combine(self.read(periods), changes), version)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from seriesmill.learning.encoding import CONTEXT_PADDING, last_step_distances
 from seriesmill.learning.network import Encoder
 from seriesmill.operators.anomaly import DEVIATIONS, SMALLEST_MEAN, TRAILING_POINTS, UNSETTLED_POINTS
+from seriesmill.operators.scaling import apply_scales
 from seriesmill.runtime import block_rows
 
 ALERT_SCHEMA = "kpi_id string, epoch_s bigint, reading double, score double, threshold double"
@@ -124,7 +125,7 @@ def raise_alerts(points: DataFrame, output: str, delay: int) -> DataStreamWriter
 
 
 def score_distances(points: DataFrame, scales: DataFrame, encoder: Encoder, output: str) -> DataStreamWriter:
-    """Append every point's masked distance, standardised by the ``mean`` and ``deviation`` of its KPI in ``scales``."""
+    """Append every point's masked distance, standardised by its KPI's row of ``scales``."""
     remembered, size = min(CONTEXT_PADDING, encoder.shape.reach), block_rows(points.sparkSession)
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -138,5 +139,6 @@ def score_distances(points: DataFrame, scales: DataFrame, encoder: Encoder, outp
         distances = np.concatenate([last_step_distances(encoder, values, part) for part in parts])
         yield new[["kpi_id", "epoch_s"]].assign(distance=distances)
 
-    scaled = points.join(scales, "kpi_id", "left").selectExpr("kpi_id", "epoch_s", "(reading - mean) / deviation as z")
-    return _stateful(scaled, update, DISTANCE_SCHEMA, "latest bigint, context array<double>", output)
+    scaled = apply_scales(points.join(scales, "kpi_id", "left"), ["reading"], "z")
+    steps = scaled.selectExpr("kpi_id", "epoch_s", "z[0] as z")
+    return _stateful(steps, update, DISTANCE_SCHEMA, "latest bigint, context array<double>", output)

@@ -63,6 +63,11 @@ class Workbench:
         """The rows of a DuckDB query over the tables."""
         return self._duck.sql(query).to_arrow_table()
 
+    def deliver(self, query: str, file: Path) -> None:
+        """Write the rows of a query as a Parquet file of a feed."""
+        file.parent.mkdir(exist_ok=True)
+        pq.write_table(self.sql(query), file)
+
     def unpack(self, table: str, folder: Path) -> str:
         """Write the files that a table holds into a folder."""
         for name, content in zip(*self.sql(f"from {table}").to_pydict().values()):

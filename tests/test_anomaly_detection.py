@@ -15,6 +15,7 @@ JOBS = [
     metric_series.prepare_metric_dataset,
     alerts.detect_with_stored_encoder,
     alerts.train_and_detect_anomalies,
+    alerts.train_and_detect_metric_files,
     alerts.train_and_detect_coldstart,
 ]
 POINTS = "select distinct *, kpi_id || '_t' || batch_no as series_id from kpi_points where reading is not null"
@@ -86,6 +87,7 @@ def test_cold_start_thresholds_grow_with_the_series(odd):
     [
         (alerts.detect_with_stored_encoder, 7, 0.3),
         (alerts.train_and_detect_anomalies, 7, 0.3),
+        (alerts.train_and_detect_metric_files, 3, 0.3),
         (alerts.train_and_detect_coldstart, 3, 0.2),
     ],
 )

@@ -23,19 +23,18 @@ def expand_range(df: DataFrame, name: str, first: Column, last: Column, step: in
     return pieces.withColumn(name, values).drop("_first", "_last")
 
 
-def align_shared_grid(df: DataFrame, panel: Sequence[str], key: str) -> tuple[DataFrame, Timeline]:
+def align_shared_grid(df: DataFrame, panels: Timeline, key: str) -> DataFrame:
     """Give every series of a panel a row, with its ``pos``, at every time seen in that panel.
 
-    Also returns the timeline of the aligned series, which are exactly as long as their panel's axis.
+    ``panels`` is the timeline of the panels' distinct times.
     """
-    times = df.select(*panel, "ts").distinct()
-    line = Timeline.of(times, panel, "ts")
-    axis = materialize(line.number(times, "n_times"))
+    panel = panels.keys
+    axis = materialize(panels.number(df.select(*panel, "ts").distinct(), "n_times"))
     lengths = axis.where("pos = 0").select(*panel, "n_times")
     series = distinct_series(df, *panel, key).join(lengths, list(panel), "left")
     grid = expand_range(series, "pos", F.lit(0), F.expr("n_times - 1")).drop("n_times")
     stamped = grid.join(axis.drop("n_times"), [*panel, "pos"], "left")
-    return stamped.join(df, [*panel, key, "ts"], "left"), line.by(*panel, key)
+    return stamped.join(df, [*panel, key, "ts"], "left")
 
 
 def reindex_regular(df: DataFrame, spans: DataFrame, keys: Sequence[str], step: int = HOUR) -> DataFrame:

@@ -64,8 +64,12 @@ class Timeline:
             span = to_seconds(F.max(order[0])) - to_seconds(F.min(order[0]))
             rows = F.least(rows, F.floor(span / step) + 2)
         top = df.groupBy(*keys).agg(rows.alias("_rows")).select("_rows").orderBy(F.desc("_rows")).first()
-        longest = top[0] if top else 0
-        return cls(tuple(keys), order, longest, longest > max_series_rows(df.sparkSession))
+        return cls.at_most(df.sparkSession, top[0] if top else 0, keys, *order)
+
+    @classmethod
+    def at_most(cls, spark: SparkSession, longest: int, keys: Sequence[str], *order: str) -> Timeline:
+        """The timeline of series that are known to have no more than ``longest`` rows."""
+        return cls(tuple(keys), order, longest, longest > max_series_rows(spark))
 
     def by(self, *keys: str) -> Timeline:
         """The timeline under other keys, which must rename or subdivide the series."""

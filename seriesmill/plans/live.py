@@ -15,7 +15,7 @@ from seriesmill.streaming import bars, monitoring
 from seriesmill.streaming.replay import DELIVERIES, in_order_of, replay
 
 # A KPI has at most one point a minute, so this bounds what its state function receives in one batch.
-_LONGEST_DELIVERY = 365 * DAY
+_LONGEST_DELIVERY = 90 * DAY
 
 
 def first_batch_scales(points: DataFrame) -> DataFrame:

@@ -13,16 +13,18 @@ from dataclasses import astuple, dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from seriesmill.kernels import to_vector
 from seriesmill.learning.encoding import CONTEXT_PADDING, last_step_distances
 from seriesmill.learning.network import Encoder
 from seriesmill.operators.anomaly import DEVIATIONS, SMALLEST_MEAN, TRAILING_POINTS, UNSETTLED_POINTS
 from seriesmill.operators.scaling import apply_scales
-from seriesmill.runtime import block_rows
+from seriesmill.runtime import block_rows, spread
 
 ALERT_SCHEMA = "kpi_id string, epoch_s bigint, reading double, score double, threshold double"
 DISTANCE_SCHEMA = "kpi_id string, epoch_s bigint, distance double"
@@ -36,9 +38,12 @@ def _new_points(chunks: Iterable[pd.DataFrame], latest: int) -> pd.DataFrame:
     return fresh.drop_duplicates("epoch_s").sort_values("epoch_s")
 
 
-def _stateful(points: DataFrame, update: Callable, schema: str, state_schema: str, output: str) -> DataStreamWriter:
-    per_kpi = points.groupBy("kpi_id")
-    rows = per_kpi.applyInPandasWithState(update, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+def _per_kpi(points: DataFrame, update: Callable, schema: str, state_schema: str) -> DataFrame:
+    grouped = points.groupBy("kpi_id")
+    return grouped.applyInPandasWithState(update, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def _append(rows: DataFrame, output: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(path=f"{output}/rows", checkpointLocation=f"{output}/progress")
 
 
@@ -121,24 +126,39 @@ def raise_alerts(points: DataFrame, output: str, delay: int) -> DataStreamWriter
             yield new.iloc[rows].drop(columns="batch_no").assign(score=scores[rows], threshold=detector.threshold)
 
     readings = points.where("reading is not null").select("kpi_id", "batch_no", "epoch_s", "reading")
-    return _stateful(readings, update, ALERT_SCHEMA, _Detector.SCHEMA, output)
+    return _append(_per_kpi(readings, update, ALERT_SCHEMA, _Detector.SCHEMA), output)
 
 
 def score_distances(points: DataFrame, scales: DataFrame, encoder: Encoder, output: str) -> DataStreamWriter:
-    """Append every point's masked distance, standardised by its KPI's row of ``scales``."""
+    """Append every point's masked distance, standardised by its KPI's row of ``scales``.
+
+    The stateful step only cuts a KPI's new points into blocks with their context. The costly encoding follows a
+    further shuffle, so a busy KPI is shared among tasks.
+    """
     remembered, size = min(CONTEXT_PADDING, encoder.shape.reach), block_rows(points.sparkSession)
 
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest, context = state.getOption or (_LONG_AGO, [])
+    def cut(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        latest, context = state.getOption or (_LONG_AGO, [math.nan] * remembered)
         new = _new_points(chunks, latest)
         if new.empty:
             return
-        values = np.concatenate([context, new.z.to_numpy(np.float64)])[:, None]
-        state.update((int(new.epoch_s.iloc[-1]), values[-remembered:, 0].tolist()))
-        parts = (slice(start, min(start + size, len(values))) for start in range(len(context), len(values), size))
-        distances = np.concatenate([last_step_distances(encoder, values, part) for part in parts])
-        yield new[["kpi_id", "epoch_s"]].assign(distance=distances)
+        times, values = new.epoch_s.to_numpy(), np.concatenate([context, new.z.to_numpy(np.float64)])
+        state.update((int(times[-1]), values[-remembered:].tolist()))
+        blocks = [(*key, at, times[at:][:size], values[at:][: remembered + size]) for at in range(0, len(new), size)]
+        yield pd.DataFrame(blocks, columns=["kpi_id", "start", "times", "values"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            times, values = block["times"].flatten(), to_vector(block["values"])[:, None]
+            distances = last_step_distances(encoder, values, slice(remembered, len(values)))
+            kpi = pa.repeat(block["kpi_id"][0], len(times))
+            yield pa.record_batch({"kpi_id": kpi, "epoch_s": times, "distance": distances})
 
     scaled = apply_scales(points.join(scales, "kpi_id", "left"), ["reading"], "z")
-    steps = scaled.selectExpr("kpi_id", "epoch_s", "z[0] as z")
-    return _stateful(steps, update, DISTANCE_SCHEMA, "latest bigint, context array<double>", output)
+    blocks = _per_kpi(
+        scaled.selectExpr("kpi_id", "epoch_s", "z[0] as z"),
+        cut,
+        schema="kpi_id string, start bigint, times array<bigint>, values array<double>",
+        state_schema="latest bigint, context array<double>",
+    )
+    return _append(spread(blocks, "kpi_id", "start").mapInArrow(encode, DISTANCE_SCHEMA), output)

@@ -56,7 +56,7 @@ def panel(spark: SparkSession, args: Namespace) -> None:
     aggregates = dict(pair.split("=", 1) for pair in args.aggregates)
     bounds = _settings(DateBounds, args)
     config = panels.PanelConfig(args.universe or args.tickers, aggregates, args.frequency, args.returns, bounds)
-    panels.prepare_panel(bars if args.all_hours else filter_session(bars), config, args.output)
+    panels.prepare_panel(bars if args.all_hours else filter_session(bars), config, args.output, args.wide_closes)
 
 
 def meter_series(spark: SparkSession, args: Namespace) -> None:
@@ -127,6 +127,7 @@ def _panel_options(command: ArgumentParser) -> None:
     command.add_argument("--frequency", default="hour", help="such as 15min, hour, day, week or month")
     command.add_argument("--returns", action="store_true", help="hold relative changes instead of values")
     command.add_argument("--all-hours", action="store_true", help="keep bars outside the trading session")
+    command.add_argument("--wide-closes", action="store_true", help="also write the closes with a column per ticker")
     for bound in ("train-start", "train-end", "test-start", "test-end"):
         command.add_argument(f"--{bound}", type=date.fromisoformat, metavar="DATE")
     command.add_argument("--train-share", type=float, default=DateBounds.train_share, help="without an inner bound")

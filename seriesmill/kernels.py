@@ -6,7 +6,8 @@ Missing values are null in Spark and NaN in NumPy. The conversions here translat
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -20,6 +21,7 @@ from seriesmill.runtime import task_count
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 FAN_IN = 32
+CELLS_PER_PASS = 1 << 20
 
 
 def contiguous(column: ArrowColumn) -> pa.Array:
@@ -81,6 +83,11 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
+def next_in_line(cells: Mapping[str, int]) -> list[str]:
+    """The models that share the next pass, given how many numbers each adds to a task's result. The rest wait."""
+    return [name for name, before in zip(cells, accumulate(cells.values(), initial=0)) if before < CELLS_PER_PASS]
+
+
 def add_up(left: tuple, right: tuple) -> tuple:
     """Merge two partial results that are tuples of sums."""
     return tuple(a + b for a, b in zip(left, right))
@@ -122,5 +129,6 @@ def tree_reduce(
     partials = df.coalesce(tasks).mapInArrow(fold_task, schema)
     while tasks > FAN_IN:
         tasks = -(-tasks // FAN_IN)
-        partials = partials.withColumn("branch", F.col("task") % tasks).groupBy("branch").applyInArrow(fold_branch, schema)
+        branches = partials.withColumn("branch", F.col("task") % tasks).groupBy("branch")
+        partials = branches.applyInArrow(fold_branch, schema)
     return fold(unpack(partials.toArrow()))

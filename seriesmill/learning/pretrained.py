@@ -35,7 +35,7 @@ def _in_own_units(moves: np.ndarray, n_past: int) -> tuple[np.ndarray, np.ndarra
 
 @dataclass(frozen=True)
 class ScaleFreeForecaster:
-    """``shapes`` turns past moves into an embedding, ``slopes`` that into expected moves, and ``noise`` spreads them."""
+    """``shapes`` maps past moves to an embedding and ``slopes`` that to expected moves; ``noise`` spreads those."""
 
     shapes: np.ndarray
     slopes: np.ndarray

@@ -97,12 +97,16 @@ def _last_alert_before(blocks: DataFrame, keys: Sequence[str], delay: int) -> Da
     """Where the latest alert before each block of flags lies.
 
     A block can be entered in only ``delay + 1`` ways, by how far back that alert is. Each block works out its own
-    last alert for all of them, and these short tables are then chained along the series.
+    last alert for all of them, and these short tables are chained along the series, afresh after each quiet stretch.
     """
     exits = f"""transform(sequence(0, {delay}), gap ->
         aggregate(flags, {BLOCK} - 1 - gap, (latest, pos) -> if({_survives("latest", delay)}, pos, latest)))"""
-    tables = blocks.select(*keys, BLOCK, F.expr(f"struct({BLOCK} as start, {exits} as exits)").alias("table"))
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    previous_flag = F.lag("last_flag").over(Window.partitionBy(*keys).orderBy(BLOCK))
+    after_quiet = F.when(F.col("first_flag") - previous_flag > delay, F.col(BLOCK))
+    table = f"struct({BLOCK} as start, {exits} as exits) as table"
+    tables = blocks.selectExpr(*keys, BLOCK, table, "flags[0] as first_flag", "element_at(flags, -1) as last_flag")
+    tables = tables.withColumn("chain", F.max(after_quiet).over(Window.partitionBy(*keys).orderBy(BLOCK)))
+    earlier = Window.partitionBy(*keys, "chain").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     chained = f"aggregate(earlier, {-delay - 1}L, (latest, b) -> b.exits[int(least(b.start - 1 - latest, {delay}))])"
     history = tables.withColumn("earlier", F.collect_list("table").over(earlier))
     return history.select(*keys, BLOCK, F.expr(chained).alias("last_alert"))

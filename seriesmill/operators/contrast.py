@@ -67,7 +67,8 @@ def temporal_contrast(views: DataFrame, series: Sequence[str]) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def partial_losses(rows: pa.Array, columns: pa.Array) -> pa.Array:
-        losses = [_losses(_as_pairs(row), _as_pairs(other) if other.is_valid else None) for row, other in zip(rows, columns)]
+        others = (_as_pairs(cell) if cell.is_valid else None for cell in columns)
+        losses = list(map(_losses, map(_as_pairs, rows), others))
         return pa.array(losses, pa.list_(pa.float64()))
 
     series = list(series)

@@ -55,7 +55,7 @@ class RecentMoves:
 
 
 def recent_histories(df: DataFrame, line: Timeline, value: str, context: int, min_history: int = 1) -> DataFrame:
-    """Per series of at least ``min_history`` rows, its last time as ``origin_ts`` and its last values as ``history``."""
+    """Per series of at least ``min_history`` rows, its last time, ``origin_ts``, and its last values, ``history``."""
     recent = line.number(df, "_length").where(f"_length >= {min_history} and pos >= _length - {context}")
     history = F.sort_array(F.collect_list(F.struct("pos", value)))[value]
     return recent.groupBy(*line.keys).agg(F.max("ts").alias("origin_ts"), history.alias("history"))

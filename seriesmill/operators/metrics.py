@@ -39,7 +39,7 @@ def accuracy(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def average_precision(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Macro average precision from one row per case and ``candidate`` class, with its ``score`` and true ``class_name``.
+    """Macro average precision from a row per case and ``candidate`` class, with a ``score`` and true ``class_name``.
 
     Tied scores form one step and nothing is interpolated. Candidates without a true case do not count. Of exactly
     two candidates only the later one counts, as the positive class.
@@ -53,7 +53,8 @@ def average_precision(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     curve = line.running(steps, {"_all_cases": (SUM, F.col("_cases")), "_all_hits": (SUM, F.col("_hits"))})
     area = F.expr("try_divide(sum(_hits * (_all_hits / _all_cases)), sum(_hits)) as area")
     per_class = curve.groupBy(*by, "candidate").agg(area)
-    return per_class.groupBy(*by).agg(F.expr("if(count(*) = 2, max_by(area, candidate), avg(area)) as average_precision"))
+    macro = F.expr("if(count(*) = 2, max_by(area, candidate), avg(area))")
+    return per_class.groupBy(*by).agg(macro.alias("average_precision"))
 
 
 def alert_metrics(df: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def pool_series(df: DataFrame, keys: Sequence[str], column: str, width: int) ->
 
 
 def pool_pyramid(df: DataFrame, keys: Sequence[str], columns: Sequence[str], width: int, length: str) -> DataFrame:
-    """Every ``level`` of repeated halving of series of ``length`` steps, from the steps themselves down to a single one.
+    """Every ``level`` of repeated halving of series of ``length`` steps, from the steps themselves down to one.
 
     Halving takes the maximum of disjoint pairs of steps and drops an odd last step. All levels share one aggregation.
     """
@@ -76,7 +76,7 @@ def pool_multiscale(df: DataFrame, line: Timeline, column: str, width: int) -> D
 
 
 def _append_wide_scales(pooled: DataFrame, line: Timeline, radius: int, width: int) -> DataFrame:
-    """Double the radius until the longest series is covered: radius 2r at a step is radius r at it and r to each side."""
+    """Keep doubling the radius: the maximum of radius 2r at a step is that of radius r there and r to each side."""
     step = [*line.keys, "pos"]
     current = pooled.select(*step, "_length", F.expr(f"slice(pooled, -{width}, {width}) as vector"))
     scales = []

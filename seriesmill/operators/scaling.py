@@ -6,7 +6,7 @@ noise can leave just above zero. Its values become exactly 0.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +38,14 @@ def zscore_per_series(
     """
     totals = {f"_statistic_{i}": F.expr(total) for i, total in enumerate(_statistics(column, fit_on, sample))}
     scale = _scale(*totals, sample)
-    return line.totals(df, totals).withColumn(into, F.expr(f"(`{column}` - {scale}.mean) / {scale}.deviation")).drop(*totals)
+    score = F.expr(f"(`{column}` - {scale}.mean) / {scale}.deviation")
+    return line.totals(df, totals).withColumn(into, score).drop(*totals)
 
 
 def fit_scales(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: str = IS_TRAIN, sample: bool = False
 ) -> DataFrame:
-    """One row per key with ``scale``: the ``mean`` and ``deviation`` of each of the columns, to keep or to apply later."""
+    """One row per key with ``scale``: the ``mean`` and ``deviation`` of each of the columns."""
     scales = ", ".join(_scale(*_statistics(column, "true", sample), sample) for column in columns)
     return df.where(fit_on).groupBy(*keys).agg(F.expr(f"array({scales}) as {SCALE}"))
 

@@ -7,7 +7,7 @@ the fit at every lag, so only they are brought together per series, however long
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from seriesmill.kernels import repeat_key, schema_with, to_vector, with_columns
+from seriesmill.kernels import FAN_IN, repeat_key, schema_with, to_vector, with_columns
 from seriesmill.operators.timeline import Timeline, map_blocks
+from seriesmill.runtime import block_rows
 
 # The asymptotic 5% critical value of the test with a constant and no trend (MacKinnon, 1994).
 CRITICAL_VALUE = -2.86
@@ -40,29 +41,39 @@ def _regression_rows(values: np.ndarray, lags: int) -> np.ndarray:
     return np.column_stack([np.ones(len(recent)), values[lags:-1], recent[:, 1:], recent[:, 0]])
 
 
+def _stacked(blocks: pa.Table, order: int) -> np.ndarray:
+    """The blocks' factors for one order of differencing, one below the other."""
+    width = _schwert_lag(blocks["n"][0].as_py() - order) + 3
+    return np.concatenate([cell[order].values.to_numpy() for cell in blocks["factors"]]).reshape(-1, width)
+
+
 def _block_factors(df: DataFrame, line: Timeline, value: str, length: str, max_order: int) -> GroupedData:
-    """Per block, one factor for each order of differencing, and the series' first values, which shorter lags add."""
-    reach = _schwert_lag(line.longest) + 1 + max_order
-    keys = line.keys
+    """At most ``FAN_IN`` rows per series with a factor per order, and the first values, which shorter lags add."""
+    reach, keys = _schwert_lag(line.longest) + 1 + max_order, line.keys
+
+    def summary(source: pa.Table, head: np.ndarray, matrices: Iterable[np.ndarray]) -> pa.Table:
+        factors = pa.array([[np.linalg.qr(rows, mode="r").ravel() for rows in matrices]], pa.list_(_DOUBLES))
+        return with_columns(repeat_key(source, [*keys, "pos", "n"]), head=pa.array([head], _DOUBLES), factors=factors)
 
     def factorise(block: pa.Table, own: slice) -> pa.Table:
-        n, values, pos = block[length][0].as_py(), to_vector(block[value]), block["pos"].to_numpy()
-        factors = []
+        n, values, matrices = block["n"][0].as_py(), to_vector(block[value]), []
         for order in range(min(max_order, n - MIN_VALUES) + 1):
             lags = _schwert_lag(n - order)
             stretch = values[max(own.start - (lags + 1 + order), 0) : own.stop]
-            factors.append(np.linalg.qr(_regression_rows(np.diff(stretch, order), lags), mode="r").ravel())
-        return with_columns(
-            repeat_key(block, keys),
-            start=pos[own][:1],
-            n=[n],
-            head=pa.array([values[own][pos[own] < reach]], _DOUBLES),
-            factors=pa.array([factors], pa.list_(_DOUBLES)),
-        )
+            matrices.append(_regression_rows(np.diff(stretch, order), lags))
+        return summary(block[own], values[own][block["pos"].to_numpy()[own] < reach], matrices)
+
+    def merge(blocks: pa.Table) -> pa.Table:
+        blocks, orders = blocks.sort_by("pos"), range(len(blocks["factors"][0]))
+        return summary(blocks, to_vector(blocks["head"]), (_stacked(blocks, order) for order in orders))
 
-    tested = df.where(f"pos < greatest(`{length}`, 1)").select(*keys, "pos", value, length)
-    schema = schema_with(tested, keys, "start long, n long, head array<double>, factors array<array<double>>")
-    return map_blocks(tested, keys, factorise, schema, before=reach).groupBy(*keys)
+    tested = df.selectExpr(*keys, "pos", f"`{length}` as n", f"`{value}`").where("pos < greatest(n, 1)")
+    schema = schema_with(tested, [*keys, "pos", "n"], "head array<double>, factors array<array<double>>")
+    factors, span = map_blocks(tested, keys, factorise, schema, before=reach), block_rows(df.sparkSession)
+    while (span := span * FAN_IN) < line.longest:
+        branches = factors.withColumn("branch", F.expr(f"pos div {span}")).groupBy(*keys, "branch")
+        factors = branches.applyInArrow(merge, schema)
+    return factors.groupBy(*keys)
 
 
 def _test(blocks: pa.Table, order: int, max_lag: int | None) -> tuple[int, float] | tuple[None, None]:
@@ -72,7 +83,7 @@ def _test(blocks: pa.Table, order: int, max_lag: int | None) -> tuple[int, float
         return None, None
     most = _schwert_lag(n)
     head = np.diff(to_vector(blocks["head"]), order)[: most + 1]
-    stacked = np.concatenate([cell[order].values.to_numpy() for cell in blocks["factors"]]).reshape(-1, most + 3)
+    stacked = _stacked(blocks, order)
 
     def factor(lags: int) -> np.ndarray:
         return np.linalg.qr(np.vstack([stacked[:, [*range(lags + 2), -1]], _regression_rows(head, lags)]), mode="r")
@@ -101,7 +112,7 @@ def adf_test(
     keys, variants = line.keys, dict(variants)
 
     def judge(blocks: pa.Table) -> pa.Table:
-        blocks = blocks.sort_by("start")
+        blocks = blocks.sort_by("pos")
         lags, statistics = zip(*(_test(blocks, 0, max_lag) for max_lag in variants.values()))
         return with_columns(
             repeat_key(blocks, keys, len(variants)),
@@ -128,7 +139,7 @@ def differencing_orders(df: DataFrame, line: Timeline, value: str, length: str,
         return all(statistic is None or statistic < CRITICAL_VALUE for statistic in statistics)
 
     def choose(blocks: pa.Table) -> pa.Table:
-        blocks = blocks.sort_by("start")
+        blocks = blocks.sort_by("pos")
         order = next((order for order in range(max_order + 1) if passes(blocks, order)), None)
         chosen = pa.array([max_order if order is None else order], pa.int32())
         return with_columns(repeat_key(blocks, keys), diff_order=chosen, stationary=[order is not None])

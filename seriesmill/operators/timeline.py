@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,7 +89,7 @@ class Timeline:
             return df.withColumns(columns)
 
         ordering = [*self.keys, *self.order]
-        ranges = df.drop("pos", *([length] if length else [])).repartitionByRange(task_count(df.sparkSession), *ordering)
+        ranges = df.repartitionByRange(task_count(df.sparkSession), *ordering)
         rows = materialize(ranges.sortWithinPartitions(*ordering).withColumn("_row", F.monotonically_increasing_id()))
         rows = rows.withColumn(BLOCK, F.shiftright("_row", _ROW_ID_BITS))
         blocks = rows.groupBy(*self.keys, BLOCK).agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))

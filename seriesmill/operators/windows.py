@@ -12,7 +12,7 @@ from seriesmill.runtime import block_rows, spread
 
 
 def shift_series(df: DataFrame, line: Timeline, columns: Mapping[str, str], by: int, fill: object = None) -> DataFrame:
-    """Add, for each ``new name: column``, the value ``by`` rows earlier (later if negative), or ``fill`` at the edge."""
+    """Add, for each ``new name: column``, the value ``by`` rows earlier (later if negative), or else ``fill``."""
 
     def add(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({name: F.lag(source, by, fill).over(window) for name, source in columns.items()})
@@ -32,7 +32,7 @@ def pct_change(df: DataFrame, line: Timeline, columns: Mapping[str, str]) -> Dat
 
 
 def lag_features(df: DataFrame, line: Timeline, value: str, n_lags: int = 18) -> DataFrame:
-    """Add ``lags``, the previous ``n_lags`` values with the nearest first. Rows with a null value or lag are dropped."""
+    """Add ``lags``, the previous ``n_lags`` values, nearest first. Rows with a null value or lag are dropped."""
 
     def add(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("lags", F.array(*(F.lag(value, k).over(window) for k in range(1, n_lags + 1))))
@@ -52,7 +52,7 @@ def compound_returns(df: DataFrame, line: Timeline, columns: Mapping[str, str],
 
 
 def difference(df: DataFrame, line: Timeline, value: str, order: Column, max_order: int) -> DataFrame:
-    """Difference each series ``order`` times, at most ``max_order``. Its first rows go and ``pos`` starts again at 0."""
+    """Difference each series ``order`` times, at most ``max_order``. Its first rows go and ``pos`` restarts at 0."""
 
     def add(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("_recent", F.array(value, *(F.lag(value, k + 1).over(window) for k in range(max_order))))

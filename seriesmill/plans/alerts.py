@@ -79,7 +79,8 @@ def _reading_alerts(spark: SparkSession, tables: str) -> tuple[DataFrame, Timeli
 
 def trailing_mean_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every KPI reading relative to the mean of the 21 readings before it."""
-    return _scored_readings(spark, tables)[0].selectExpr("kpi_id", "epoch_s", "int(pos) as pos", "trailing_mean", "score")
+    scored, _ = _scored_readings(spark, tables)
+    return scored.selectExpr("kpi_id", "epoch_s", "int(pos) as pos", "trailing_mean", "score")
 
 
 def threshold_alerts(spark: SparkSession, tables: str) -> DataFrame:

@@ -64,7 +64,9 @@ def backtest_sample_forecasts(
     Stations with too little history are listed in ``output/too_short``.
     """
     readings = read_table(spark, tables, "station_readings")
-    paths, too_short = forecasts.backtest(readings, "station_id", "oil_temp", forecaster, horizon, n_samples, MIN_HISTORY)
+    paths, too_short = forecasts.backtest(
+        readings, "station_id", "oil_temp", forecaster, horizon, n_samples, MIN_HISTORY
+    )
     save(too_short, f"{output or scratch_path(spark, 'backtest')}/too_short")
     return forecasts.with_bands(paths)
 
@@ -93,4 +95,5 @@ def pretrained_forecasts(
         ScaleFreeForecaster.pretrain(minutes, ["ticker"], "close_px").save(spark, model)
     forecaster = ScaleFreeForecaster.load(spark, model)
     histories = forecaster.embed(_close_histories(spark, tables, forecaster.context, min_history=1))
-    return forecasts.with_bands(forecasts.sample_paths(histories, ["ticker"], forecaster, forecaster.horizon, n_samples))
+    paths = forecasts.sample_paths(histories, ["ticker"], forecaster, forecaster.horizon, n_samples)
+    return forecasts.with_bands(paths)

@@ -88,10 +88,10 @@ def approx_ticker_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def store_universe(bars: DataFrame, candidates: DataFrame, output: str, min_coverage: float = 0.7) -> DataFrame:
-    """Keep the candidates with nearly as many closes as the best of them, and write ``ticker: coverage`` lines."""
+    """Keep the candidates with nearly as many closes as the best of them, as the lookup ``output/universe``."""
     counts = materialize(filter_universe(_closes_per_ticker(bars), "ticker", candidates))
     universe = filter_by_coverage(counts, "n_closes", min_coverage)
-    write_lookup(universe, "ticker", "coverage", output)
+    write_lookup(universe, "ticker", "coverage", f"{output}/universe")
     return universe
 
 

@@ -46,7 +46,7 @@ def merge_bars(store: VersionedTable, download: DataFrame) -> DataFrame:
     values = (F.max_by(name, "is_new").alias(name) for name in VALUE_COLUMNS)
     merged = materialize(both.groupBy(*BAR_KEY).agg(*values, F.expr(outcome).alias("outcome")))
     store.write(merged.drop("outcome"))
-    return store.read(store.current_folders().keys() - touched).withColumn("outcome", F.lit("kept")).unionByName(merged)
+    return store.read(store.periods.keys() - touched).withColumn("outcome", F.lit("kept")).unionByName(merged)
 
 
 def with_calendar(bars: DataFrame, session_only: bool = True) -> DataFrame:
@@ -70,7 +70,7 @@ def merge_downloaded_bars(spark: SparkSession, tables: str, output: str | None =
     store = VersionedTable(spark, f"{output}/store", BAR_SCHEMA)
 
     def create_store() -> None:
-        if not store.versions():
+        if not store.periods:
             store.write(keep_latest(read_table(spark, tables, "minute_bars"), BAR_KEY, "bar_id").drop("bar_id"))
 
     files = StoredFiles.of(spark, tables, "bar_files")
@@ -83,4 +83,5 @@ def load_session_bars(
 ) -> DataFrame:
     """Export the bar table as headed CSV and load it again with calendar columns."""
     bars = spread(read_table(spark, tables, "minute_bars"), "bar_id")
-    return with_calendar(write_table(bars, output or scratch_path(spark, "bars-csv"), "csv"), session_only)
+    output = output or scratch_path(spark, "export")
+    return with_calendar(write_table(bars, f"{output}/bars", "csv"), session_only)

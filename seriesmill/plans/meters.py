@@ -24,14 +24,14 @@ SINCE = datetime(2012, 1, 1)
 def prepare_meters(
     files: Files, output: str, active_by: datetime = ACTIVE_BY, since: datetime = SINCE, file_format: str = "parquet"
 ) -> DataFrame:
-    """Write the hourly usage, from ``since`` on, of the meters that had used anything by the hour ``active_by``.
+    """Write ``output/usage``: the hours from ``since`` on of the meters that had used anything by ``active_by``.
 
     All meters share one unbroken axis of hours, with usage 0 where nothing was read.
     """
     hours = materialize(resample_sum_right_closed(read_meter_files(files), ["meter"], "usage", HOUR))
     axis = hours.agg(F.greatest(F.min("ts"), moment(since)).alias("first_ts"), F.max("ts").alias("last_ts"))
     spans = attach(active_series(hours, "meter", "usage", active_by), axis, [])
-    return write_table(reindex_regular(hours, spans, ["meter"]).fillna(0, ["usage"]), output, file_format)
+    return write_table(reindex_regular(hours, spans, ["meter"]).fillna(0, ["usage"]), f"{output}/usage", file_format)
 
 
 def prepare_meter_series(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -42,5 +42,5 @@ def prepare_meter_series(spark: SparkSession, tables: str, output: str | None =
 def prepare_meter_forecast_dataset(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every meter as a one-channel series of its own for forecasting: split, standardised, with calendar covariates."""
     output = output or scratch_path(spark, "meter-data")
-    data = forecast_data(prepare_meter_series(spark, tables, f"{output}/usage"), "meter", ["usage"], output)
+    data = forecast_data(prepare_meter_series(spark, tables, output), "meter", ["usage"], output)
     return data.steps.selectExpr("meter", "ts", "int(pos) as pos", "split", "features")

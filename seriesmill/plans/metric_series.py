@@ -71,7 +71,8 @@ def anomaly_data(points: DataFrame, delay: int) -> AnomalyData:
     steps = materialize(split_half(steps.where("length >= 2"), "length"))
     halves = steps.withColumn("n_train", F.expr("length div 2"))
     orders = materialize(differencing_orders(halves, line, "reading", "n_train", MAX_DIFFERENCES))
-    differenced = difference(steps.join(orders, "series_id", "left"), line, "reading", F.col("diff_order"), MAX_DIFFERENCES)
+    ordered = steps.join(orders, "series_id", "left")
+    differenced = difference(ordered, line, "reading", F.col("diff_order"), MAX_DIFFERENCES)
     scaled = zscore_per_series(differenced, line, "reading", "z")
     series = scaled.selectExpr("series_id", "epoch_s", "int(pos) as pos", "split", "diff_order", "z", "is_anomaly")
     return AnomalyData(series, line, delay, orders)
@@ -124,7 +125,8 @@ def stationarity_test(spark: SparkSession, tables: str) -> DataFrame:
 
 def training_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """The ragged KPI series as equally long, centred chunks for training."""
-    steps, _ = numbered_points(read_table(spark, tables, "kpi_points").select("kpi_id", "epoch_s", "reading"), ["kpi_id"])
+    points = read_table(spark, tables, "kpi_points").select("kpi_id", "epoch_s", "reading")
+    steps, _ = numbered_points(points, ["kpi_id"])
     return chunk_series(materialize(steps.select("kpi_id", "pos", "reading")), ["kpi_id"], "reading")
 
 

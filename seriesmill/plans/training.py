@@ -63,7 +63,8 @@ class Source:
             cases = archives.multivariate_cases(files)
         else:
             raise ValueError(f"The loader {self.loader!r} gives no labelled cases.")
-        columns = ("xxhash64(dataset, split, case_no) as case_id", "dataset", "split as split_name", "scaled as readings")
+        case_id = "xxhash64(dataset, split, case_no) as case_id"
+        columns = (case_id, "dataset", "split as split_name", "scaled as readings")
         name = "string(class_value) as class_name" if self.loader == "tsv" else "class_name"
         return self._chosen(cases).selectExpr(*columns, name)
 
@@ -72,7 +73,7 @@ class Source:
         if self.loader == "npy":
             return self._matrix_data(self._chosen(archives.matrix_series(FolderFiles(spark, self.path), output)))
         if self.loader == "meters":
-            readings, key, channels = spark.read.parquet(self.path), "meter", ["usage"]
+            readings, key, channels = spark.read.parquet(f"{self.path}/usage"), "meter", ["usage"]
         else:
             key = "series"
             readings, channels = read_channel_files(spark, self.path, key)
@@ -118,7 +119,8 @@ def train(
         if evaluate:
             classification.run_classification(cases, options, output, protocol, missing_share)
         else:
-            classification.train_on_cases(classification.usable_cases(cases, missing_share, options.seed), options, output)
+            usable = classification.usable_cases(cases, missing_share, options.seed)
+            classification.train_on_cases(usable, options, output)
     elif task == "forecasting":
         data = source.forecast_data(spark, output)
         if evaluate:

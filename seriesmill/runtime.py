@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 SERIES_ROWS_SETTING = "spark.seriesmill.maxSeriesRows"
@@ -56,9 +56,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/seriesmill-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def replacing(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the whole of an earlier table, whatever overwrite mode the session has."""
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return its rows as read from there."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    replacing(df).partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(df.columns) if partition_by else stored
 

@@ -44,5 +44,4 @@ def read_bar_files(files: Files, audit: DataFrame) -> DataFrame:
     """One bar, with its ``line_no``, per line of the files that passed the audit. The ticker is the file's name."""
     passed = audit.where("status = 'ok'").selectExpr("file_name as path")
     lines = _parse_lines(files).join(passed, "path", "left_semi")
-    ticker = series_from_filename(F.substring_index("path", "/", -1))
-    return lines.select(ticker.alias("ticker"), "ts", *VALUE_COLUMNS, "line_no")
+    return lines.select(series_from_filename("path").alias("ticker"), "ts", *VALUE_COLUMNS, "line_no")

@@ -33,6 +33,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._child(name)))
 
+    def partitions(self, name: str, column: str) -> list[str]:
+        """The values of ``column`` that a partitioned write left in a subfolder."""
+        return [child.removeprefix(f"{column}=") for child in self.names(name) if child.startswith(f"{column}=")]
+
     def make(self, name: str) -> None:
         """Create a subfolder and its parents."""
         self._system.mkdirs(self._child(name))
@@ -50,6 +54,11 @@ class Folder:
         finally:
             stream.close()
 
+    def publish(self, name: str, text: str) -> None:
+        """Write a new small file that appears whole or not at all."""
+        self.write_text(f"{name}.pending", text)
+        self.rename(f"{name}.pending", name)
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         stream = self._system.open(self._child(name))

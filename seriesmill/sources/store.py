@@ -2,42 +2,36 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.functions.times import Frequency
+from seriesmill.runtime import replacing
 from seriesmill.sources.filesystem import Folder
 
-_COMMITTED = "_COMMITTED"
+_MARKER = "_periods.json"
 
 
 class VersionedTable:
-    """A table laid out as ``version=N/period=DATE``, where the newest version of each period is current.
+    """A table laid out as ``version=N/period=DATE``, with a single writer.
 
-    An upsert rewrites only the periods it touches, into a new version that counts once its marker file exists.
-    Committed files are never changed, so a stopped upsert loses nothing and readers never see half of one.
+    An upsert rewrites only the periods it touches, into a new version. That counts once its marker file exists, which
+    names the current version of every period. Committed files are never changed, so a stopped upsert loses nothing and
+    readers never see half of one. Period folders that the latest marker does not name are history and can be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, period: str = "week") -> None:
         self._spark, self._path, self._schema = spark, path, schema
         self._period = F.to_date(Frequency.parse(period).label("ts"))
         self._folder = Folder(spark, path)
-
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        names = (name for name in self._folder.names() if name.startswith("version="))
-        return sorted(int(name.partition("=")[2]) for name in names if self._folder.exists(f"{name}/{_COMMITTED}"))
-
-    def current_folders(self) -> dict[str, str]:
-        """The folder that holds each period. All other period folders are history and can be expired."""
-        return {
-            name.partition("=")[2]: f"{self._path}/version={version}/{name}"
-            for version in self.versions()
-            for name in self._folder.names(f"version={version}")
-            if name.startswith("period=")
-        }
+        found = sorted(self._folder.partitions(".", "version"), key=int, reverse=True)
+        latest = next((version for version in found if self._folder.exists(f"version={version}/{_MARKER}")), None)
+        self.version = -1 if latest is None else int(latest)
+        marker = "{}" if latest is None else self._folder.read_text(f"version={latest}/{_MARKER}")
+        self.periods: dict[str, int] = json.loads(marker)
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that rows fall in. The calendar bounds their number."""
@@ -45,20 +39,20 @@ class VersionedTable:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all periods or of the given ones. Later upserts do not change the result."""
-        folders = [folder for period, folder in self.current_folders().items() if periods is None or period in periods]
+        wanted = self.periods if periods is None else self.periods.keys() & periods
+        folders = (f"{self._path}/version={self.periods[period]}/period={period}" for period in wanted)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` as the new contents of the periods they fall in."""
-        version = max(self.versions(), default=-1) + 1 if version is None else version
+        version = self.version + 1 if version is None else version
         laid_out = rows.withColumn("period", self._period).hint("rebalance", "period")
-        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period")
-        writer.parquet(f"{self._path}/version={version}")
-        self._folder.write_text(f"version={version}/{_COMMITTED}", "")
-
-    def upsert(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
-    ) -> None:
-        """Replace the touched periods by ``combine(stored, changes)``. A ``version`` that is committed is skipped."""
-        if version not in self.versions() and (periods := self.periods_of(changes)):
+        replacing(laid_out).partitionBy("period").parquet(f"{self._path}/version={version}")
+        periods = self.periods | dict.fromkeys(self._folder.partitions(f"version={version}", "period"), version)
+        self._folder.publish(f"version={version}/{_MARKER}", json.dumps(periods))
+        self.version, self.periods = version, periods
+
+    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
+        """Replace the touched periods by ``combine(stored, changes)``, unless ``version`` is committed already."""
+        if version > self.version and (periods := self.periods_of(changes)):
             self.write(combine(self.read(periods), changes), version)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.text import csv_field, parse_number, series_from_filename, unquote
-from seriesmill.runtime import spread
+from seriesmill.runtime import replacing, spread
 from seriesmill.sources.files import Files
 from seriesmill.sources.filesystem import Folder
 
@@ -77,11 +77,11 @@ def write_wide_files(sections: DataFrame, panel: str, folder: str) -> None:
     text = F.concat_ws("\n", header, line(F.col("ts").cast("string"), F.col("values").cast("array<string>")))
     lines = sections.select(panel, F.expr(f"pos div {rows_per_file} as part"), "pos", text.alias("text"))
     ordered = spread(lines, panel, "part").sortWithinPartitions(panel, "part", "pos").drop("pos")
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(panel, "part").text(folder)
+    replacing(ordered).partitionBy(panel, "part").text(folder)
 
     written = Folder(sections.sparkSession, folder)
-    for panel_folder in (name for name in written.names() if name.startswith(f"{panel}=")):
-        for part_folder in written.names(panel_folder):
-            name, part = panel_folder.partition("=")[2], int(part_folder.partition("=")[2])
-            (file,) = written.names(f"{panel_folder}/{part_folder}")
-            written.rename(f"{panel_folder}/{part_folder}/{file}", f"{name}-{part:05}.csv" if part else f"{name}.csv")
+    for name in written.partitions(".", panel):
+        for part in map(int, written.partitions(f"{panel}={name}", "part")):
+            inside = f"{panel}={name}/part={part}"
+            (file,) = written.names(inside)
+            written.rename(f"{inside}/{file}", f"{name}-{part:05}.csv" if part else f"{name}.csv")

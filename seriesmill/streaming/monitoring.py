@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -161,4 +162,6 @@ def score_distances(points: DataFrame, scales: DataFrame, encoder: Encoder, outp
         schema="kpi_id string, start bigint, times array<bigint>, values array<double>",
         state_schema="latest bigint, context array<double>",
     )
-    return _append(spread(blocks, "kpi_id", "start").mapInArrow(encode, DISTANCE_SCHEMA), output)
+    # Spark 4.1 cannot shuffle the rows of a stateful function until a projection has rewritten them.
+    routed = spread(blocks.withColumn("route", F.xxhash64("kpi_id", "start")), "route")
+    return _append(routed.mapInArrow(encode, DISTANCE_SCHEMA), output)

@@ -41,7 +41,7 @@ def replay(table: DataFrame, delivery: Column, job: Callable[[DataFrame], DataSt
     staged.write.partitionBy("delivery").parquet(f"{path}/staged")
     folder = Folder(spark, path)
     folder.make("inbox")
-    numbers = sorted(int(name.partition("=")[2]) for name in folder.names("staged") if name.startswith("delivery="))
+    numbers = sorted(map(int, folder.partitions("staged", "delivery")))
     stream = job(watch_folder(spark, f"{path}/inbox", table.schema))
     for number in numbers:
         folder.rename(f"staged/delivery={number}", f"inbox/{number}")

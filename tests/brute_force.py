@@ -1,4 +1,4 @@
-"""Slow, direct versions of the models and scores, written from their definitions and sharing no code with the library."""
+"""Slow, direct versions of the models and scores, written from their definitions without using the library."""
 
 from __future__ import annotations
 
@@ -26,7 +26,8 @@ class PlainEncoder:
         kernel, bias = self.layers[block, name]
         margin = kernel.shape[2] // 2 * 2**block
         padded = np.pad(u, ((0, 0), (margin, margin), (0, 0)))
-        return bias + sum(padded[:, j * 2**block :][:, : u.shape[1]] @ kernel[..., j].T.copy() for j in range(kernel.shape[2]))
+        taps = enumerate(kernel.transpose(2, 1, 0).copy())
+        return bias + sum(padded[:, j * 2**block :][:, : u.shape[1]] @ tap for j, tap in taps)
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         def g(v):

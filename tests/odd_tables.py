@@ -141,7 +141,7 @@ def forecast_samples(rng):
 
 def kpi_points(rng):
     steps = np.arange(400)
-    noise = rng.normal(size=(8, 400))
+    noise, long_noise = rng.normal(size=(8, 400)), np.random.default_rng(8).normal(size=1100)
     flat = np.full(400, 0.1)
     flat[300:] = 0.7
     flat[[205, 206, 390]] = 5
@@ -159,6 +159,7 @@ def kpi_points(rng):
         "bursts": (bursts, 300, 0.5),
         "three": (noise[6], 3, 0.5),
         "one_t1": (noise[7], 1, 0),
+        "long": (20 + np.convolve(long_noise, [1, 0.8, 0.5], "same"), 1100, 1),
     }
     rows = []
     for number, (kpi, (values, length, train_share)) in enumerate(shapes.items()):
@@ -175,7 +176,10 @@ def kpi_points(rng):
 def metric_files(rng):
     def body(header, line, length, *extra):
         values = np.sin(np.arange(length) / 4) + rng.normal(0, 0.1, length) + 6 * (np.arange(length) % 60 == 59)
-        lines = (line.format(step=i, time=1416722400 + 3600 * i, value=v, label=int(i % 60 == 59)) for i, v in enumerate(values))
+        lines = (
+            line.format(step=i, time=1416722400 + 3600 * i, value=value, label=int(i % 60 == 59))
+            for i, value in enumerate(values)
+        )
         return "\n".join([header, *lines, *extra]) + "\n"
 
     first = ("timestamp,value,is_anomaly", "{step},{value:.3f},{label}")

@@ -1,6 +1,5 @@
 """Stationary series, alerts from encoders, and their scores."""
 
-import numpy as np
 import pandas as pd
 import pytest
 

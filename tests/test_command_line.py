@@ -5,7 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from seriesmill.cli import main
-from seriesmill.plans import archives, archives_sql, downloads_sql, meters_sql, metric_series, metric_series_sql, panels_sql
+from seriesmill.plans import (
+    archives,
+    archives_sql,
+    downloads_sql,
+    meters_sql,
+    metric_series,
+    metric_series_sql,
+    panels_sql,
+)
 from seriesmill.sources.bars import BAR_SCHEMA
 from seriesmill.sources.datasets import read_dataset
 from seriesmill.sources.delimited import read_bar_table
@@ -41,19 +49,22 @@ def test_a_folder_of_ticker_files_is_audited_loaded_and_left_alone(odd, tmp_path
 
 def test_files_that_land_in_a_watched_folder_are_loaded_once(odd, tmp_path):
     for condition in ("file_name < 'I'", "file_name >= 'I'", "false"):
-        run("stream", odd.unpack(f"bar_files where {condition}", tmp_path / "in"), tmp_path / "out", "--job", "bar-files", "--once")
+        folder = odd.unpack(f"bar_files where {condition}", tmp_path / "in")
+        run("stream", folder, tmp_path / "out", "--job", "bar-files", "--once")
     assert_same_rows(ingested_bars(odd.spark, f"{tmp_path}/out").toArrow(), odd.sql(downloads_sql.CONSOLIDATED_BARS))
     audit = odd.sql(f"from ({downloads_sql.FILE_AUDIT}) where file_name != 'EMPTY.csv'")
     assert_same_rows(pq.read_table(tmp_path / "out/audit").drop_columns("batch"), audit)
 
 
 def test_panel_from_an_indexed_csv_and_a_stored_universe(odd, tmp_path):
-    bars = odd.sql("from minute_bars").to_pandas().rename(columns={"ticker": "Stock", "ts": "Datetime", "close_px": "Close"})
+    headers = {"ticker": "Stock", "ts": "Datetime", "close_px": "Close"}
+    bars = odd.sql("from minute_bars").to_pandas().rename(columns=headers)
     bars.to_csv(tmp_path / "bars.csv")
     tickers = odd.sql("from listings")["ticker"].to_pylist()
     (tmp_path / "universe.yaml").write_text("".join(f"'{ticker}': 1\n" for ticker in tickers))
     bounds = ("--train-start", "2023-10-01", "--test-start", "2023-11-01", "--test-end", "2023-11-07")
-    run("panel", tmp_path / "bars.csv", tmp_path / "out", "--format", "csv", "--universe", tmp_path / "universe.yaml", *bounds)
+    options = ("--format", "csv", "--universe", tmp_path / "universe.yaml", "--wide-closes")
+    run("panel", tmp_path / "bars.csv", tmp_path / "out", *options, *bounds)
     series, settings = read_dataset(odd.spark, f"{tmp_path}/out")
     assert_same_rows(series.toArrow(), odd.sql(panels_sql.PRICE_PANEL))
     assert settings["universe"].endswith("universe.yaml") and (tmp_path / "out/wide/test.csv").exists()
@@ -68,7 +79,7 @@ def test_panel_of_daily_returns_for_a_list_of_tickers(odd, tmp_path):
 
 def test_meter_exports_from_a_folder(odd, tmp_path):
     run("meter-series", odd.unpack("meter_files", tmp_path / "in"), tmp_path / "out")
-    assert_same_rows(pq.read_table(tmp_path / "out"), odd.sql(meters_sql.HOURLY_METER_USAGE))
+    assert_same_rows(pq.read_table(tmp_path / "out/usage"), odd.sql(meters_sql.HOURLY_METER_USAGE))
     run("train", tmp_path / "out", tmp_path / "run", "--loader", "meters", *TINY)
     assert set(pq.read_table(tmp_path / "run/weights")["n_inputs"].to_pylist()) == {8}
 
@@ -76,7 +87,8 @@ def test_meter_exports_from_a_folder(odd, tmp_path):
 def test_kpi_deliveries_from_csv(odd, tmp_path):
     columns = 'epoch_s as timestamp, reading as value, is_anomaly as label, kpi_id as "KPI ID"'
     for batch in (1, 2):
-        odd.sql(f"select {columns} from kpi_points where batch_no = {batch}").to_pandas().to_csv(tmp_path / f"{batch}.csv")
+        delivery = odd.sql(f"select {columns} from kpi_points where batch_no = {batch}")
+        delivery.to_pandas().to_csv(tmp_path / f"{batch}.csv")
     run("kpi-dataset", tmp_path / "1.csv", tmp_path / "2.csv", tmp_path / "out")
     series, _ = read_dataset(odd.spark, f"{tmp_path}/out")
     assert_same_rows(series.toArrow(), odd.result(metric_series.prepare_kpi_dataset))
@@ -117,7 +129,8 @@ def test_line_order_and_headers_survive_files_being_split_among_tasks(odd, spark
 )
 def test_training_from_files(odd, tmp_path, loader, path, options):
     odd.unpack("archive_files", tmp_path)
-    readings = odd.sql('select distinct ts as date, load_a as "load.a", oil_temp from station_readings where station_id = 0')
+    columns = 'ts as date, load_a as "load.a", oil_temp'
+    readings = odd.sql(f"select distinct {columns} from station_readings where station_id = 0")
     readings.to_pandas().to_csv(tmp_path / "channels.csv", index=False)
     np.save(tmp_path / "matrix/long.npy", np.sin(np.arange(800.0)).reshape(400, 2))
     run("train", tmp_path / path, tmp_path / "run", "--loader", loader, "--evaluate", *options, *TINY)

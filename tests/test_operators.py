@@ -128,7 +128,10 @@ def test_wide_and_packed_forms_give_the_long_one_back(spark):
     assert sorted(reshape.unpack_series(reshape.pack_series(long, ["id"], ["x"]), ["id"], ["x"]).collect()) == expected
     again = reshape.to_long(reshape.to_wide(long, "id", "x", ["a", "b"]), "id", "x")
     assert sorted(again.select("id", "ts", "x").collect()) == [(row.id, row.ts, row.x) for row in expected]
-    for widen in (lambda df: reshape.to_wide(df, "id", "x", ["a"]), lambda df: reshape.cross_sections(df, [], "id", "x")):
+    for widen in (
+        lambda df: reshape.to_wide(df, "id", "x", ["a"]),
+        lambda df: reshape.cross_sections(df, [], "id", "x"),
+    ):
         with pytest.raises(SparkRuntimeException, match="repeats a series"):
             widen(long.union(first)).collect()
 
@@ -183,7 +186,8 @@ def test_average_precision_takes_ties_as_one_step(session):
 
 
 def test_histogram_edges(spark):
-    counts = spark.createDataFrame([("flat", 7), ("flat", 7), ("wide", 0), ("wide", 3), ("wide", 10)], "g string, n long")
+    rows = [("flat", 7), ("flat", 7), ("wide", 0), ("wide", 3), ("wide", 10)]
+    counts = spark.createDataFrame(rows, "g string, n long")
     filled = profiling.histogram(counts, "g", "n", 10, "size").where("size > 0")
     expected = [("flat", 5, 7, 7.1, 2), ("wide", 0, 0, 1, 1), ("wide", 3, 3, 4, 1), ("wide", 9, 9, 10, 1)]
     assert sorted(filled.collect()) == expected

@@ -32,7 +32,8 @@ def test_every_ticker_gets_paths_and_a_vector_from_the_stored_model(data):
     closes = data.sql(f"from ({bars_sql.HOURLY_BARS}) where close_px is not null order by ts").to_pandas()
     result = data.frame(bands.pretrained_forecasts, "ticker", "step")
     model = ScaleFreeForecaster.load(data.spark, str(data.output(bands.pretrained_forecasts)))
-    assert matrix(result.samples).shape == (12 * closes.ticker.nunique(), 100) and np.isfinite(matrix(result.samples)).all()
+    assert matrix(result.samples).shape == (12 * closes.ticker.nunique(), 100)
+    assert np.isfinite(matrix(result.samples)).all()
     for (_, rows), (_, history) in zip(result.groupby("ticker"), closes.groupby("ticker").close_px):
         paths = model(history.to_numpy(), 12, 4000, np.random.default_rng(0))
         assert (np.abs(matrix(rows.samples).mean(1) - paths.mean(0)) <= 0.5 * paths.std(0) + 1e-9).all()

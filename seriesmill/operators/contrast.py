@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.kernels import groups, to_vector
 from seriesmill.operators.pooling import pool_pyramid
+from seriesmill.operators.timeline import Timeline
 from seriesmill.runtime import block_rows, materialize, spread
 
 _PAIR = "array(view_a, view_b)"
@@ -58,7 +59,17 @@ def instance_contrast(views: DataFrame, batch: Sequence[str]) -> DataFrame:
     return scored.groupBy(*batch).agg(F.max("n_series").alias("n_series"), F.avg("loss").alias("loss"))
 
 
-def temporal_contrast(views: DataFrame, series: Sequence[str]) -> DataFrame:
+def _other_tiles(tiles: DataFrame, series: list[str]) -> DataFrame:
+    """Each tile's ``pairs`` beside the ``others`` of every further tile of its series."""
+    last_tiles = tiles.groupBy(*series).agg(F.max("tile").alias("last_tile")).where("last_tile > 0")
+    visits = tiles.select(*series, "tile").join(last_tiles, series)
+    visits = visits.withColumn("other", F.expr("explode(sequence(0, last_tile))")).where("other != tile")
+    apart = spread(visits, *series, "tile", "other").join(tiles, [*series, "tile"], "left")
+    others = tiles.withColumnsRenamed({"tile": "other", "pairs": "others"})
+    return apart.join(others, [*series, "other"], "left").select(*series, "tile", "pairs", "others")
+
+
+def temporal_contrast(views: DataFrame, line: Timeline) -> DataFrame:
     """Per series, its ``n_pairs`` of views and the mean ``loss`` when a set is all the series' vectors.
 
     The definition needs every dot product within a series. They are computed as a tiled matrix product: each tile is
@@ -68,32 +79,29 @@ def temporal_contrast(views: DataFrame, series: Sequence[str]) -> DataFrame:
     @F.arrow_udf("array<double>")
     def partial_losses(rows: pa.Array, columns: pa.Array) -> pa.Array:
         others = (_as_pairs(cell) if cell.is_valid else None for cell in columns)
-        losses = list(map(_losses, map(_as_pairs, rows), others))
-        return pa.array(losses, pa.list_(pa.float64()))
-
-    series = list(series)
-    tile = F.expr(f"pos div {max(block_rows(views.sparkSession) // 4, 1)} as tile")
-    pairs = F.expr(f"sort_array(collect_list(struct(pos, {_PAIR} as pair))).pair as pairs")
-    tiles = materialize(views.groupBy(*series, tile).agg(pairs))
-    last_tiles = tiles.groupBy(*series).agg(F.max("tile").alias("last_tile")).where("last_tile > 0")
-    visits = tiles.select(*series, "tile").join(last_tiles, series)
-    visits = visits.withColumn("other", F.expr("explode(sequence(0, last_tile))")).where("other != tile")
-    others = tiles.withColumnsRenamed({"tile": "other", "pairs": "others"})
-    apart = spread(visits, *series, "tile", "other").join(tiles, [*series, "tile"], "left")
-    apart = apart.join(others, [*series, "other"], "left").select(*series, "tile", "pairs", "others")
-    work = spread(tiles, *series, "tile").unionByName(apart, allowMissingColumns=True)
+        return pa.array(list(map(_losses, map(_as_pairs, rows), others)), pa.list_(pa.float64()))
+
+    series, size = list(line.keys), max(block_rows(views.sparkSession) // 4, 1)
+    tiled = spread(views.withColumn("tile", F.expr(f"pos div {size}")), *series, "tile")
+    tiles = tiled.groupBy(*series, "tile").agg(F.expr(f"collect_list({_PAIR}) as pairs"))
+    alone = F.lit(None).cast(tiles.schema["pairs"].dataType)
+    if line.longest > size:
+        tiles = materialize(tiles)
+        work = tiles.withColumn("others", alone).unionByName(_other_tiles(tiles, series))
+    else:
+        work = tiles.withColumn("others", alone)
     partials = work.select(*series, "tile", partial_losses("pairs", "others").alias("losses"))
+    parts = partials.groupBy(*series, "tile").agg(F.collect_list("losses").alias("parts"))
     merged = """aggregate(slice(parts, 2, size(parts)), parts[0],
         (total, part) -> zip_with(total, part, (a, b) -> greatest(a, b) + log1p(exp(-abs(a - b)))))"""
-    parts = partials.groupBy(*series, "tile").agg(F.collect_list("losses").alias("parts"))
     losses = parts.select(*series, F.explode(F.expr(merged)).alias("loss"))
     return losses.groupBy(*series).agg(F.expr("int(count(*) div 2) as n_pairs"), F.avg("loss").alias("loss"))
 
 
 def hierarchical_contrast(
     views: DataFrame,
+    line: Timeline,
     batch: Sequence[str],
-    key: str,
     length: str,
     width: int,
     instance_weight: float = 0.5,
@@ -103,9 +111,10 @@ def hierarchical_contrast(
 
     The temporal contrast counts from level ``temporal_unit`` on.
     """
-    levels = materialize(pool_pyramid(views, [*batch, key], ["view_a", "view_b"], width, length))
+    levels = materialize(pool_pyramid(views, [*batch, *line.keys], ["view_a", "view_b"], width, length))
     per_level = [*batch, "level"]
-    within = temporal_contrast(levels, [*per_level, key]).groupBy(*per_level).agg(F.avg("loss").alias("temporal"))
+    per_series = temporal_contrast(levels, line.by(*per_level, *line.keys))
+    within = per_series.groupBy(*per_level).agg(F.avg("loss").alias("temporal"))
     both = instance_contrast(levels, per_level).join(within, per_level)
     loss = f"{instance_weight} * loss + if(level >= {temporal_unit}, {1 - instance_weight} * temporal, 0)"
     return both.groupBy(*batch).agg(

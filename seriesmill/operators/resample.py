@@ -93,6 +93,11 @@ def finish_bars(summaries: DataFrame, keys: Sequence[str], aggregates: Mapping[s
     return summaries.select(*keys, "ts", *_expressions(aggregates, "final"))
 
 
+def _has_wide_arrivals(df: DataFrame, arrival: str | None) -> bool:
+    """Whether any arrival number needs more than the rank's bits. A Parquet scan answers from its statistics."""
+    return bool(arrival) and not df.where(f"`{arrival}` < 0 or `{arrival}` >= {1 << _ARRIVAL_BITS}").isEmpty()
+
+
 def resample(
     df: DataFrame,
     keys: Sequence[str],
@@ -108,33 +113,16 @@ def resample(
     """
     period = Frequency.parse(frequency)
     named = {column: how for column, how in aggregates.items() if isinstance(how, str)}
-    custom = [how(column).alias(column) for column, how in aggregates.items() if column not in named]
+    arrival = arrival if {"first", "last"} & set(named.values()) else None
     parts = []
     if named:
-        summaries = merge_summaries(summarise_bars(df, keys, period, named, arrival), keys, named)
+        summaries = summarise_bars(df, keys, period, named, arrival)
+        if not period.is_fixed or _has_wide_arrivals(df, arrival):
+            summaries = merge_summaries(summaries, keys, named)
         parts.append(finish_bars(summaries, keys, named))
-    if custom:
+    if custom := [how(column).alias(column) for column, how in aggregates.items() if column not in named]:
         parts.append(df.groupBy(*keys, period.label("ts").alias("ts")).agg(*custom))
-    if len(parts) == 1:
-        return parts[0]
-    return parts[0].join(parts[1], [*keys, "ts"]).select(*keys, "ts", *aggregates)
-
-
-def resample_many(
-    df: DataFrame,
-    keys: Sequence[str],
-    frequencies: Sequence[str],
-    aggregates: Mapping[str, str],
-    arrival: str | None = None,
-) -> DataFrame:
-    """Bars at several frequencies in one table. Days, weeks and months are rolled up from the same daily summaries."""
-    periods, parts = [Frequency.parse(name) for name in frequencies], []
-    for seconds in sorted({period.seconds for period in periods}):
-        summaries = summarise_bars(df, keys, Frequency(f"{seconds}s", seconds), aggregates, arrival)
-        labels = [part for p in periods if p.seconds == seconds for part in (F.lit(p.name), p.label("ts"))]
-        parts.append(summaries.select(F.explode(F.create_map(*labels)).alias("frequency", "ts"), *keys, *aggregates))
-    keys = ["frequency", *keys]
-    return finish_bars(merge_summaries(reduce(DataFrame.unionByName, parts), keys, aggregates), keys, aggregates)
+    return reduce(lambda left, right: left.join(right, [*keys, "ts"]), parts).select(*keys, "ts", *aggregates)
 
 
 def resample_sum_right_closed(df: DataFrame, keys: Sequence[str], value: str, seconds: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.kernels import FAN_IN, repeat_key, schema_with, to_vector, with_columns
 from seriesmill.operators.timeline import Timeline, map_blocks
-from seriesmill.runtime import block_rows
+from seriesmill.runtime import block_rows, spread
 
 # The asymptotic 5% critical value of the test with a constant and no trend (MacKinnon, 1994).
 CRITICAL_VALUE = -2.86
@@ -73,7 +73,7 @@ def _block_factors(df: DataFrame, line: Timeline, value: str, length: str, max_o
     while (span := span * FAN_IN) < line.longest:
         branches = factors.withColumn("branch", F.expr(f"pos div {span}")).groupBy(*keys, "branch")
         factors = branches.applyInArrow(merge, schema)
-    return factors.groupBy(*keys)
+    return spread(factors, *keys).groupBy(*keys)
 
 
 def _test(blocks: pa.Table, order: int, max_lag: int | None) -> tuple[int, float] | tuple[None, None]:

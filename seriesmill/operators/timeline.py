@@ -77,7 +77,7 @@ class Timeline:
 
     def distinct(self, df: DataFrame) -> DataFrame:
         """Count exact copies once. Short series do so in the shuffle that their windows need anyway."""
-        return (df if self.in_blocks else spread(df, *self.keys)).distinct()
+        return (df if self.in_blocks else self._gathered(df)).distinct()
 
     def number(self, df: DataFrame, length: str | None = None) -> DataFrame:
         """Add ``pos``, the 0-based place of a row in its series, and optionally the series' number of rows."""
@@ -86,83 +86,86 @@ class Timeline:
             columns = {"pos": F.row_number().over(window).cast("long") - 1}
             if length:
                 columns[length] = F.count("*").over(_everything(window))
-            return df.withColumns(columns)
+            return self._gathered(df).withColumns(columns)
 
-        ordering = [*self.keys, *self.order]
-        ranges = df.repartitionByRange(task_count(df.sparkSession), *ordering)
-        rows = materialize(ranges.sortWithinPartitions(*ordering).withColumn("_row", F.monotonically_increasing_id()))
-        rows = rows.withColumn(BLOCK, F.shiftright("_row", _ROW_ID_BITS))
-        blocks = rows.groupBy(*self.keys, BLOCK).agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
+        rows = self._in_order(df).withColumn(BLOCK, F.shiftright("pos", _ROW_ID_BITS))
+        blocks = rows.groupBy(*self._unit).agg(F.count("*").alias("_rows"), F.max("pos").alias("_last"))
         across = Window.partitionBy(*self.keys).orderBy(BLOCK)
         columns = {"_shift": F.sum("_rows").over(_so_far(across)) - 1 - F.col("_last")}
         if length:
             columns[length] = F.sum("_rows").over(_everything(across))
         shifts = blocks.withColumns(columns).drop("_rows", "_last")
-        numbered = rows.join(shifts, [*self.keys, BLOCK], "left").withColumn("pos", F.expr("_row + _shift"))
-        return numbered.drop(BLOCK, "_row", "_shift")
+        return rows.join(shifts, self._unit, "left").withColumn("pos", F.expr("pos + _shift")).drop(BLOCK, "_shift")
 
     def sliding(
         self, df: DataFrame, add: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
     ) -> DataFrame:
         """Let ``add`` compute window columns that look at most ``before`` rows back and ``after`` rows ahead."""
         if not self.in_blocks:
-            return add(df, self._window())
+            return add(self._gathered(df), self._window())
         rows = block_rows(df.sparkSession)
-        blocks = overlapping_blocks(self._positioned(df), rows, before, after)
-        result = add(blocks, self._window(BLOCK)).where(f"{BLOCK} = pos div {rows}")
-        return result.drop(*self._helpers(df))
+        blocks = overlapping_blocks(df if "pos" in df.columns else self.number(df), rows, before, after)
+        return add(self._gathered(blocks), self._window()).where(f"{BLOCK} = pos div {rows}").drop(*_helpers(df))
 
     def running(self, df: DataFrame, columns: Mapping[str, tuple[Fold, Column]], backwards: bool = False) -> DataFrame:
         """Add aggregates over each row and all earlier rows of its series, or all later ones. Nulls are skipped."""
+        frame = _so_far(self._window(backwards))
+        inside = {name: fold.aggregate(value).over(frame) for name, (fold, value) in columns.items()}
         if not self.in_blocks:
-            frame = _so_far(self._window(backwards=backwards))
-            return df.withColumns({name: fold.aggregate(value).over(frame) for name, (fold, value) in columns.items()})
+            return self._gathered(df).withColumns(inside)
 
         def of_block(fold: Fold, value: Column) -> Column:
             place = F.when(value.isNotNull(), F.expr("-pos" if backwards else "pos"))
             return F.max_by(value, place) if fold.ordered else fold.aggregate(value)
 
+        def continued(name: str, fold: Fold) -> Column:
+            outside = F.col("_carried")[name]
+            return F.coalesce(fold.combine(outside, inside[name]), outside, inside[name])
+
         rows = self._stored_blocks(df)
-        blocks = rows.groupBy(*self.keys, BLOCK).agg(*(of_block(*pair).alias(name) for name, pair in columns.items()))
+        blocks = rows.groupBy(*self._unit).agg(*(of_block(*pair).alias(name) for name, pair in columns.items()))
         across = Window.partitionBy(*self.keys).orderBy(F.desc(BLOCK) if backwards else BLOCK)
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(fold.aggregate(name).over(earlier).alias(name) for name, (fold, _) in columns.items()))
-        joined = rows.join(blocks.select(*self.keys, BLOCK, carried.alias("_carried")), [*self.keys, BLOCK], "left")
-        frame = _so_far(self._window(BLOCK, backwards=backwards))
-        results = {}
-        for name, (fold, value) in columns.items():
-            outside, inside = F.col("_carried")[name], fold.aggregate(value).over(frame)
-            results[name] = F.coalesce(fold.combine(outside, inside), outside, inside)
-        return joined.withColumns(results).drop("_carried", *self._helpers(df))
+        joined = self._gathered(rows).join(blocks.select(*self._unit, carried.alias("_carried")), self._unit, "left")
+        results = {name: continued(name, fold) for name, (fold, _) in columns.items()}
+        return joined.withColumns(results).drop("_carried", *_helpers(df))
 
     def totals(self, df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add aggregates over the whole series, each a single aggregate function, to every one of its rows."""
         if not self.in_blocks:
             frame = _everything(self._window())
-            return df.withColumns({name: aggregate.over(frame) for name, aggregate in columns.items()})
+            return self._gathered(df).withColumns({name: total.over(frame) for name, total in columns.items()})
 
         rows = self._stored_blocks(df)
-        series = rows.groupBy(*self.keys).agg(
-            F.sequence(F.min(BLOCK), F.max(BLOCK)).alias(BLOCK),
-            *(aggregate.alias(name) for name, aggregate in columns.items()),
-        )
-        per_block = series.withColumn(BLOCK, F.explode(BLOCK))
-        return rows.join(per_block, [*self.keys, BLOCK], "left").drop(*self._helpers(df))
+        totals = (total.alias(name) for name, total in columns.items())
+        series = rows.groupBy(*self.keys).agg(F.collect_set(BLOCK).alias(BLOCK), *totals)
+        return rows.join(series.withColumn(BLOCK, F.explode(BLOCK)), self._unit, "left").drop(*_helpers(df))
+
+    @property
+    def _unit(self) -> list[str]:
+        return [*self.keys, BLOCK] if self.in_blocks else list(self.keys)
 
-    def _window(self, *within: str, backwards: bool = False) -> WindowSpec:
-        order = [F.desc(name) for name in self.order] if backwards else self.order
-        return Window.partitionBy(*self.keys, *within).orderBy(*order)
+    def _gathered(self, df: DataFrame) -> DataFrame:
+        """The rows laid out for windows. Spark leaves this shuffle out where they already lie that way."""
+        return spread(df, *self._unit)
 
-    def _positioned(self, df: DataFrame) -> DataFrame:
-        return df if "pos" in df.columns else self.number(df)
+    def _window(self, backwards: bool = False) -> WindowSpec:
+        return Window.partitionBy(*self._unit).orderBy(*map(F.desc if backwards else F.asc, self.order))
+
+    def _in_order(self, df: DataFrame) -> DataFrame:
+        """Store the rows with a provisional ``pos`` that rises along each series but jumps between tasks."""
+        ordering = [*self.keys, *self.order]
+        ranges = df.repartitionByRange(task_count(df.sparkSession), *ordering).sortWithinPartitions(*ordering)
+        return materialize(ranges.withColumn("pos", F.monotonically_increasing_id()))
 
     def _stored_blocks(self, df: DataFrame) -> DataFrame:
-        stored = materialize(df) if "pos" in df.columns else self.number(df)
+        stored = materialize(df) if "pos" in df.columns else self._in_order(df)
         return stored.withColumn(BLOCK, F.expr(f"pos div {block_rows(df.sparkSession)}"))
 
-    @staticmethod
-    def _helpers(df: DataFrame) -> list[str]:
-        return [BLOCK] if "pos" in df.columns else [BLOCK, "pos"]
+
+def _helpers(df: DataFrame) -> list[str]:
+    return [BLOCK] if "pos" in df.columns else [BLOCK, "pos"]
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

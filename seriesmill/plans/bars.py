@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from seriesmill.functions.times import Frequency
 from seriesmill.operators import windows
 from seriesmill.operators.filters import filter_session
-from seriesmill.operators.resample import OHLCV, resample, resample_many
-from seriesmill.operators.splits import DateBounds, split_by_dates
+from seriesmill.operators.resample import OHLCV, resample
+from seriesmill.operators.splits import DateBounds, split_by_dates, union_parts
 from seriesmill.operators.timeline import Timeline
 from seriesmill.sources.tables import read_table
 
@@ -57,8 +57,13 @@ def hourly_bars(spark: SparkSession, tables: str) -> DataFrame:
 def calendar_bars(
     spark: SparkSession, tables: str, frequencies: tuple[str, ...] = ("15min", "day", "week", "month")
 ) -> DataFrame:
-    """Bars per quarter-hour, day, week and month. Weeks and months carry the date of their last day."""
-    return resample_many(session_bars(spark, tables), ["ticker"], frequencies, OHLCV, arrival="bar_id")
+    """Bars per quarter-hour, day, week and month. Weeks and months carry the date of their last day.
+
+    Days, weeks and months start from the same daily summaries, which Spark computes and shuffles once.
+    """
+    bars = session_bars(spark, tables)
+    resampled = {frequency: ticker_bars(bars, OHLCV, frequency) for frequency in frequencies}
+    return union_parts(resampled, "frequency").select("frequency", "ticker", "ts", *OHLCV)
 
 
 def hourly_returns(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.operators import contrast
-from seriesmill.operators.sampling import assign_batches
 from seriesmill.operators.timeline import Timeline
 from seriesmill.runtime import attach, materialize
 
@@ -18,26 +17,28 @@ BATCH_SIZE = 16
 _BATCH = ["n_steps", "batch_no"]
 
 
-def _numbered(views: DataFrame) -> DataFrame:
-    return Timeline.of(views, ["ticker"], "ts").number(views)
-
-
-def _batched(views: DataFrame, batch_size: int) -> DataFrame:
-    """Cut the tickers that have equally many steps into batches, in order of name."""
+def _batched(views: DataFrame, batch_size: int) -> tuple[DataFrame, Timeline]:
+    """Number the steps, and cut the tickers that have equally many into batches, in order of name."""
     lengths = materialize(views.groupBy("ticker").agg(F.expr("int(count(*)) as n_steps")))
-    return attach(_numbered(views), assign_batches(lengths, ["n_steps"], "ticker", batch_size), ["ticker"])
+    longest, n_tickers = lengths.agg(F.max("n_steps"), F.count("*")).first()
+    alike = Timeline.at_most(views.sparkSession, n_tickers, ["n_steps"], "ticker").number(lengths)
+    batches = alike.selectExpr("ticker", "n_steps", f"pos div {batch_size} as batch_no")
+    line = Timeline.at_most(views.sparkSession, longest or 0, ["ticker"], "ts")
+    return attach(line.number(views), batches, ["ticker"]), line
 
 
 def contrast_between_tickers(views: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Per batch, how well the views tell a ticker from the others at the same position."""
-    return contrast.instance_contrast(_batched(views, batch_size), _BATCH)
+    steps, _ = _batched(views, batch_size)
+    return contrast.instance_contrast(steps, _BATCH)
 
 
 def contrast_between_steps(views: DataFrame) -> DataFrame:
     """Per ticker, how well the views tell each step from its other steps."""
-    return contrast.temporal_contrast(_numbered(views), ["ticker"]).withColumnRenamed("n_pairs", "n_steps")
+    line = Timeline.of(views, ["ticker"], "ts")
+    return contrast.temporal_contrast(line.number(views), line).withColumnRenamed("n_pairs", "n_steps")
 
 
 def contrast_at_all_scales(views: DataFrame, width: int, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Per batch, the encoder's training objective: both contrasts, averaged over ever coarser time."""
-    return contrast.hierarchical_contrast(_batched(views, batch_size), _BATCH, "ticker", "n_steps", width)
+    return contrast.hierarchical_contrast(*_batched(views, batch_size), _BATCH, "n_steps", width)

@@ -39,6 +39,12 @@ def test_bars_are_hash_aggregated_before_their_first_shuffle(sample):
     assert "volume" not in before_shuffle
 
 
+def test_days_weeks_and_months_share_their_scan(sample):
+    calendar = bars.calendar_bars(sample.spark, sample.tables, ("day", "week", "month"))
+    calendar.collect()
+    assert plan_of(calendar).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_short_series_are_shuffled_once_for_all_their_windows(sample):
     assert plan_of(alerts.trailing_mean_scores(sample.spark, sample.tables)).count("Exchange") == 1
 

@@ -59,6 +59,11 @@ def groups(column: ArrowColumn) -> Iterator[tuple[Any, np.ndarray]]:
     return zip(encoded.dictionary.to_pylist(), rows)
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a table of packed blocks, one at a time and without copying them."""
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+
 def with_columns(table: pa.Table, **columns: Any) -> pa.Table:
     """The table with further columns on its right."""
     return pa.table({**dict(zip(table.column_names, table.columns)), **columns})

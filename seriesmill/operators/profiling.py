@@ -29,8 +29,9 @@ def count_by_series(df: DataFrame, key: str, value: str, name: str) -> DataFrame
 def count_by_day(df: DataFrame, value: str, name: str) -> DataFrame:
     """The number of non-null values on every date from the first to the last, with 0 for dates without rows."""
     counts = df.groupBy(F.to_date("ts").alias("day")).agg(F.count(value).alias(name))
-    days = df.select(F.expr("explode(sequence(date(min(ts)), date(max(ts)))) as day"))
-    return days.join(counts, "day", "left").fillna(0, [name])
+    empty_days = F.expr(f"transform(sequence(min(day), max(day)), day -> struct(day, 0L as `{name}`))")
+    calendar = counts.select(F.inline(F.concat(F.collect_list(F.struct("day", name)), empty_days)))
+    return calendar.groupBy("day").agg(F.sum(name).alias(name))
 
 
 def count_by_weekday_and_time(df: DataFrame, value: str, name: str) -> DataFrame:

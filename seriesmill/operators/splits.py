@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import date, datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,11 +32,11 @@ class DateBounds:
         cut = self.train_end or self.test_start
         start, end = self.train_start, self.test_end
         if not (start and cut and end):
-            first = moment(start) if start else F.min("ts")
-            last = moment(end - timedelta(days=1)) if end else F.max("ts")
-            first, last, _ = df.agg(first, last, F.count("*")).first()
-            if first is None or last is None:
-                return replace(self, train_start=date.min, train_end=date.min, test_start=date.min, test_end=date.min)
+            first, last = df.agg(F.min("ts"), F.max("ts")).first()
+            if first is None:
+                return DateBounds(date.min, date.min, date.min, date.min, self.train_share)
+            first = datetime.combine(start, time.min) if start else first
+            last = datetime.combine(end - timedelta(days=1), time.max) if end else last
             start, end = first.date(), last.date() + timedelta(days=1)
             cut = cut or start + timedelta(days=round(self.train_share * ((last - first).days + 1)))
         return DateBounds(start, self.train_end or cut, self.test_start or cut, end, self.train_share)

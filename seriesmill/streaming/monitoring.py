@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from seriesmill.kernels import to_vector
+from seriesmill.kernels import single_rows, to_vector
 from seriesmill.learning.encoding import CONTEXT_PADDING, last_step_distances
 from seriesmill.learning.network import Encoder
 from seriesmill.operators.anomaly import DEVIATIONS, SMALLEST_MEAN, TRAILING_POINTS, UNSETTLED_POINTS
@@ -149,7 +149,7 @@ def score_distances(points: DataFrame, scales: DataFrame, encoder: Encoder, outp
         yield pd.DataFrame(blocks, columns=["kpi_id", "start", "times", "values"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+        for block in single_rows(batches):
             times, values = block["times"].flatten(), to_vector(block["values"])[:, None]
             distances = last_step_distances(encoder, values, slice(remembered, len(values)))
             kpi = pa.repeat(block["kpi_id"][0], len(times))

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmill.operators.sampling import mask_steps, sample_exactly
+from seriesmill.operators.sampling import apply_mask, sample_exactly
 from seriesmill.plans import bands, bars_sql, classification, coverage, metric_series
+from seriesmill.sources.tables import read_table
 from tests.brute_force import matrix
+from tests.support import column
 
 JOBS = [
     metric_series.stratified_sample,
@@ -71,9 +73,16 @@ def test_masks(data):
             assert min(hidden) >= span and sum(math.ceil(run / span) for run in hidden) <= n_spans
 
 
-def test_unknown_masking_modes_are_refused(spark):
+@pytest.mark.parametrize("mode", ["but_last", "binomial", "continuous"])
+def test_applying_a_mask_blanks_the_steps_it_hides(odd, mode):
+    masked = column(apply_mask(read_table(odd.spark, odd.tables, "labeled_series"), mode), "readings", "case_id")
+    flags = odd.frame(classification.mask_steps, "case_id", "pos")[f"keep_{mode}"]
+    assert [None not in step for readings in masked for step in readings] == list(flags)
+
+
+def test_unknown_masking_modes_are_refused(odd):
     with pytest.raises(ValueError, match="Unknown masking"):
-        mask_steps(spark.range(1), ["stripes"])
+        classification.encode_cases(odd.spark, odd.tables, mask="stripes")
 
 
 def test_views_are_overlapping_cuts_of_the_padded_cases(data):

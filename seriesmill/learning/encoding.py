@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seriesmill.kernels import groups, schema_with, to_lists, to_matrix, to_vector, with_columns
 from seriesmill.learning.network import Encoder
 from seriesmill.operators.timeline import map_blocks
-from seriesmill.runtime import block_rows, spread
+from seriesmill.runtime import block_rows, occupy_cores
 
 CONTEXT_PADDING = 200
 
@@ -127,4 +127,4 @@ def embed_cases(cases: DataFrame, encoders: Mapping[object, Encoder], which: Col
                         vectors[row] = vector
         return pa.array(vectors, pa.list_(pa.float64()))
 
-    return spread(cases, "case_id").withColumn("emb", embed(which, "readings")).drop("readings")
+    return occupy_cores(cases, "case_id").withColumn("emb", embed(which, "readings")).drop("readings")

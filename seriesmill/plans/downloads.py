@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.times import calendar_parts
 from seriesmill.operators.filters import filter_session, keep_latest
 from seriesmill.operators.splits import union_parts
-from seriesmill.runtime import materialize, run_together, save, scratch_path, spread
+from seriesmill.runtime import materialize, occupy_cores, run_together, save, scratch_path
 from seriesmill.sources.bars import BAR_SCHEMA, VALUE_COLUMNS, audit_files, read_bar_files
 from seriesmill.sources.delimited import write_table
 from seriesmill.sources.files import Files, StoredFiles
@@ -82,6 +82,6 @@ def load_session_bars(
     spark: SparkSession, tables: str, output: str | None = None, session_only: bool = True
 ) -> DataFrame:
     """Export the bar table as headed CSV and load it again with calendar columns."""
-    bars = spread(read_table(spark, tables, "minute_bars"), "bar_id")
+    bars = occupy_cores(read_table(spark, tables, "minute_bars"), "bar_id")
     output = output or scratch_path(spark, "export")
     return with_calendar(write_table(bars, f"{output}/bars", "csv"), session_only)

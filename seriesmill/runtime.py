@@ -39,6 +39,12 @@ def spread(df: DataFrame, *by: str | Column) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *by)
 
 
+def occupy_cores(scanned: DataFrame, *by: str) -> DataFrame:
+    """Spread a table that is stored in too few pieces to keep all cores busy. A larger one is not shuffled."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.rdd.getNumPartitions() > 2 * cores else spread(scanned, *by)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

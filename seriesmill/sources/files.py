@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.runtime import attach, block_rows, spread
+from seriesmill.runtime import attach, block_rows, occupy_cores, spread
 from seriesmill.sources.filesystem import Folder
 from seriesmill.sources.tables import read_table
 
@@ -69,7 +69,7 @@ class StoredFiles:
         return self._files().select("path")
 
     def contents(self) -> DataFrame:
-        return spread(self._files().selectExpr("path", "binary(content) as content"), "path")
+        return occupy_cores(self._files().selectExpr("path", "binary(content) as content"), "path")
 
     def lines(self, header: HeaderParser | None = None) -> DataFrame:
         size, first = block_rows(self.table.sparkSession), 1 if header else 0

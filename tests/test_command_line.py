@@ -56,6 +56,16 @@ def test_files_that_land_in_a_watched_folder_are_loaded_once(odd, tmp_path):
     assert_same_rows(pq.read_table(tmp_path / "out/audit").drop_columns("batch"), audit)
 
 
+def test_live_points_are_scored_with_stored_weights(odd, tmp_path):
+    odd.deliver("from kpi_points where batch_no = 2", tmp_path / "in/0.parquet")
+    command = ("stream", tmp_path / "in", tmp_path / "out", "--job", "kpi-distances", "--once")
+    with pytest.raises(ValueError, match="needs --weights"):
+        run(*command)
+    run(*command, "--weights", f"{odd.tables}/encoder_weights.parquet", "--history", f"{odd.tables}/kpi_points.parquet")
+    points = odd.sql("select distinct kpi_id, epoch_s from kpi_points where batch_no = 2")
+    assert_same_rows(pq.read_table(tmp_path / "out/rows").drop_columns("distance"), points)
+
+
 def test_panel_from_an_indexed_csv_and_a_stored_universe(odd, tmp_path):
     headers = {"ticker": "Stock", "ts": "Datetime", "close_px": "Close"}
     bars = odd.sql("from minute_bars").to_pandas().rename(columns=headers)

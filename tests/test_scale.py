@@ -71,6 +71,11 @@ def test_many_partial_results_are_merged_in_stages(spark):
     assert totals == {"all": (1000, 499_500)}
 
 
+def test_only_tables_in_few_pieces_are_shuffled_for_parallelism(spark):
+    assert "Exchange" in plan_of(runtime.occupy_cores(spark.range(100, numPartitions=1), "id"))
+    assert "Exchange" not in plan_of(runtime.occupy_cores(spark.range(100, numPartitions=50), "id"))
+
+
 def test_scratch_space_is_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in runtime.materialize(spark.range(3)).inputFiles())

@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.learning.training import TrainingOptions
+from seriesmill.learning.progress import TrainingOptions
 from seriesmill.operators.filters import filter_session
 from seriesmill.operators.resample import OHLCV
 from seriesmill.operators.splits import DateBounds

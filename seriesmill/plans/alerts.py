@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from seriesmill.learning.encoding import masked_distances
 from seriesmill.learning.network import Encoder
-from seriesmill.learning.training import TrainingOptions, series_as_cases, train_one_encoder
+from seriesmill.learning.progress import TrainingOptions
+from seriesmill.learning.training import series_as_cases, train_one_encoder
 from seriesmill.operators import anomaly
 from seriesmill.operators.metrics import alert_metrics
 from seriesmill.operators.scaling import IS_TRAIN

@@ -90,10 +90,11 @@ def family_data(files: Files, expected_files: int | None = None) -> AnomalyData:
 
 def scaled_batches(points: DataFrame) -> DataFrame:
     """Standardise each KPI by the sample statistics of its first delivery, then make each delivery a series."""
-    line = Timeline.of(points, ["kpi_id"], "epoch_s")
-    scaled = zscore_per_series(line.distinct(points), line, "reading", "z", IS_FIRST_BATCH, sample=True)
-    steps = line.by("kpi_id", "batch_no").number(scaled).withColumn("series_id", part_as_series("kpi_id", "batch_no"))
-    return steps.selectExpr("series_id", "epoch_s", "int(pos) as pos", "z", "is_anomaly")
+    line = Timeline.of(points, ["kpi_id"], "batch_no", "epoch_s")
+    steps = line.totals(line.number(line.distinct(points)), {"n_first": F.expr(f"count_if({IS_FIRST_BATCH})")})
+    scaled = zscore_per_series(steps, line, "reading", "z", IS_FIRST_BATCH, sample=True)
+    pos = F.expr(f"int(if({IS_FIRST_BATCH}, pos, pos - n_first)) as pos")
+    return scaled.select(part_as_series("kpi_id", "batch_no").alias("series_id"), "epoch_s", pos, "z", "is_anomaly")
 
 
 def read_metric_families(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.learning.training import TrainingOptions
+from seriesmill.learning.progress import TrainingOptions
 from seriesmill.operators.filters import select_channels
 from seriesmill.operators.reshape import to_long
 from seriesmill.operators.scaling import SCALE

@@ -6,32 +6,53 @@ import importlib
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.learning.progress import TrainingOptions
 from seriesmill.operators.filters import filter_session
 from seriesmill.operators.resample import OHLCV
+from seriesmill.operators.scaling import SCALE
 from seriesmill.operators.splits import DateBounds
-from seriesmill.plans import classification, downloads, forecasting, live, meters, metric_series, panels, training
+from seriesmill.plans import (
+    archives,
+    classification,
+    coverage,
+    downloads,
+    forecasting,
+    live,
+    meters,
+    metric_series,
+    panels,
+    training,
+)
 from seriesmill.runtime import save
 from seriesmill.sources.bars import BAR_SCHEMA
+from seriesmill.sources.datasets import write_dataset
 from seriesmill.sources.delimited import read_bar_table, read_kpi_deliveries
+from seriesmill.sources.families import read_family_files
 from seriesmill.sources.files import FolderFiles
+from seriesmill.sources.lookups import read_lookups
 from seriesmill.sources.store import VersionedTable
 from seriesmill.sources.tables import SCHEMAS
 from seriesmill.sources.weights import load_encoder
+from seriesmill.sources.wide import read_wide_files
 from seriesmill.streaming import bars as live_bars
 from seriesmill.streaming import monitoring
 from seriesmill.streaming.replay import catch_up, watch_folder
 
 FORMATS = ("parquet", "csv")
+FILE_KINDS = ("tsv", "arff", "npy", "wide", "compact-wide", "stacked", "lookup", "families")
+STREAM_JOBS = ("bar-files", "hourly-bars", "latest-bars", "kpi-alerts", "kpi-distances")
+
+_UNSCALED = {"nargs": "+", "default": (), "metavar": "DATASET", "help": "tsv data sets not to standardise"}
 
 
 def _settings(kind: type, args: Namespace) -> object:
-    return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
+    return kind(**{field.name: getattr(args, field.name) for field in fields(kind) if field.name in args})
 
 
 def audit_bars(spark: SparkSession, args: Namespace) -> None:
@@ -50,6 +71,13 @@ def merge_bars(spark: SparkSession, args: Namespace) -> None:
     downloads.merge_bars(VersionedTable(spark, f"{args.output}/store", BAR_SCHEMA), download)
 
 
+def universe(spark: SparkSession, args: Namespace) -> None:
+    """Store those tickers of a lookup of candidates that a bar table covers well, as the lookup OUTPUT/universe."""
+    bars = filter_session(read_bar_table(spark, args.bars, args.format))
+    candidates = read_lookups(FolderFiles(spark, args.candidates), "ticker", "value")
+    coverage.store_universe(bars, candidates, args.output, args.min_coverage)
+
+
 def panel(spark: SparkSession, args: Namespace) -> None:
     """Turn a consolidated bar table into gap-free training and test panels."""
     bars = read_bar_table(spark, args.bars, args.format)
@@ -64,6 +92,27 @@ def meter_series(spark: SparkSession, args: Namespace) -> None:
     meters.prepare_meters(FolderFiles(spark, args.folder), args.output, args.active_by, args.since, args.format)
 
 
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of files in one exchange format into the Parquet table OUTPUT/table."""
+    readers = {
+        "tsv": partial(archives.univariate_cases, unscaled=args.unscaled),
+        "arff": archives.multivariate_cases,
+        "npy": partial(archives.matrix_series, output=args.output),
+        "wide": read_wide_files,
+        "compact-wide": archives.compact_wide_panels,
+        "stacked": archives.regular_stacked_series,
+        "lookup": partial(read_lookups, key="key", value="value"),
+        "families": read_family_files,
+    }
+    save(readers[args.kind](FolderFiles(spark, args.folder)).drop(SCALE), f"{args.output}/table")
+
+
+def forecast_dataset(spark: SparkSession, args: Namespace) -> None:
+    """Split and standardise series for forecasting, and store them with their scales."""
+    source = _settings(training.Source, args)
+    write_dataset(source.forecast_data(spark, args.output).steps, args.output, asdict(source))
+
+
 def kpi_dataset(spark: SparkSession, args: Namespace) -> None:
     """Prepare the training and test CSV deliveries of labelled KPIs for anomaly detection."""
     metric_series.kpi_data(read_kpi_deliveries(spark, args.train, args.test)).save(args.output)
@@ -120,9 +169,9 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def _panel_options(command: ArgumentParser) -> None:
     command.add_argument("--format", choices=FORMATS, default="parquet", help="of the bar table")
-    universe = command.add_mutually_exclusive_group()
-    universe.add_argument("--universe", help="a lookup file or folder whose keys are the tickers to keep")
-    universe.add_argument("--tickers", nargs="+", help="the tickers to keep; the default is all")
+    tickers = command.add_mutually_exclusive_group()
+    tickers.add_argument("--universe", help="a lookup file or folder whose keys are the tickers to keep")
+    tickers.add_argument("--tickers", nargs="+", help="the tickers to keep; the default is all")
     command.add_argument("--aggregates", nargs="+", metavar="COLUMN=HOW", default=list(map("=".join, OHLCV.items())))
     command.add_argument("--frequency", default="hour", help="such as 15min, hour, day, week or month")
     command.add_argument("--returns", action="store_true", help="hold relative changes instead of values")
@@ -133,24 +182,25 @@ def _panel_options(command: ArgumentParser) -> None:
     command.add_argument("--train-share", type=float, default=DateBounds.train_share, help="without an inner bound")
 
 
-def _training_options(command: ArgumentParser) -> None:
-    command.add_argument("--loader", choices=training.LOADERS, required=True)
+def _source_options(command: ArgumentParser, loaders: Sequence[str]) -> None:
+    command.add_argument("--loader", choices=loaders, required=True)
     command.add_argument("--dataset", help="the one data set to use; the default is all")
+    command.add_argument("--univariate", action="store_true", help="forecast the last channel only")
+    command.add_argument("--target", help="forecast this column of a CSV only")
+    command.add_argument("--row-cuts", nargs=3, type=int, help="where the forecasting splits end; else 60/20/20")
+
+
+def _training_options(command: ArgumentParser) -> None:
+    _source_options(command, list(training.LOADERS))
     for field in fields(TrainingOptions):
         kind = float if isinstance(field.default, float) else int
-        command.add_argument(f"--{field.name.replace('_', '-')}", type=kind, default=field.default)
+        command.add_argument(f"--{field.name.replace('_', '-')}", type=kind, default=field.default, help="%(default)s")
     command.add_argument("--evaluate", action="store_true", help="also run the loader's task and score it")
-    cases = command.add_argument_group("classification")
-    cases.add_argument("--protocol", choices=classification.PROTOCOLS, default="svm")
-    cases.add_argument("--missing-share", type=float, default=0.0, help="the share of steps to blank at random")
-    cases.add_argument("--unscaled", nargs="+", default=(), metavar="DATASET", help="tsv data sets not to standardise")
-    series = command.add_argument_group("forecasting")
-    series.add_argument("--univariate", action="store_true", help="forecast the last channel only")
-    series.add_argument("--target", help="forecast this column of a CSV only")
-    series.add_argument("--horizons", nargs="+", type=int, default=forecasting.HORIZONS)
-    series.add_argument("--row-cuts", nargs=3, type=int, help="where the three splits end; the default is 60/20/20")
-    metrics = command.add_argument_group("anomaly detection")
-    metrics.add_argument("--cold-start-from", nargs=2, metavar=("LOADER", "PATH"), help="train on these cases instead")
+    command.add_argument("--protocol", choices=classification.PROTOCOLS, default="svm", help="the classifier")
+    command.add_argument("--missing-share", type=float, default=0.0, help="the share of the cases' steps to blank")
+    command.add_argument("--unscaled", **_UNSCALED)
+    command.add_argument("--horizons", nargs="+", type=int, default=forecasting.HORIZONS, help="in steps")
+    command.add_argument("--cold-start-from", nargs=2, metavar=("LOADER", "PATH"), help="train on these cases instead")
 
 
 def build_parser() -> ArgumentParser:
@@ -169,17 +219,24 @@ def build_parser() -> ArgumentParser:
     add(audit_bars, "folder")
     add(consolidate_bars, "folder").add_argument("--format", choices=FORMATS, default="parquet")
     add(merge_bars, "folder")
+    command = add(universe, "bars", "candidates")
+    command.add_argument("--format", choices=FORMATS, default="parquet", help="of the bar table")
+    command.add_argument("--min-coverage", type=float, default=coverage.MIN_COVERAGE)
     _panel_options(add(panel, "bars"))
     command = add(meter_series, "folder")
     command.add_argument("--format", choices=FORMATS, default="parquet")
     command.add_argument("--active-by", type=datetime.fromisoformat, default=meters.ACTIVE_BY)
     command.add_argument("--since", type=datetime.fromisoformat, default=meters.SINCE)
+    command = add(load, "folder")
+    command.add_argument("--kind", choices=FILE_KINDS, required=True)
+    command.add_argument("--unscaled", **_UNSCALED)
+    loaders = [loader for loader, task in training.LOADERS.items() if task == "forecasting"]
+    _source_options(add(forecast_dataset, "path"), loaders)
     add(kpi_dataset, "train", "test")
     add(metric_dataset, "folder").add_argument("--expected-files", type=int, help="refuse any other number of files")
     _training_options(add(train, "path"))
     command = add(stream, "folder")
-    jobs = ("bar-files", "hourly-bars", "latest-bars", "kpi-alerts", "kpi-distances")
-    command.add_argument("--job", choices=jobs, required=True)
+    command.add_argument("--job", choices=STREAM_JOBS, required=True)
     command.add_argument("--once", action="store_true", help="stop when everything that has arrived is processed")
     command.add_argument("--max-files", type=int, default=1000, help="the most files in one batch")
     command.add_argument("--weights", help="for kpi-distances: a table of encoder weights")

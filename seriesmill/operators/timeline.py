@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.functions.times import to_seconds
-from seriesmill.runtime import block_rows, materialize, max_series_rows, spread, task_count
+from seriesmill.runtime import attach, block_rows, materialize, max_series_rows, spread, task_count
 
 BLOCK = "_block"
 _ROW_ID_BITS = 33
@@ -95,7 +95,7 @@ class Timeline:
         if length:
             columns[length] = F.sum("_rows").over(_everything(across))
         shifts = blocks.withColumns(columns).drop("_rows", "_last")
-        return rows.join(shifts, self._unit, "left").withColumn("pos", F.expr("pos + _shift")).drop(BLOCK, "_shift")
+        return attach(rows, shifts, self._unit).withColumn("pos", F.expr("pos + _shift")).drop(BLOCK, "_shift")
 
     def sliding(
         self, df: DataFrame, add: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
@@ -140,7 +140,7 @@ class Timeline:
         rows = self._stored_blocks(df)
         totals = (total.alias(name) for name, total in columns.items())
         series = rows.groupBy(*self.keys).agg(F.collect_set(BLOCK).alias(BLOCK), *totals)
-        return rows.join(series.withColumn(BLOCK, F.explode(BLOCK)), self._unit, "left").drop(*_helpers(df))
+        return attach(rows, series.withColumn(BLOCK, F.explode(BLOCK)), self._unit).drop(*_helpers(df))
 
     @property
     def _unit(self) -> list[str]:

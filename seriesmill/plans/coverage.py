@@ -16,6 +16,7 @@ from seriesmill.sources.lookups import write_lookup
 from seriesmill.sources.tables import read_table
 
 TOP_TICKERS = 50
+MIN_COVERAGE = 0.7
 
 
 def _closes_per_ticker(bars: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def approx_ticker_coverage(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def store_universe(bars: DataFrame, candidates: DataFrame, output: str, min_coverage: float = 0.7) -> DataFrame:
+def store_universe(
+    bars: DataFrame, candidates: DataFrame, output: str, min_coverage: float = MIN_COVERAGE
+) -> DataFrame:
     """Keep the candidates with nearly as many closes as the best of them, as the lookup ``output/universe``."""
     counts = materialize(filter_universe(_closes_per_ticker(bars), "ticker", candidates))
     universe = filter_by_coverage(counts, "n_closes", min_coverage)

@@ -42,5 +42,4 @@ def prepare_meter_series(spark: SparkSession, tables: str, output: str | None =
 def prepare_meter_forecast_dataset(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every meter as a one-channel series of its own for forecasting: split, standardised, with calendar covariates."""
     output = output or scratch_path(spark, "meter-data")
-    data = forecast_data(prepare_meter_series(spark, tables, output), "meter", ["usage"], output)
-    return data.steps.selectExpr("meter", "ts", "int(pos) as pos", "split", "features")
+    return forecast_data(prepare_meter_series(spark, tables, output), "meter", ["usage"], output).steps

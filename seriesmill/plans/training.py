@@ -15,6 +15,7 @@ from seriesmill.operators.scaling import SCALE
 from seriesmill.plans import alerts, archives, classification, forecasting
 from seriesmill.plans.forecasting import HORIZONS, ForecastData
 from seriesmill.plans.metric_series import AnomalyData
+from seriesmill.runtime import save
 from seriesmill.sources.delimited import read_channel_files
 from seriesmill.sources.files import FolderFiles
 
@@ -71,7 +72,7 @@ class Source:
     def forecast_data(self, spark: SparkSession, output: str) -> ForecastData:
         """The data as series to forecast."""
         if self.loader == "npy":
-            return self._matrix_data(self._chosen(archives.matrix_series(FolderFiles(spark, self.path), output)))
+            return self._matrix_data(spark, output)
         if self.loader == "meters":
             readings, key, channels = spark.read.parquet(f"{self.path}/usage"), "meter", ["usage"]
         else:
@@ -83,13 +84,15 @@ class Source:
             readings, channels = to_long(wide, key, "value"), ["value"]
         return forecasting.forecast_data(readings, key, channels, output, self.row_cuts)
 
-    def _matrix_data(self, steps: DataFrame) -> ForecastData:
+    def _matrix_data(self, spark: SparkSession, output: str) -> ForecastData:
+        steps = self._chosen(archives.matrix_series(FolderFiles(spark, self.path), output))
         fewest, most = steps.agg(F.min(F.size("scaled")), F.max(F.size("scaled"))).first()
         if not fewest or (fewest != most and not self.univariate):
             raise ValueError("The matrices must exist and have equally many channels; choose one data set.")
         width = 1 if self.univariate else most
-        columns = (f"slice(scaled, -{width}, {width}) as features", f"slice({SCALE}, -{width}, {width}) as {SCALE}")
-        return ForecastData(steps.selectExpr("dataset", "pos", "split", *columns), "dataset", width, width)
+        scales = steps.where("pos = 0").select("dataset", F.slice(SCALE, -width, width).alias(SCALE))
+        features = steps.select("dataset", "pos", "split", F.slice("scaled", -width, width).alias("features"))
+        return ForecastData(features, save(scales, f"{output}/scales"), "dataset", width, width)
 
 
 def train(

@@ -124,6 +124,7 @@ class FolderFiles:
         lines = rows.selectExpr("path", f"{line_no} as line_no", "line")
         if not header:
             return lines
-        firsts = lines.groupBy("path").agg(F.min("line_no").alias("first"), F.min_by("line", "line_no").alias("line"))
-        headers = firsts.select("path", "first", header(F.col("line")).alias("header"))
-        return attach(lines, headers, ["path"]).where("line_no > first").drop("first")
+        # Row ids need not repeat in a second scan, so the header is recognised there by its text.
+        firsts = lines.groupBy("path").agg(F.min_by("line", "line_no").alias("first_line"))
+        headers = firsts.withColumn("header", header(F.col("first_line")))
+        return attach(lines, headers, ["path"]).where("line != first_line").drop("first_line")

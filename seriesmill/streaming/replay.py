@@ -37,8 +37,7 @@ def replay(table: DataFrame, delivery: Column, job: Callable[[DataFrame], DataSt
     """Land the table's rows in a watched folder one delivery at a time, restarting the job after each."""
     spark = table.sparkSession
     path = scratch_path(spark, "replay")
-    staged = table.withColumn("delivery", delivery).hint("rebalance", "delivery")
-    staged.write.partitionBy("delivery").parquet(f"{path}/staged")
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{path}/staged")
     folder = Folder(spark, path)
     folder.make("inbox")
     numbers = sorted(map(int, folder.partitions("staged", "delivery")))

@@ -14,6 +14,7 @@ from seriesmill.plans import (
     metric_series_sql,
     panels_sql,
 )
+from seriesmill.plans.forecasting_sql import FORECAST_DATASET
 from seriesmill.sources.bars import BAR_SCHEMA
 from seriesmill.sources.datasets import read_dataset
 from seriesmill.sources.delimited import read_bar_table
@@ -94,6 +95,37 @@ def test_meter_exports_from_a_folder(odd, tmp_path):
     assert set(pq.read_table(tmp_path / "run/weights")["n_inputs"].to_pylist()) == {8}
 
 
+def test_the_universe_from_a_lookup_of_candidates(odd, tmp_path):
+    (tmp_path / "candidates.yaml").write_text("'NULL': Banks\nTHIN: Banks\nhot: Chips\n")
+    run("universe", f"{odd.tables}/minute_bars.parquet", tmp_path / "candidates.yaml", tmp_path)
+    (stored,) = (tmp_path / "universe").glob("part-*")
+    assert [line.partition(": ")[0] for line in stored.read_text().splitlines()] == ["'NULL'", "'hot'"]
+
+
+@pytest.mark.parametrize(
+    ("kind", "folder", "statement"),
+    [
+        ("arff", "multivariate", archives_sql.MULTIVARIATE_CASES),
+        ("compact-wide", "wide", archives_sql.COMPACT_WIDE_SERIES),
+        ("stacked", "stacked", archives_sql.REGULAR_STACKED_SERIES),
+    ],
+    ids=["arff", "compact-wide", "stacked"],
+)
+def test_exchange_formats_from_folders(odd, tmp_path, kind, folder, statement):
+    run("load", f"{odd.unpack('archive_files', tmp_path)}/{folder}", tmp_path, "--kind", kind)
+    expected = odd.sql(statement)
+    assert_same_rows(pq.read_table(tmp_path / "table", columns=expected.column_names), expected)
+
+
+def test_forecasting_series_from_csv_files_with_a_column_per_channel(odd, tmp_path):
+    (tmp_path / "in").mkdir()
+    for station, readings in odd.sql("from station_readings").to_pandas().groupby("station_id"):
+        readings.drop(columns="station_id").to_csv(tmp_path / f"in/{station}.csv", index=False)
+    run("forecast-dataset", tmp_path / "in", tmp_path / "out", "--loader", "channel-csv")
+    expected = f"select station_id || '.csv' as series, * exclude (station_id) from ({FORECAST_DATASET})"
+    assert_same_rows(read_dataset(odd.spark, f"{tmp_path}/out")[0].toArrow(), odd.sql(expected))
+
+
 def test_kpi_deliveries_from_csv(odd, tmp_path):
     columns = 'epoch_s as timestamp, reading as value, is_anomaly as label, kpi_id as "KPI ID"'
     for batch in (1, 2):

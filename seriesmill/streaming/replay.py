@@ -9,15 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from seriesmill.runtime import scratch_path
+from seriesmill.runtime import scratch_path, task_count
 from seriesmill.sources.filesystem import Folder
 
 DELIVERIES = 3
 
 
+def _streaming_session(spark: SparkSession) -> SparkSession:
+    """The session, or a copy that shuffles into ``task_count`` partitions. Stateful streams never merge small ones."""
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    if all(spark.conf.get(name) == value for name, value in partitions.items()):
+        return spark
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | partitions).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land in or below a folder, at most ``max_files`` to a batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = _streaming_session(spark).readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 

@@ -11,6 +11,7 @@ from seriesmill import runtime
 from seriesmill.kernels import FAN_IN, tree_reduce
 from seriesmill.operators.timeline import Timeline
 from seriesmill.plans import alerts, bars, coverage, embeddings
+from seriesmill.streaming.replay import watch_folder
 
 
 def plan_of(df):
@@ -76,6 +77,15 @@ def test_only_tables_in_few_pieces_are_shuffled_for_parallelism(spark):
     assert "Exchange" not in plan_of(runtime.occupy_cores(spark.range(100, numPartitions=50), "id"))
 
 
+def test_streams_keep_the_sessions_settings_but_not_its_untuned_partition_count(spark, tmp_path):
+    untuned = spark.newSession()
+    untuned.conf.set("spark.sql.shuffle.partitions", 200)
+    untuned.conf.set(runtime.BLOCK_ROWS_SETTING, 99)
+    session = watch_folder(untuned, str(tmp_path), "id long").sparkSession
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert runtime.block_rows(session) == 99 and untuned.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_scratch_space_is_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in runtime.materialize(spark.range(3)).inputFiles())

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 SERIES_ROWS_SETTING = "spark.seriesmill.maxSeriesRows"
 BLOCK_ROWS_SETTING = "spark.seriesmill.blockRows"
+TASK_BYTES_SETTING = "spark.seriesmill.taskBytes"
 _UNTUNED_SHUFFLE_PARTITIONS = 200
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 
 def max_series_rows(spark: SparkSession) -> int:
@@ -34,9 +36,25 @@ def task_count(spark: SparkSession) -> int:
     return cores if partitions == _UNTUNED_SHUFFLE_PARTITIONS else max(cores, partitions)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of the tables that ``df`` reads, without running a job. Sources of unknown size count as 0."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def tasks_for(df: DataFrame) -> int:
+    """``task_count``, doubled until a task's share of the input is small. Similar inputs thus partition alike."""
+    task_bytes = int(df.sparkSession.conf.get(TASK_BYTES_SETTING, str(32 << 20)))
+    tasks, size = task_count(df.sparkSession), input_bytes(df)
+    while tasks * task_bytes < size:
+        tasks *= 2
+    return tasks
+
+
 def spread(df: DataFrame, *by: str | Column) -> DataFrame:
-    """Shuffle into a fixed number of tasks, ahead of work whose cost the size of its input understates."""
-    return df.repartition(task_count(df.sparkSession), *by)
+    """Shuffle into ``tasks_for`` tasks, ahead of work that is too heavy to let Spark merge small partitions."""
+    return df.repartition(tasks_for(df), *by)
 
 
 def occupy_cores(scanned: DataFrame, *by: str) -> DataFrame:
@@ -46,12 +64,12 @@ def occupy_cores(scanned: DataFrame, *by: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors can reach. Only a one-process session without one gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="seriesmill-"))
     return context.getCheckpointDir()

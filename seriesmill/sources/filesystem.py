@@ -18,6 +18,11 @@ class Folder:
     def _child(self, name: str) -> object:
         return self._path_class(self._root, name)
 
+    @property
+    def location(self) -> str:
+        """The folder's absolute path with scheme and host."""
+        return self._root.toString()
+
     @property
     def uri_path(self) -> str:
         """The folder's absolute, percent-encoded path without scheme or host."""

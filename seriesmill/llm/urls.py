@@ -100,7 +100,7 @@ def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
     branches = attach(branches, going_on.groupBy(*_PARENT).agg(F.sum("pages").alias("parent_pages")), _PARENT)
     fixed = branches.where(F.col("pages") >= tree.min_share * F.col("parent_pages"))
     named = shapes.join(materialize(_merge_similar(fixed, tree)), [*_PARENT, "segment"], "left")
-    step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
+    step = F.when(F.col("segment") == "**", "**").when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
     return materialize(named.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "name"))
 
 

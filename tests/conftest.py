@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "3g",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -70,8 +72,10 @@ def session(request):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def started_jobs(request, sample, odd):
+def started_jobs(request):
     """Start the ``JOBS`` of the selected test modules at once; on tables this small, each mostly waits for planning."""
-    for module in dict.fromkeys(item.module for item in request.session.items):
-        for bench in (sample, odd):
-            bench.start(getattr(module, "JOBS", ()))
+    for item in request.session.items:
+        jobs = getattr(item.module, "JOBS", ())
+        for name in ("sample", "odd") if "TEST_DATA_DIR" in os.environ else ("odd",):
+            if jobs and {name, "data"} & set(item.fixturenames):
+                request.getfixturevalue(name).start(jobs)

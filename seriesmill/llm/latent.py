@@ -47,8 +47,9 @@ def inverse_document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 class Passages:
     """The sparse matrix of some texts' passages, whose rows are TF-IDF vectors of unit length.
 
-    A text is cut into strips of ``STRIDE`` words, and every two neighbouring strips are a passage. Terms share
-    ``N_COLUMNS`` columns under random signs, so that collisions cancel out on average.
+    A text is cut into strips of ``STRIDE`` words, and every two neighbouring strips are a passage. A term counts once
+    per strip, so that a repeated word cannot drown the rest. Terms share ``N_COLUMNS`` columns under random signs, so
+    that collisions cancel out on average.
     """
 
     def __init__(self, words: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> None:
@@ -58,11 +59,13 @@ class Passages:
         self.text = owners(bounds_of(n_passages))
         self.first_word = ranges(0, n_passages) * STRIDE
         self._strip = ranges(strip_bounds[:-1], n_passages)
-        terms, cells = terms_of(words), ranges(strip_bounds[:-1] * STRIDE, lengths)
+        # Terms are numbered from 1 here, and 0 marks an empty place.
         self._terms = np.zeros((strip_bounds[-1], STRIDE), np.int32)
-        self._values = np.zeros(self._terms.shape, np.float32)
-        self._terms.reshape(-1)[cells] = terms + 1
-        self._values.reshape(-1)[cells] = idf[terms] * (1 - 2 * (terms >> _TERM_BITS - 1)).astype(np.float32)
+        self._terms.reshape(-1)[ranges(strip_bounds[:-1] * STRIDE, lengths)] = terms_of(words) + 1
+        self._terms.sort(axis=1)
+        self._terms[:, 1:] *= self._terms[:, 1:] != self._terms[:, :-1]
+        signs = np.sign(self._terms) - 2 * (self._terms > N_TERMS // 2)
+        self._values = idf[self._terms - 1] * signs.astype(np.float32)
         self._scale = 1 / self._norms(idf)
 
     def _norms(self, idf: np.ndarray) -> np.ndarray:

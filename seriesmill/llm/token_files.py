@@ -1,8 +1,8 @@
 """A corpus as one entropy-coded stream of token ids, in ascending order of ``doc_id``.
 
 The folder holds two Parquet tables. ``frequencies`` is the rANS table of the whole corpus. ``blocks`` has a row for
-each run of whole documents: its place in the stream, its documents, and a ``rans.Block``. Given the table, every block
-decodes alone, so reading needs no shuffle.
+each run of whole documents: its place in the stream, its documents, and a ``rans.Block``. They lie in numbered shards
+that follow the stream. Given the table, every block decodes alone, so reading needs no shuffle.
 """
 
 from __future__ import annotations
@@ -59,8 +59,8 @@ def _plain_blocks(
             start += sum(row["lengths"])
 
     spark = documents.sparkSession
-    ordered = whole_texts(documents).repartitionByRange(tasks_for(documents), "doc_id")
-    blocks = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(tokenise, f"shard long, {_DOCUMENTS}, ids binary")
+    shards = whole_texts(documents).repartitionByRange(tasks_for(documents), "doc_id")
+    blocks = shards.sortWithinPartitions("doc_id", "text").mapInArrow(tokenise, f"shard long, {_DOCUMENTS}, ids binary")
     path = scratch_path(spark, "tokens")
     blocks.write.options(**_LARGE_ROWS).parquet(path, compression="zstd")
     return spark.read.schema(blocks.schema).parquet(path)
@@ -99,12 +99,14 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, starts = Coder(shared.value[0]), shared.value[1]
         for row in single_rows(batches):
-            place = row.select(["start", "doc_ids", "lengths"]).to_pylist()[0]
-            place["start"] += int(starts[row["shard"][0].as_py()])
+            place = row.select(["shard", "start", "doc_ids", "lengths"]).to_pylist()[0]
+            place["start"] += int(starts[place["shard"]])
             block = coder.encode(to_bytes(row["ids"])[0].view(id_type), checkpoint_ids)
             yield pa.RecordBatch.from_pylist([place | block._asdict()])
 
-    plain.mapInArrow(encode, _BLOCKS).write.options(**_LARGE_ROWS).parquet(f"{path}/blocks", compression="none")
+    coded = plain.mapInArrow(encode, f"shard long, {_BLOCKS}").withColumn("shard", F.format_string("%08d", "shard"))
+    writer = coded.sortWithinPartitions("shard", "start").write.options(**_LARGE_ROWS).partitionBy("shard")
+    writer.parquet(f"{path}/blocks", compression="none")
     # The table comes last, so a folder whose writing was cut short cannot be read.
     used = np.flatnonzero(frequencies)
     table = spark.createDataFrame(pa.table({"id": used, "frequency": frequencies[used]}), _FREQUENCIES)

@@ -102,10 +102,11 @@ def tree_reduce(
     df: DataFrame,
     summarise: Callable[[pa.RecordBatch], Iterable[tuple[Hashable, tuple]]],
     merge: Callable[[tuple, tuple], tuple] = add_up,
+    tasks: int | None = None,
 ) -> dict[Hashable, tuple]:
     """Reduce a table to one fixed-size summary per key, such as the gradient of each model being fitted.
 
-    Every task folds its own batches. Further stages then merge at most ``FAN_IN`` partial results each, so the
+    Each of at most ``tasks`` folds its own batches. Further stages then merge ``FAN_IN`` partial results each, so the
     amount that reaches any one process does not depend on the size of the table or of the cluster.
     """
 
@@ -130,7 +131,7 @@ def tree_reduce(
         return pa.table(pack(key[0].as_py(), fold(unpack(table))))
 
     schema = "task long, payload binary"
-    tasks = task_count(df.sparkSession)
+    tasks = tasks or task_count(df.sparkSession)
     partials = df.coalesce(tasks).mapInArrow(fold_task, schema)
     while tasks > FAN_IN:
         tasks = -(-tasks // FAN_IN)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SERIES_ROWS_SETTING = "spark.seriesmill.maxSeriesRows"
@@ -17,6 +18,8 @@ BLOCK_ROWS_SETTING = "spark.seriesmill.blockRows"
 TASK_BYTES_SETTING = "spark.seriesmill.taskBytes"
 _UNTUNED_SHUFFLE_PARTITIONS = 200
 _UNKNOWN_SIZE = (1 << 63) - 1
+_ROWS_PER_FITTING_TASK = 1 << 15
+_ACTIONS_AT_ONCE = 16
 
 
 def max_series_rows(spark: SparkSession) -> int:
@@ -80,6 +83,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/seriesmill-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one, for a large table that nothing reads afterwards. It is removed at the end."""
+    path = scratch_path(spark, label)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        system.delete(folder, True)
+
+
 def replacing(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces the whole of an earlier table, whatever overwrite mode the session has."""
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -109,16 +125,20 @@ def attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_summary", only_row).select(*df.columns, "_summary.*")
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a table of model parameters, refusing one that is larger than the caller planned for."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"There are more than {limit} {what}; run the job on fewer of them at a time.")
-    return rows
+def in_waves(df: DataFrame, key: str, size: int) -> list[DataFrame]:
+    """The rows in portions of about ``size`` keys, for work that holds a model per key in the submitting process."""
+    count = -(-df.select(key).distinct().count() // size)
+    return [df.where(F.pmod(F.xxhash64(key), count) == wave) for wave in range(count)] if count > 1 else [df]
+
+
+def in_fixed_layout(df: DataFrame, n_rows: int, identity: Sequence[str]) -> DataFrame:
+    """Partitions of a fixed size whose rows and order follow from the content. Spark ML samples by partition."""
+    order = F.xxhash64(*identity)
+    return df.repartition(n_rows // _ROWS_PER_FITTING_TASK + 1, order).sortWithinPartitions(order)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ from seriesmill.runtime import BLOCK_ROWS_SETTING, SERIES_ROWS_SETTING
 from tests.odd_tables import write_odd_tables
 from tests.support import Workbench
 
+BACKGROUND_JOBS = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,11 +47,19 @@ def blocked_spark(spark):
 
 @pytest.fixture(scope="session")
 def pool(spark):
-    executor = ThreadPoolExecutor(6)
+    executor = ThreadPoolExecutor(BACKGROUND_JOBS)
     yield executor
     executor.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def monkeypatch(monkeypatch, pool):
+    """Patches would also reach the jobs that run in the background, so those finish first."""
+    everyone = Barrier(BACKGROUND_JOBS)
+    list(pool.map(lambda _: everyone.wait(), range(BACKGROUND_JOBS)))
+    return monkeypatch
+
+
 @pytest.fixture(scope="session")
 def sample(spark, pool, tmp_path_factory):
     return Workbench(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", tmp_path_factory.mktemp("sample"), pool)

@@ -195,3 +195,18 @@ def ridge_scores(steps: pd.DataFrame, deviations: dict, horizon: int, alphas) ->
     for unit, gaps in (("scaled", errors(alpha, test_x, test_y)), ("raw", errors(alpha, test_x, test_y) * scale)):
         scores |= {f"mse_{unit}": np.square(gaps).mean(), f"mae_{unit}": np.abs(gaps).mean()}
     return scores
+
+
+def kernel_machine(kernel: np.ndarray, signs: np.ndarray, used: np.ndarray, cost: float) -> np.ndarray:
+    """All cases' scores from a squared-hinge machine on the used ones, by pivoting on the conditions of its dual."""
+    active, ridge = used.copy(), 1 / (2 * min(cost, 1e6))
+    while True:
+        rows = np.flatnonzero(active)
+        system = np.pad(kernel[np.ix_(rows, rows)] + ridge * np.eye(len(rows)), (0, 1), constant_values=1)
+        system[-1, -1] = 0
+        *weights, intercept = np.linalg.solve(system, np.append(signs[rows], 0))
+        scores = kernel[:, rows] @ weights + intercept
+        misplaced = np.flatnonzero(used & ((1 - signs * scores) * np.where(active, -1, 1) > 1e-12))
+        if not len(misplaced):
+            return scores
+        active[misplaced[0]] ^= True

@@ -118,12 +118,11 @@ def train(
         raise ValueError(f"A cold start is for anomaly detection only, not for {task}.")
 
     if task == "classification":
-        cases = source.cases(spark)
+        cases = classification.usable_cases(source.cases(spark), missing_share, options.seed)
         if evaluate:
-            classification.run_classification(cases, options, output, protocol, missing_share)
+            classification.run_classification(cases, options, output, protocol)
         else:
-            usable = classification.usable_cases(cases, missing_share, options.seed)
-            classification.train_on_cases(usable, options, output)
+            classification.train_on_cases(cases, options, output)
     elif task == "forecasting":
         data = source.forecast_data(spark, output)
         if evaluate:

@@ -10,9 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from seriesmill.learning.network import Encoder, Shape
-from seriesmill.runtime import collect_bounded
-
-MAX_WEIGHT_ROWS = 100_000
 
 _SCHEMA = pa.schema(
     {
@@ -45,8 +42,12 @@ def _assemble(n_inputs: int, rows: Sequence[Row]) -> Encoder:
 
 
 def load_encoders(weights: DataFrame) -> dict[int, Encoder]:
-    """The encoders of a weights table, by their number of input channels."""
-    rows = sorted(collect_bounded(weights, MAX_WEIGHT_ROWS, "rows of weights"), key=lambda row: row.n_inputs)
+    """The encoders of a weights table, which must differ in their number of input channels, by that number."""
+    if "dataset" in weights.columns:
+        alike = weights.select("dataset", "n_inputs").distinct().groupBy("n_inputs").count().where("count > 1")
+        if not alike.isEmpty():
+            raise ValueError("The table holds the encoders of several data sets; choose one.")
+    rows = sorted(weights.collect(), key=lambda row: row.n_inputs)
     return {n_inputs: _assemble(n_inputs, list(group)) for n_inputs, group in groupby(rows, lambda row: row.n_inputs)}
 
 

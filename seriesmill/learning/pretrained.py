@@ -1,113 +1,78 @@
-"""A small probabilistic forecaster that is trained once and then applied, unchanged, to series it has never seen.
+"""A stored recurrent forecaster, applied unchanged to series that it has never seen.
 
-It reads only the recent moves of a series, in units of their own typical size, so it carries over to other levels
-and frequencies. A series' embedding is the place of its recent path along the principal shapes of the training
-paths. The coming moves are Gaussian, with a mean that is linear in the embedding. A larger pretrained network can
-take its place through ``operators.forecasts.Forecaster``.
+It reads a series as moves in units of their mean size, so it carries over to any level. A gated state sums up the
+moves so far, and from it follow the mean and the deviation of the next one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.kernels import schema_with, to_lists, to_matrix, to_vector, tree_reduce
-from seriesmill.operators.timeline import map_blocks
-from seriesmill.sources.datasets import read_settings, write_settings
+from seriesmill.kernels import to_lists, to_vector
 
-# Moves are clipped to this many typical moves, so that a bad print cannot dominate.
-_LARGEST_MOVE = 6
-# Training starts from a random walk that weighs as much as this many windows.
-_PRIOR_WINDOWS = 200
-
-
-def _in_own_units(moves: np.ndarray, n_past: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of moves over the upper quartile of the sizes of their first ``n_past``, and that unit."""
-    unit = np.quantile(np.abs(moves[:, :n_past]), 0.75, axis=1, keepdims=True)
-    return np.clip(moves / np.where(unit > 0, unit, np.inf), -_LARGEST_MOVE, _LARGEST_MOVE), unit
+MIN_VALUES = 2
 
 
 @dataclass(frozen=True)
-class ScaleFreeForecaster:
-    """``shapes`` maps past moves to an embedding and ``slopes`` that to expected moves; ``noise`` spreads those."""
-
-    shapes: np.ndarray
-    slopes: np.ndarray
-    noise: np.ndarray
+class RecurrentForecaster:
+    """The kernels and biases of the ``layers`` gate, update and head. It reads a series' whole history."""
 
-    @property
-    def context(self) -> int:
-        """How many of the latest values the model reads."""
-        return len(self.shapes) + 1
-
-    @property
-    def horizon(self) -> int:
-        """The most steps it can look ahead."""
-        return len(self.noise)
-
-    @classmethod
-    def pretrain(
-        cls, steps: DataFrame, keys: Sequence[str], value: str, context: int = 32, horizon: int = 12, width: int = 8
-    ) -> ScaleFreeForecaster:
-        """Fit the model in one pass to every complete window of series that are numbered by ``pos``."""
-        n_past, size = context - 1, context - 1 + horizon
-
-        def moments(block: pa.Table, own: slice) -> pa.Table:
-            moves = np.diff(to_vector(block[value]), append=np.full(size, np.nan))
-            windows, unit = _in_own_units(sliding_window_view(moves, size)[own], n_past)
-            windows = windows[(unit[:, 0] > 0) & ~np.isnan(windows).any(1)]
-            return pa.table({"sums": to_lists(np.append(len(windows), windows.T @ windows)[None])})
-
-        def add(batch: pa.RecordBatch) -> Iterator[tuple[None, tuple]]:
-            sums = to_matrix(batch["sums"]).sum(0)
-            yield None, (sums[0], sums[1:].reshape(size, size))
-
-        steps = steps.select(*keys, "pos", value)
-        blocks = map_blocks(steps, keys, moments, schema_with(steps, [], "sums array<double>"), after=size)
-        n_windows, products = tree_reduce(blocks, add).get(None, (0, 0))
-        products = (products + _PRIOR_WINDOWS * np.eye(size)) / (n_windows + _PRIOR_WINDOWS)
-
-        to_path = np.tri(n_past)
-        variances, paths = np.linalg.eigh(to_path.T @ products[:n_past, :n_past] @ to_path)
-        paths = paths * np.where(paths[0] < 0, -1, 1) / np.sqrt(variances)
-        shapes = to_path @ paths[:, : -width - 1 : -1]
-        slopes = shapes.T @ products[:n_past, n_past:]
-        return cls(shapes, slopes, np.linalg.cholesky(products[n_past:, n_past:] - slopes.T @ slopes).T)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the parameters."""
-        write_settings(spark, folder, {name: values.tolist() for name, values in asdict(self).items()}, "forecaster")
+    layers: Mapping[str, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ScaleFreeForecaster:
-        """Read a stored model."""
-        return cls(**{name: np.array(values) for name, values in read_settings(spark, folder, "forecaster").items()})
-
-    def _read(self, history: np.ndarray) -> tuple[np.ndarray, float]:
-        """A series' embedding and unit. Missing values take no step, and a short history counts as flat before."""
-        moves = np.diff(history[~np.isnan(history)][-self.context :])
-        if not len(moves):
-            return np.zeros(self.shapes.shape[1]), 0.0
-        scaled, unit = _in_own_units(moves[None], len(moves))
-        return scaled[0] @ self.shapes[-len(moves) :], unit.item()
+    def load(cls, weights: DataFrame) -> RecurrentForecaster:
+        """The model in a table with a ``bias`` and a ``kernel`` for each ``layer`` and ``out_ch``."""
+        layers = {}
+        rows = sorted(weights.select("layer", "out_ch", "kernel", "bias").collect())
+        for name, own in groupby(rows, lambda row: row.layer):
+            *_, kernels, biases = zip(*own)
+            layers[name] = np.transpose(kernels), np.array(biases)
+        shapes = {name: kernel.shape for name, (kernel, _) in layers.items()}
+        width = shapes.get("head", (0,))[0]
+        if shapes != {"gate": (width + 2, width), "update": (width + 2, width), "head": (width, 2)}:
+            raise ValueError(f"Layers of the shapes {shapes} do not make a forecaster.")
+        return cls(layers)
+
+    def _apply(self, name: str, inputs: np.ndarray) -> np.ndarray:
+        kernel, bias = self.layers[name]
+        return inputs @ kernel + bias
+
+    def _advance(self, states: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        inputs = np.column_stack([moves, np.abs(moves), states])
+        gate = 0.5 + 0.5 * np.tanh(self._apply("gate", inputs) / 2)
+        return states + gate * (np.tanh(self._apply("update", inputs)) - states)
+
+    def read(self, history: np.ndarray) -> tuple[float, float, np.ndarray]:
+        """The last value of a history, the mean size of its moves, and the state after them. Gaps take no step."""
+        values = history[~np.isnan(history)]
+        if len(values) < MIN_VALUES:
+            return np.nan, 0.0, np.zeros(len(self.layers["gate"][1]))
+        scale, state = np.abs(np.diff(values)).mean(), np.zeros((1, len(self.layers["gate"][1])))
+        for move in np.diff(values)[:, None] / (scale or 1):
+            state = self._advance(state, move)
+        return values[-1], scale, state[0]
 
     def embed(self, histories: DataFrame) -> DataFrame:
-        """Add ``emb``, the model's vector for each row's ``history``."""
+        """Add ``emb``, the state at the end of each row's ``history``."""
 
         @F.arrow_udf("array<double>")
-        def vectors(pasts: pa.Array) -> pa.Array:
-            return to_lists(np.array([self._read(to_vector(past.values))[0] for past in pasts]))
+        def states(pasts: pa.Array) -> pa.Array:
+            return to_lists(np.array([self.read(to_vector(past.values))[2] for past in pasts]))
 
-        return histories.withColumn("emb", vectors("history"))
+        return histories.withColumn("emb", states("history"))
 
     def __call__(self, history: np.ndarray, horizon: int, n_samples: int, rng: np.random.Generator) -> np.ndarray:
-        embedding, unit = self._read(history)
-        moves = embedding @ self.slopes + rng.standard_normal((n_samples, self.horizon)) @ self.noise
-        last = next((value for value in history[::-1] if not np.isnan(value)), np.nan)
-        return last + unit * moves[:, :horizon].cumsum(1)
+        last, scale, state = self.read(history)
+        states, moves = np.tile(state, (n_samples, 1)), rng.standard_normal((horizon, n_samples))
+        for move in moves:
+            mean, spread = self._apply("head", states).T
+            move[:] = mean + np.logaddexp(0, spread) * move
+            states = self._advance(states, move)
+        return last + scale * moves.T.cumsum(1)

@@ -21,9 +21,10 @@ from seriesmill.runtime import materialize, spread
 
 
 class Forecaster(Protocol):
-    """A model that draws future paths from the latest ``context`` steps of one series."""
+    """A function that draws future paths from the history of one series.
 
-    context: int
+    It gets the whole history, unless it has a method ``history_needed(horizon, n_samples)`` that asks for fewer steps.
+    """
 
     def __call__(self, history: np.ndarray, horizon: int, n_samples: int, rng: np.random.Generator) -> np.ndarray:
         """Return ``n_samples`` by ``horizon`` values. ``history`` is oldest first, and NaN is missing in both."""
@@ -34,7 +35,10 @@ class PastSeasons:
     """Path s repeats the s-th latest season: what happened at the same hour s days ago, for example."""
 
     season: int = 24
-    context: int = 2400
+
+    def history_needed(self, horizon: int, n_samples: int) -> int:
+        """One season for every path."""
+        return self.season * n_samples
 
     def __call__(self, history: np.ndarray, horizon: int, n_samples: int, rng: np.random.Generator) -> np.ndarray:
         places = len(history) + np.arange(horizon) % self.season - self.season * np.arange(1, n_samples + 1)[:, None]
@@ -45,7 +49,9 @@ class PastSeasons:
 class RecentMoves:
     """Path s adds to the last value the move, over as many steps as it looks ahead, that ended s steps ago."""
 
-    context: int = 32
+    def history_needed(self, horizon: int, n_samples: int) -> int:
+        """Back to where the last path's longest move began."""
+        return horizon + n_samples
 
     def __call__(self, history: np.ndarray, horizon: int, n_samples: int, rng: np.random.Generator) -> np.ndarray:
         ends = len(history) - 1 - np.arange(n_samples)[:, None]
@@ -54,9 +60,16 @@ class RecentMoves:
         return np.where(starts >= 0, paths, np.nan)
 
 
-def recent_histories(df: DataFrame, line: Timeline, value: str, context: int, min_history: int = 1) -> DataFrame:
-    """Per series of at least ``min_history`` rows, its last time, ``origin_ts``, and its last values, ``history``."""
-    recent = line.number(df, "_length").where(f"_length >= {min_history} and pos >= _length - {context}")
+def history_needed(forecaster: Forecaster, horizon: int, n_samples: int) -> int | None:
+    """How many of the latest steps the forecaster reads for such a forecast; None for all."""
+    return forecaster.history_needed(horizon, n_samples) if hasattr(forecaster, "history_needed") else None
+
+
+def recent_histories(df: DataFrame, line: Timeline, value: str, steps: int | None, min_history: int = 1) -> DataFrame:
+    """Per series of at least ``min_history`` rows: its last time, ``origin_ts``, and last ``steps`` or all values."""
+    recent = line.number(df, "_length").where(f"_length >= {min_history}")
+    if steps is not None:
+        recent = recent.where(f"pos >= _length - {steps}")
     history = F.sort_array(F.collect_list(F.struct("pos", value)))[value]
     return recent.groupBy(*line.keys).agg(F.max("ts").alias("origin_ts"), history.alias("history"))
 
@@ -105,9 +118,10 @@ def backtest(
     spans = materialize(df.groupBy(key).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     cutoff = (spans.agg(to_seconds(F.max("last_ts"))).first()[0] or 0) - (horizon - 1) * step
     series = spans.selectExpr(key, f"greatest(({cutoff} - unix_timestamp(first_ts)) div {step}, 0) as n_history")
-    recent = df.where(F.col("ts") >= from_seconds(F.lit(cutoff - forecaster.context * step)))
+    needed = history_needed(forecaster, horizon, n_samples)
+    recent = df if needed is None else df.where(F.col("ts") >= from_seconds(F.lit(cutoff - needed * step)))
     points = recent.selectExpr(key, f"({cutoff} - unix_timestamp(ts)) div {step} as age", value).distinct()
-    ages = F.expr(f"explode(sequence(1, least(n_history, {forecaster.context}))) as age")
+    ages = F.explode(F.sequence(F.lit(1), F.least("n_history", F.lit(needed)))).alias("age")
     grid = series.where(f"n_history >= {max(min_history, 1)}").select(key, ages).join(points, [key, "age"], "left")
     history = F.sort_array(F.collect_list(F.struct("age", value)), asc=False)[value]
     paths = sample_paths(grid.groupBy(key).agg(history.alias("history")), [key], forecaster, horizon, n_samples)

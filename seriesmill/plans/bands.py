@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.learning.pretrained import ScaleFreeForecaster
+from seriesmill.learning.pretrained import MIN_VALUES, RecurrentForecaster
 from seriesmill.operators import forecasts
-from seriesmill.operators.filters import filter_date_range
 from seriesmill.operators.forecasts import Forecaster, PastSeasons, RecentMoves
 from seriesmill.operators.metrics import approximate_quantiles, exact_quantiles, regression_metrics
 from seriesmill.operators.timeline import Timeline
-from seriesmill.plans.bars import CLOSE, STUDY_PERIOD, session_bars, ticker_bars, ticker_timeline
+from seriesmill.plans.bars import CLOSE, session_bars, ticker_bars, ticker_timeline
 from seriesmill.runtime import save, scratch_path
 from seriesmill.sources.tables import read_table
 
@@ -25,9 +24,9 @@ def _truth(spark: SparkSession, tables: str, forecast: DataFrame) -> DataFrame:
     return readings.where("truth is not null").join(forecast.select("ts").distinct(), "ts", "left_semi").distinct()
 
 
-def _close_histories(spark: SparkSession, tables: str, context: int, min_history: int) -> DataFrame:
+def _close_histories(spark: SparkSession, tables: str, steps: int | None, min_history: int) -> DataFrame:
     bars = session_bars(spark, tables).where("close_px is not null")
-    return forecasts.recent_histories(ticker_bars(bars, CLOSE), ticker_timeline(bars), "close_px", context, min_history)
+    return forecasts.recent_histories(ticker_bars(bars, CLOSE), ticker_timeline(bars), "close_px", steps, min_history)
 
 
 def forecast_bands(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,25 +74,16 @@ def forecast_beyond_end(
     spark: SparkSession, tables: str, forecaster: Forecaster = RecentMoves(), horizon: int = 12, n_samples: int = 20
 ) -> DataFrame:
     """The median and 80% band of every ticker's next trading hours. Hours without a close take no step."""
-    histories = _close_histories(spark, tables, forecaster.context, MIN_HISTORY)
+    histories = _close_histories(spark, tables, forecasts.history_needed(forecaster, horizon, n_samples), MIN_HISTORY)
     paths = forecasts.sample_paths(histories, ["ticker"], forecaster, horizon, n_samples)
     return forecasts.with_bands(paths).drop("samples")
 
 
-def pretrained_forecasts(
-    spark: SparkSession, tables: str, output: str | None = None, model: str | None = None, n_samples: int = 100
-) -> DataFrame:
+def pretrained_forecasts(spark: SparkSession, tables: str, horizon: int = 12, n_samples: int = 100) -> DataFrame:
     """Zero-shot sample paths and bands for every ticker's next trading hours, with the model's ``emb`` of the ticker.
 
-    ``model`` is the folder of a stored forecaster. Without it, one is first pretrained into ``output`` on other data:
-    the minute closes from before the study period. Either way, nothing is fitted to the hourly series.
+    The stored forecaster reads all of a ticker's hourly closes, of which it needs two. Nothing is fitted.
     """
-    if model is None:
-        model = output or scratch_path(spark, "forecaster")
-        bars = filter_date_range(session_bars(spark, tables), None, STUDY_PERIOD.train_start).where("close_px > 0")
-        minutes = ticker_timeline(bars, "minute").number(ticker_bars(bars, CLOSE, "minute"))
-        ScaleFreeForecaster.pretrain(minutes, ["ticker"], "close_px").save(spark, model)
-    forecaster = ScaleFreeForecaster.load(spark, model)
-    histories = forecaster.embed(_close_histories(spark, tables, forecaster.context, min_history=1))
-    paths = forecasts.sample_paths(histories, ["ticker"], forecaster, forecaster.horizon, n_samples)
-    return forecasts.with_bands(paths)
+    forecaster = RecurrentForecaster.load(read_table(spark, tables, "forecaster_weights"))
+    histories = forecaster.embed(_close_histories(spark, tables, None, MIN_VALUES))
+    return forecasts.with_bands(forecasts.sample_paths(histories, ["ticker"], forecaster, horizon, n_samples))

@@ -33,6 +33,8 @@ SCHEMAS = {
     "archive_files": "file_path string, payload binary",
     # Stored encoders, told apart by their number of input channels.
     "encoder_weights": "n_inputs int, block_no int, layer string, out_ch int, bias double, kernel array<array<double>>",
+    # One stored probabilistic forecaster.
+    "forecaster_weights": "layer string, out_ch int, bias double, kernel array<double>",
 }
 EMBEDDING_WIDTH = 32
 STATION_CHANNELS = ("load_a", "load_b", "load_c", "oil_temp")

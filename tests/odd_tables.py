@@ -275,6 +275,15 @@ def encoder_weights(rng):
     return rows
 
 
+def forecaster_weights(rng):
+    layers = (("gate", 34, 32), ("update", 34, 32), ("head", 32, 2))
+    return [
+        (layer, out, rng.normal(0, 0.1), rng.normal(0, inputs**-0.5, inputs).tolist())
+        for layer, inputs, outputs in layers
+        for out in range(outputs)
+    ]
+
+
 def write_rows(path: Path, schema: str, rows: list[tuple]) -> None:
     """Write tuples as a Parquet file with a schema given in Spark's notation."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -296,6 +305,7 @@ def write_odd_tables(folder: Path) -> None:
         labeled_series,
         archive_files,
         encoder_weights,
+        forecaster_weights,
     ):
         rng = np.random.default_rng(7)
         rows = build(rng)

@@ -1,11 +1,13 @@
 """Forecasters that the caller supplies, and the pretrained one."""
 
+import math
+
 import numpy as np
-import pandas as pd
 import pytest
 
-from seriesmill.learning.pretrained import ScaleFreeForecaster
+from seriesmill.learning.pretrained import RecurrentForecaster
 from seriesmill.plans import bands, bars_sql
+from seriesmill.sources.tables import read_table
 from tests.brute_force import matrix
 
 JOBS = [bands.backtest_sample_forecasts, bands.pretrained_forecasts]
@@ -15,7 +17,6 @@ def test_a_callers_forecaster_sees_a_regular_history_that_ends_before_the_held_o
     def echo(history, horizon, n_samples, rng):
         return np.tile(history[-n_samples:, None], horizon)
 
-    echo.context = 40
     result = bands.backtest_sample_forecasts(odd.spark, odd.tables, forecaster=echo, horizon=3, n_samples=40).toPandas()
     readings = odd.sql("select distinct ts, oil_temp from station_readings where station_id = 2").to_pandas()
     hourly = readings.set_index("ts").oil_temp.sort_index().asfreq("h")
@@ -28,28 +29,70 @@ def test_stations_with_too_little_history_are_reported(odd):
     assert sorted(odd.written(bands.backtest_sample_forecasts, "too_short")["station_id"].to_pylist()) == [3, 5, 6]
 
 
-def test_every_ticker_gets_paths_and_a_vector_from_the_stored_model(data):
+def test_more_paths_read_more_history(sample):
+    result = bands.backtest_sample_forecasts(sample.spark, sample.tables, n_samples=120).toPandas()
+    readings = sample.sql("select distinct station_id, ts, oil_temp from station_readings").to_pandas()
+    for number in (101, 120):
+        earlier = result.assign(ts=result.ts - np.timedelta64(24 * number, "h")).merge(readings, how="left")
+        assert earlier.oil_temp.notna().any()
+        np.testing.assert_array_equal(matrix(result.samples)[:, number - 1], earlier.oil_temp)
+
+
+def test_a_longer_horizon_reads_more_history(data):
+    lengths = data.sql(f"select ticker, count(close_px) as n from ({bars_sql.HOURLY_BARS}) group by 1").to_pandas()
+    result = bands.forecast_beyond_end(data.spark, data.tables, horizon=40).toPandas().merge(lengths)
+    assert (result.q50.notna() == (result.step < result.n)).all() and result.q50[result.step == 40].notna().any()
+
+    def count(history, horizon, n_samples, rng):
+        return np.full((n_samples, horizon), len(history))
+
+    counted = bands.forecast_beyond_end(data.spark, data.tables, count).toPandas().merge(lengths)
+    assert (counted.q50 == counted.n).all()
+
+
+def plain_layer(weights, name, inputs):
+    rows = weights[name]
+    return [bias + sum(weight * value for weight, value in zip(kernel, inputs)) for bias, kernel in rows]
+
+
+def plain_state(weights, moves):
+    state = [0.0] * 32
+    for move in moves:
+        gates, updates = (plain_layer(weights, name, [move, abs(move), *state]) for name in ("gate", "update"))
+        shares = [1 / (1 + math.exp(-gate)) for gate in gates]
+        state = [(1 - share) * old + share * math.tanh(new) for share, old, new in zip(shares, state, updates)]
+    return state
+
+
+def plain_weights(data):
+    rows = data.sql("from forecaster_weights order by out_ch").to_pylist()
+    layers = {row["layer"] for row in rows}
+    return {name: [(row["bias"], row["kernel"]) for row in rows if row["layer"] == name] for name in layers}
+
+
+def test_every_ticker_gets_the_stored_models_state_and_paths(data):
     closes = data.sql(f"from ({bars_sql.HOURLY_BARS}) where close_px is not null order by ts").to_pandas()
-    result = data.frame(bands.pretrained_forecasts, "ticker", "step")
-    model = ScaleFreeForecaster.load(data.spark, str(data.output(bands.pretrained_forecasts)))
-    assert matrix(result.samples).shape == (12 * closes.ticker.nunique(), 100)
-    assert np.isfinite(matrix(result.samples)).all()
-    for (_, rows), (_, history) in zip(result.groupby("ticker"), closes.groupby("ticker").close_px):
-        paths = model(history.to_numpy(), 12, 4000, np.random.default_rng(0))
-        assert (np.abs(matrix(rows.samples).mean(1) - paths.mean(0)) <= 0.5 * paths.std(0) + 1e-9).all()
-        assert len(rows.emb.iloc[0]) == 8
-
-
-def test_pretraining_carries_over_to_unseen_series_of_another_scale(blocked_spark):
-    def trending_walks(rng, count, length):
-        shocks = rng.normal(size=(count, length + 9))
-        return np.array([np.convolve(row, np.ones(10), "valid").cumsum() for row in shocks])
-
-    corpus = pd.DataFrame(trending_walks(np.random.default_rng(0), 6, 500)).stack().rename_axis(["id", "pos"])
-    model = ScaleFreeForecaster.pretrain(blocked_spark.createDataFrame(corpus.reset_index(name="x")), ["id"], "x")
-    rng = np.random.default_rng(1)
-    unseen = 5000 + 0.01 * trending_walks(rng, 500, 44)
-    low, median, high = np.quantile([model(walk[:32], 12, 200, rng) for walk in unseen], [0.1, 0.5, 0.9], axis=1)
-    truth = unseen[:, 32:]
-    assert ((low <= truth) & (truth <= high)).mean() == pytest.approx(0.8, abs=0.08)
-    assert np.abs(median - truth)[:, :3].mean() < 0.8 * np.abs(unseen[:, 31:32] - truth)[:, :3].mean()
+    histories = {ticker: own.to_numpy() for ticker, own in closes.groupby("ticker").close_px if len(own) >= 2}
+    result, weights = data.frame(bands.pretrained_forecasts, "ticker", "step"), plain_weights(data)
+    assert matrix(result.samples).shape == (12 * len(histories), 100) and np.isfinite(matrix(result.samples)).all()
+    for row in result[result.step == 1].itertuples():
+        moves = np.diff(histories[row.ticker])
+        scale = np.abs(moves).mean()
+        state = plain_state(weights, (moves / scale if scale else 0 * moves).tolist())
+        np.testing.assert_allclose(row.emb, state, atol=1e-9)
+        drift, spread = plain_layer(weights, "head", state)
+        expected = histories[row.ticker][-1] + scale * drift
+        assert abs(row.samples.mean() - expected) <= 0.45 * scale * math.log1p(math.exp(spread)) + 1e-9
+
+
+def test_a_path_reads_each_value_that_it_draws(odd):
+    weights, values = plain_weights(odd), [10.0, 13.0, 12.0]
+    for noise in np.random.default_rng(0).standard_normal(3):
+        drift, spread = plain_layer(weights, "head", plain_state(weights, np.diff(values) / 2))
+        values.append(values[-1] + 2 * (drift + math.log1p(math.exp(spread)) * noise))
+    table = read_table(odd.spark, odd.tables, "forecaster_weights")
+    model = RecurrentForecaster.load(table)
+    np.testing.assert_allclose(model(np.array([10, np.nan, 13, 12]), 3, 1, np.random.default_rng(0)), [values[3:]])
+    assert (model(np.array([4.0, 4.0]), 2, 3, np.random.default_rng(0)) == 4).all()
+    with pytest.raises(ValueError, match="do not make a forecaster"):
+        RecurrentForecaster.load(table.where("out_ch != 7"))

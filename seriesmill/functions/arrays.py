@@ -23,11 +23,6 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
-def l1_distance(left: Column | str, right: Column | str) -> Column:
-    """The sum of absolute differences between two vectors."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: F.abs(a - b)), F.lit(0.0), lambda total, gap: total + gap)
-
-
 def has_value(step: Column) -> Column:
     """Whether an array holds anything but nulls."""
     return F.array_max(step).isNotNull()

@@ -82,11 +82,6 @@ def drop_incomplete_times(df: DataFrame, panel: Sequence[str], key: str, value:
     return df.join(times.where("n_filled = n_series"), [*panel, "ts"], "left_semi")
 
 
-def drop_empty_series(df: DataFrame, keys: Sequence[str], channels: Sequence[str]) -> DataFrame:
-    """Drop the series that have no value in any of the channels."""
-    return df.join(distinct_series(df.dropna(how="all", subset=list(channels)), *keys), list(keys), "left_semi")
-
-
 def select_channels(channels: Sequence[str], univariate: bool = False, target: str | None = None) -> list[str]:
     """The channels to forecast: all, the named one, or the last one if a single channel is wanted but not named."""
     if target is not None and target not in channels:

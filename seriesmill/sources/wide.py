@@ -14,7 +14,7 @@ CSV_FILE = r"[^/]+\.csv"
 # The columns that follow the time in a stacked file, in any order, and their types.
 STACKED_SCHEMA = {"item_id": "string", "target": "float"}
 
-_CELLS_PER_FILE = 20_000_000
+_CELLS_PER_FILE = 4_000_000
 
 
 def _names_after_time(header: Column) -> Column:
@@ -63,25 +63,23 @@ def read_stacked_files(files: Files) -> DataFrame:
     return rows.where("ts is not null and item_id is not null").withColumn("target", F.expr("nanvl(target, null)"))
 
 
-def write_wide_files(sections: DataFrame, panel: str, folder: str) -> None:
-    """Write ``cross_sections`` rows, numbered by ``pos``, as one headed ``PANEL.csv`` per panel.
-
-    A panel too large for one task continues in ``PANEL-00001.csv`` and so on, each with its own header.
-    """
+def write_wide_files(names: DataFrame, sections: DataFrame, panel: str, folder: str) -> None:
+    """Write ``cross_sections`` as one CSV table per panel: a folder ``PANEL.csv`` of headed files in time order."""
 
     def line(first: Column, rest: Column) -> Column:
-        return F.concat_ws(",", first, F.array_join(rest, ",", ""))
+        return F.concat_ws(",", first, F.array_join(rest, ",", "")).alias("text")
 
-    rows_per_file = f"greatest({_CELLS_PER_FILE} div size(names), 1)"
-    header = F.when(F.expr(f"pos % {rows_per_file} = 0"), line(F.lit("ts"), F.transform("names", csv_field)))
-    text = F.concat_ws("\n", header, line(F.col("ts").cast("string"), F.col("values").cast("array<string>")))
-    lines = sections.select(panel, F.expr(f"pos div {rows_per_file} as part"), "pos", text.alias("text"))
-    ordered = spread(lines, panel, "part").sortWithinPartitions(panel, "part", "pos").drop("pos")
+    parts = sections.withColumn("part", F.expr(f"pos div greatest({_CELLS_PER_FILE} div size(`values`), 1)"))
+    rows = parts.select(panel, "part", "pos", line(F.col("ts").cast("string"), F.col("values").cast("array<string>")))
+    header = names.select(panel, line(F.lit("ts"), F.transform("names", csv_field)))
+    headers = parts.select(panel, "part").distinct().join(header, panel).withColumn("pos", F.lit(-1))
+    ordered = spread(rows.unionByName(headers), panel, "part").sortWithinPartitions(panel, "part", "pos").drop("pos")
     replacing(ordered).partitionBy(panel, "part").text(folder)
 
     written = Folder(sections.sparkSession, folder)
     for name in written.partitions(".", panel):
+        written.make(f"{name}.csv")
         for part in map(int, written.partitions(f"{panel}={name}", "part")):
             inside = f"{panel}={name}/part={part}"
             (file,) = written.names(inside)
-            written.rename(f"{inside}/{file}", f"{name}-{part:05}.csv" if part else f"{name}.csv")
+            written.rename(f"{inside}/{file}", f"{name}.csv/part-{part:05}.csv")

@@ -113,7 +113,7 @@ def test_array_and_calendar_expressions(spark):
     expected = [
         (arrays.pad_series(pair, 5, blank, both_sides=True), [None, 1, 2, None, None]),
         (arrays.pad_series(pair, 1, blank), [1, 2]),
-        (arrays.l1_distance(pair, F.lit([0.5, 4.0])), 2.5),
+        (arrays.dot(pair, F.lit([0.5, 4.0])), 8.5),
         (arrays.sorted_quantile("samples", 0.9), 4.6),
         *zip(week_features("ts").values(), ("Tuesday", True, 5)),
     ]
@@ -121,25 +121,17 @@ def test_array_and_calendar_expressions(spark):
     assert list(row.select(*(expression for expression, _ in expected)).first()) == [value for _, value in expected]
 
 
-def test_wide_and_packed_forms_give_the_long_one_back(spark):
-    first, _ = series(spark, x=[1.0, None, 3.0])
-    long = first.union(first.withColumns({"id": F.lit("b"), "x": F.expr("-x")}))
-    expected = sorted(long.select("id", "ts", "pos", "x").collect())
-    assert sorted(reshape.unpack_series(reshape.pack_series(long, ["id"], ["x"]), ["id"], ["x"]).collect()) == expected
-    again = reshape.to_long(reshape.to_wide(long, "id", "x", ["a", "b"]), "id", "x")
-    assert sorted(again.select("id", "ts", "x").collect()) == [(row.id, row.ts, row.x) for row in expected]
-    for widen in (
-        lambda df: reshape.to_wide(df, "id", "x", ["a"]),
-        lambda df: reshape.cross_sections(df, [], "id", "x"),
-    ):
+def test_wide_rows_keep_every_series_in_its_place(session):
+    columns = ("'all' as split", "id % 2 as pos", "id % 2 as ts", "string(id div 2) as name", "nullif(id, 5) as x")
+    long = session.range(80).selectExpr(*columns)
+    names, sections = reshape.cross_sections(long, "split", "name", "x")
+    in_order = sorted(map(str, range(40)))
+    assert names.collect() == [("all", in_order)]
+    values = [[2 * int(name) + pos for name in in_order] for pos in (0, 1)]
+    assert column(sections, "values") == [[None if x == 5 else x for x in row] for row in values]
+    for ragged in (long.union(long.where("x = 8")), long.where("not x <=> 8")):
         with pytest.raises(SparkRuntimeException, match="repeats a series"):
-            widen(long.union(first)).collect()
-
-
-def test_series_without_values_are_dropped(spark):
-    filled, _ = series(spark, x=[None, 1.0])
-    blank = filled.withColumns({"id": F.lit("b"), "x": F.lit(None)})
-    assert column(filters.drop_empty_series(filled.union(blank), ["id"], ["x"]), "id") == ["a", "a"]
+            reshape.cross_sections(ragged, "split", "name", "x")
 
 
 def test_channel_selection():

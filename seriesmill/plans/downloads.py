@@ -12,11 +12,9 @@ from seriesmill.runtime import materialize, occupy_cores, run_together, save, sc
 from seriesmill.sources.bars import BAR_SCHEMA, VALUE_COLUMNS, audit_files, read_bar_files
 from seriesmill.sources.delimited import write_table
 from seriesmill.sources.files import Files, StoredFiles
-from seriesmill.sources.store import VersionedTable
+from seriesmill.sources.store import BAR_KEY, VersionedTable
 from seriesmill.sources.tables import read_table
 
-BAR_KEY = ["ticker", "ts"]
-
 
 def audit_download(files: Files, output: str) -> DataFrame:
     """Write the verdict on every file to ``output/audit``. The files themselves are left as they are."""
@@ -25,28 +23,30 @@ def audit_download(files: Files, output: str) -> DataFrame:
 
 def consolidate_download(files: Files, output: str, file_format: str = "parquet") -> DataFrame:
     """Replace ``output/bars`` by the bars of all readable files. ``output/audit`` tells which were skipped."""
-    bars = read_bar_files(files, audit_download(files, output))
+    bars = read_bar_files(files, f"{output}/audit")
     return write_table(bars.drop("line_no"), f"{output}/bars", file_format)
 
 
 def downloaded_bars(files: Files, output: str) -> DataFrame:
     """One bar per ticker and time from the readable files; where a file repeats a time, its last line wins."""
-    bars = read_bar_files(files, audit_download(files, output))
+    bars = read_bar_files(files, f"{output}/audit")
     return materialize(keep_latest(bars, BAR_KEY, "line_no").drop("line_no"))
 
 
 def merge_bars(store: VersionedTable, download: DataFrame) -> DataFrame:
     """Upsert downloaded bars, nulls included. Returns the whole store with each row's ``outcome``.
 
-    Only the periods that the download touches are shuffled and rewritten.
+    Only the download is written, and only the stored bars within its span of time are compared with it.
     """
-    touched = store.periods_of(download)
-    both = union_parts({0: store.read(touched), 1: download}, "is_new")
+    stored = store.read()
+    store.upsert(download)
+    first, last = download.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
+    within = F.expr(f"ts between timestamp_ntz'{first}' and timestamp_ntz'{last}'" if first else "false")
+    both = union_parts({0: stored.where(within), 1: download}, "is_new")
     outcome = "case when max(is_new) = 0 then 'kept' when min(is_new) = 0 then 'replaced' else 'inserted' end"
     values = (F.max_by(name, "is_new").alias(name) for name in VALUE_COLUMNS)
-    merged = materialize(both.groupBy(*BAR_KEY).agg(*values, F.expr(outcome).alias("outcome")))
-    store.write(merged.drop("outcome"))
-    return store.read(store.periods.keys() - touched).withColumn("outcome", F.lit("kept")).unionByName(merged)
+    merged = both.groupBy(*BAR_KEY).agg(*values, F.expr(outcome).alias("outcome"))
+    return stored.where(~within).withColumn("outcome", F.lit("kept")).unionByName(merged)
 
 
 def with_calendar(bars: DataFrame, session_only: bool = True) -> DataFrame:
@@ -70,8 +70,8 @@ def merge_downloaded_bars(spark: SparkSession, tables: str, output: str | None =
     store = VersionedTable(spark, f"{output}/store", BAR_SCHEMA)
 
     def create_store() -> None:
-        if not store.periods:
-            store.write(keep_latest(read_table(spark, tables, "minute_bars"), BAR_KEY, "bar_id").drop("bar_id"))
+        if store.version < 0:
+            store.upsert(keep_latest(read_table(spark, tables, "minute_bars"), BAR_KEY, "bar_id").drop("bar_id"))
 
     files = StoredFiles.of(spark, tables, "bar_files")
     _, download = run_together(spark, create_store, lambda: downloaded_bars(files, output))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.text import INTEGER, number_pattern, series_from_filename
 from seriesmill.functions.times import parse_bar_timestamp
+from seriesmill.runtime import materialize, save
 from seriesmill.sources.files import Files
 from seriesmill.sources.tables import BAR_VALUES
 
@@ -26,22 +27,31 @@ LINE_SCHEMA = (
 def _parse_lines(files: Files) -> DataFrame:
     fields = [f"try_cast(get(fields, {i}) as {kind}) as {name}" for i, (name, kind, _) in enumerate(LINE_SCHEMA)]
     typed = files.lines().withColumn("fields", F.split("line", ",")).selectExpr("path", "line_no", "line", *fields)
-    return typed.withColumn("ts", parse_bar_timestamp(F.col("date"), F.col("time")))
-
-
-def audit_files(files: Files) -> DataFrame:
-    """Per ``file_name``, its ``n_lines``, how many of them are invalid, and a ``status``: ok, empty or malformed."""
     well_formed = F.col("line").rlike(r"\A" + ",".join(pattern for *_, pattern in LINE_SCHEMA) + r"\z")
     finite = f"greatest(0, {', '.join(f'abs({price})' for price in PRICES)}) < double('inf')"
     valid = well_formed & F.expr(f"ts is not null and volume is not null and {finite}")
-    counts = _parse_lines(files).groupBy("path").agg(F.count("*").alias("n_lines"), F.count_if(~valid).alias("n_bad"))
+    timed = typed.withColumn("ts", parse_bar_timestamp(F.col("date"), F.col("time")))
+    return timed.select("path", "line_no", "ts", *VALUE_COLUMNS, valid.alias("valid"))
+
+
+def _audit(files: Files, lines: DataFrame) -> DataFrame:
+    counts = lines.groupBy("path").agg(F.expr("count(*) as n_lines"), F.expr("count_if(not valid) as n_bad"))
     status = "case when n_lines = 0 then 'empty' when n_bad > 0 then 'malformed' else 'ok' end as status"
     listed = files.paths().join(counts, "path", "left").fillna(0, ["n_lines", "n_bad"])
     return listed.selectExpr("path as file_name", status, "n_lines", "n_bad")
 
 
-def read_bar_files(files: Files, audit: DataFrame) -> DataFrame:
-    """One bar, with its ``line_no``, per line of the files that passed the audit. The ticker is the file's name."""
-    passed = audit.where("status = 'ok'").selectExpr("file_name as path")
-    lines = _parse_lines(files).join(passed, "path", "left_semi")
-    return lines.select(series_from_filename("path").alias("ticker"), "ts", *VALUE_COLUMNS, "line_no")
+def audit_files(files: Files) -> DataFrame:
+    """Per ``file_name``, its ``n_lines``, how many of them are invalid, and a ``status``: ok, empty or malformed."""
+    return _audit(files, _parse_lines(files))
+
+
+def read_bar_files(files: Files, audit_path: str) -> DataFrame:
+    """One bar, with its ``line_no``, per line of the files that pass the audit. The ticker is the file's name.
+
+    The audit is written to ``audit_path``. Every line is parsed once.
+    """
+    lines = materialize(_parse_lines(files))
+    passed = save(_audit(files, lines), audit_path).where("status = 'ok'").selectExpr("file_name as path")
+    good = lines.join(passed, "path", "left_semi")
+    return good.select(series_from_filename("path").alias("ticker"), "ts", *VALUE_COLUMNS, "line_no")

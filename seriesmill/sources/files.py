@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.runtime import attach, block_rows, occupy_cores, spread
+from seriesmill.runtime import attach, block_rows, materialize, occupy_cores, spread
 from seriesmill.sources.filesystem import Folder
 from seriesmill.sources.tables import read_table
 
@@ -124,7 +124,8 @@ class FolderFiles:
         lines = rows.selectExpr("path", f"{line_no} as line_no", "line")
         if not header:
             return lines
-        # Row ids need not repeat in a second scan, so the header is recognised there by its text.
-        firsts = lines.groupBy("path").agg(F.min_by("line", "line_no").alias("first_line"))
-        headers = firsts.withColumn("header", header(F.col("first_line")))
-        return attach(lines, headers, ["path"]).where("line != first_line").drop("first_line")
+        # Row ids need not repeat in a second scan, so the lines are stored with those of the first.
+        lines = materialize(lines)
+        firsts = lines.groupBy("path").agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("first"))
+        headers = firsts.withColumn("header", header(F.col("header")))
+        return attach(lines, headers, ["path"]).where("line_no > first").drop("first")

@@ -1,58 +1,112 @@
-"""Upserts into a Parquet table of timed rows that survive a stop at any point."""
+"""Upserts into Parquet that cost in proportion to the change and survive a stop at any point."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from seriesmill.functions.times import Frequency
+from seriesmill.operators.filters import keep_latest
 from seriesmill.runtime import replacing
 from seriesmill.sources.filesystem import Folder
 
-_MARKER = "_periods.json"
+BAR_KEY = ["ticker", "ts"]
+MAX_DELTAS = 16
+
+_MARKER = "_current.json"
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Per ticker and time, the row of the latest upsert."""
+    return keep_latest(rows, BAR_KEY, "version")
 
 
 class VersionedTable:
-    """A table laid out as ``version=N/period=DATE``, with a single writer.
+    """Rows by ticker and time in folders ``version=N``, with a single writer.
 
-    An upsert rewrites only the periods it touches, into a new version. That counts once its marker file exists, which
-    names the current version of every period. Committed files are never changed, so a stopped upsert loses nothing and
-    readers never see half of one. Period folders that the latest marker does not name are history and can be expired.
+    An upsert only adds its own rows, as a delta. Readers fold rows of one key together with ``merge``, which sees
+    their ``version``. Every ``MAX_DELTAS`` upserts, the deltas are compacted into those cells of a day and a bucket of
+    tickers that they touch. A version counts once its marker exists, which lists the current deltas and cells, and
+    its files never change. ``buckets`` counts only for a new table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: str = "week") -> None:
-        self._spark, self._path, self._schema = spark, path, schema
-        self._period = F.to_date(Frequency.parse(period).label("ts"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = newest_rows,
+        buckets: int = 64,
+    ) -> None:
+        self._spark, self._path, self._schema, self._merge = spark, path, StructType.fromDDL(schema), merge
         self._folder = Folder(spark, path)
-        found = sorted(self._folder.partitions(".", "version"), key=int, reverse=True)
-        latest = next((version for version in found if self._folder.exists(f"version={version}/{_MARKER}")), None)
-        self.version = -1 if latest is None else int(latest)
-        marker = "{}" if latest is None else self._folder.read_text(f"version={latest}/{_MARKER}")
-        self.periods: dict[str, int] = json.loads(marker)
-
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that rows fall in. The calendar bounds their number."""
-        return {row[0].isoformat() for row in rows.select(self._period).distinct().collect()}
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all periods or of the given ones. Later upserts do not change the result."""
-        wanted = self.periods if periods is None else self.periods.keys() & periods
-        folders = (f"{self._path}/version={self.periods[period]}/period={period}" for period in wanted)
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Commit ``rows`` as the new contents of the periods they fall in."""
-        version = self.version + 1 if version is None else version
-        laid_out = rows.withColumn("period", self._period).hint("rebalance", "period")
-        replacing(laid_out).partitionBy("period").parquet(f"{self._path}/version={version}")
-        periods = self.periods | dict.fromkeys(self._folder.partitions(f"version={version}", "period"), version)
-        self._folder.publish(f"version={version}/{_MARKER}", json.dumps(periods))
-        self.version, self.periods = version, periods
-
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
-        """Replace the touched periods by ``combine(stored, changes)``, unless ``version`` is committed already."""
-        if version > self.version and (periods := self.periods_of(changes)):
-            self.write(combine(self.read(periods), changes), version)
+        committed = (version for version in self._versions() if self._folder.exists(f"version={version}/{_MARKER}"))
+        self.version = next(committed, -1)
+        self._state = {"buckets": buckets, "cells": {}, "deltas": [], "batch_no": -1}
+        if self.version >= 0:
+            self._state = json.loads(self._folder.read_text(f"version={self.version}/{_MARKER}"))
+        self._cell = F.concat_ws("_", F.to_date("ts"), F.pmod(F.xxhash64("ticker"), self._state["buckets"]))
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the deltas and the cells that they touch are shuffled."""
+        touched = self._touched_cells()
+        settled = self._scan(self._state["cells"].keys() - touched).drop("version")
+        return settled.union(self._merged(touched))
+
+    def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Commit rows with distinct keys as the next version, unless their ``batch_no`` is committed already."""
+        if batch_no is not None and batch_no <= self._state["batch_no"]:
+            return
+        version, batch_no = self.version + 1, self._state["batch_no"] if batch_no is None else batch_no
+        replacing(rows.select(self._schema.names)).parquet(f"{self._path}/version={version}/delta")
+        self._commit(version, deltas=[*self._state["deltas"], version], batch_no=batch_no)
+        if len(self._state["deltas"]) >= MAX_DELTAS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the deltas into the cells that they touch, as the next version."""
+        version = self.version + 1
+        rows = self._merged(self._touched_cells()).withColumn("cell", self._cell).hint("rebalance", "cell")
+        replacing(rows).partitionBy("cell").parquet(f"{self._path}/version={version}/cells")
+        written = self._folder.partitions(f"version={version}/cells", "cell")
+        self._commit(version, deltas=[], cells=self._state["cells"] | dict.fromkeys(written, version))
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs, for a retention job to expire once their readers are done."""
+        stored = []
+        for version in (version for version in self._versions() if version < self.version):
+            stored += [f"version={version}/delta"] * self._folder.exists(f"version={version}/delta")
+            cells = self._folder.partitions(f"version={version}/cells", "cell")
+            stored += [f"version={version}/cells/cell={cell}" for cell in cells]
+        current = self._folders(self._state["cells"], self._state["deltas"])
+        return sorted({f"{self._path}/{name}" for name in stored} - set(current))
+
+    def _versions(self) -> list[int]:
+        return sorted(map(int, self._folder.partitions(".", "version")), reverse=True)
+
+    def _commit(self, version: int, **changes: object) -> None:
+        self._folder.publish(f"version={version}/{_MARKER}", json.dumps(self._state | changes))
+        self.version, self._state = version, self._state | changes
+
+    def _folders(self, cells: Iterable[str], deltas: Sequence[int]) -> list[str]:
+        in_cells = (f"{self._path}/version={self._state['cells'][cell]}/cells/cell={cell}" for cell in cells)
+        return [*in_cells, *(f"{self._path}/version={version}/delta" for version in deltas)]
+
+    def _scan(self, cells: Iterable[str], deltas: Sequence[int] = ()) -> DataFrame:
+        version = F.substring_index(F.substring_index("_metadata.file_path", "version=", -1), "/", 1)
+        rows = self._spark.read.schema(self._schema).parquet(*self._folders(cells, deltas))
+        return rows.withColumn("version", version.cast("long"))
+
+    def _touched_cells(self) -> set[str]:
+        """The stored cells that deltas have rows for. The calendar and the buckets bound their number."""
+        if not (self._state["cells"] and self._state["deltas"]):
+            return set()
+        changed = self._scan([], self._state["deltas"]).select(self._cell).distinct().collect()
+        return self._state["cells"].keys() & {cell for (cell,) in changed}
+
+    def _merged(self, touched: set[str]) -> DataFrame:
+        rows = self._scan(touched, self._state["deltas"])
+        return (self._merge(rows) if touched or len(self._state["deltas"]) > 1 else rows).select(self._schema.names)

@@ -1,7 +1,7 @@
 """Keeping bar tables current from a feed.
 
 Rows can arrive days late, so no watermark could drop state safely. These jobs keep no stream state at all: the stored
-table is the state, and a batch rewrites only the periods it touches. Each batch is committed under its own number,
+table is the state, and a batch adds only its own reduced rows. Each batch is committed under its own number,
 so one that is replayed after a stop changes nothing. A job keeps its table and its progress in one ``output`` folder.
 """
 
@@ -18,9 +18,9 @@ from seriesmill.operators.filters import filter_session, keep_latest
 from seriesmill.operators.resample import OHLCV, finish_bars, merge_summaries, summarise_bars
 from seriesmill.runtime import save
 from seriesmill.sources.bars import BAR_SCHEMA, audit_files, read_bar_files
-from seriesmill.sources.files import StoredFiles
+from seriesmill.sources.files import FolderFiles, StoredFiles
 from seriesmill.sources.filesystem import Folder
-from seriesmill.sources.store import VersionedTable
+from seriesmill.sources.store import BAR_KEY, VersionedTable
 from seriesmill.sources.tables import BAR_VALUES
 
 _HOURLY = OHLCV | {"n_rows": "count"}
@@ -36,28 +36,25 @@ def _for_each_batch(feed: DataFrame, output: str, handle: Callable[[DataFrame, i
     return feed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output}/progress")
 
 
-def _upserting(
-    feed: DataFrame, output: str, schema: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataStreamWriter:
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        VersionedTable(batch.sparkSession, f"{output}/bars", schema).upsert(batch, combine, version=batch_no)
-
-    return _for_each_batch(feed, output, upsert)
-
-
 def watch_downloads(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
     """A stream of the ticker files that land in a folder. Spark passes over files of zero length."""
     files = spark.readStream.option("maxFilesPerTrigger", max_files).text(folder, wholetext=True)
     return files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name", "value as body")
 
 
-def ingest_bar_files(downloads: DataFrame, output: str) -> DataStreamWriter:
-    """Append the bars of each good file once, and record the verdict on every file in ``audit``."""
+def ingest_bar_files(downloads: DataFrame, output: str, watched: str | None = None) -> DataStreamWriter:
+    """Append the bars of each good file once, and record the verdict on every file in ``audit``.
+
+    The files of zero length in the ``watched`` folder, which no batch holds, are recorded as batch -1.
+    """
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        files = StoredFiles(batch)
-        audit = save(audit_files(files), f"{output}/audit/batch={batch_no}")
-        save(read_bar_files(files, audit).drop("line_no"), f"{output}/bars/batch={batch_no}")
+        bars = read_bar_files(StoredFiles(batch), f"{output}/audit/batch={batch_no}")
+        save(bars.drop("line_no"), f"{output}/bars/batch={batch_no}")
+        if watched:
+            folder = FolderFiles(batch.sparkSession, watched)
+            empty = folder.paths().join(folder.contents(), "path", "left_anti")
+            save(audit_files(StoredFiles(empty.withColumn("body", F.lit("")))), f"{output}/audit/batch=-1")
 
     Folder(downloads.sparkSession, output).make("bars")
     return _for_each_batch(downloads, output, load)
@@ -68,30 +65,46 @@ def ingested_bars(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(BAR_SCHEMA).parquet(f"{output}/bars").drop("batch")
 
 
+def _merge_hours(summaries: DataFrame) -> DataFrame:
+    return merge_summaries(summaries, ["ticker"], _HOURLY)
+
+
+def _hourly_table(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/bars", _HOURLY_SCHEMA, _merge_hours)
+
+
 def maintain_hourly_bars(feed: DataFrame, output: str) -> DataStreamWriter:
     """Fold session bars into hourly ones. A stored hour remembers which rows opened and closed it, for late rows."""
 
-    def revise(stored: DataFrame, bars: DataFrame) -> DataFrame:
-        new = summarise_bars(bars, ["ticker"], Frequency.parse("hour"), _HOURLY, "bar_id")
-        return merge_summaries(stored.unionByName(new), ["ticker"], _HOURLY)
+    def add(bars: DataFrame, batch_no: int) -> None:
+        hours = summarise_bars(bars, ["ticker"], Frequency.parse("hour"), _HOURLY, "bar_id")
+        _hourly_table(bars.sparkSession, output).upsert(_merge_hours(hours), batch_no)
 
-    return _upserting(filter_session(feed).withColumn("n_rows", F.lit(1)), output, _HOURLY_SCHEMA, revise)
+    return _for_each_batch(filter_session(feed).withColumn("n_rows", F.lit(1)), output, add)
 
 
 def current_hourly_bars(spark: SparkSession, output: str) -> DataFrame:
     """The bars that :func:`maintain_hourly_bars` keeps, each with the ``n_rows`` it was made from."""
-    return finish_bars(VersionedTable(spark, f"{output}/bars", _HOURLY_SCHEMA).read(), ["ticker"], _HOURLY)
+    return finish_bars(_hourly_table(spark, output).read(), ["ticker"], _HOURLY)
+
+
+def _latest_bars(bars: DataFrame) -> DataFrame:
+    return keep_latest(bars, BAR_KEY, "bar_id")
+
+
+def _latest_table(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/bars", _LATEST_SCHEMA, _latest_bars)
 
 
 def maintain_latest_bars(feed: DataFrame, output: str) -> DataStreamWriter:
     """Keep the bar with the highest ``bar_id`` per ticker and time, in whatever order the bars arrive."""
 
-    def revise(stored: DataFrame, bars: DataFrame) -> DataFrame:
-        return keep_latest(stored.unionByName(bars), ["ticker", "ts"], "bar_id")
+    def add(bars: DataFrame, batch_no: int) -> None:
+        _latest_table(bars.sparkSession, output).upsert(_latest_bars(bars), batch_no)
 
-    return _upserting(feed, output, _LATEST_SCHEMA, revise)
+    return _for_each_batch(feed, output, add)
 
 
 def current_latest_bars(spark: SparkSession, output: str) -> DataFrame:
     """The bars that :func:`maintain_latest_bars` keeps."""
-    return VersionedTable(spark, f"{output}/bars", _LATEST_SCHEMA).read()
+    return _latest_table(spark, output).read()

@@ -1,9 +1,9 @@
 """Ordered work on series of any length.
 
 A window partitioned by series sends each series through one task, which fails when one series is a large share of
-the table. :class:`Timeline` therefore measures the longest series first. If that fits a task, its operators are plain
-windows that share a single shuffle. Otherwise they cut every series into blocks and pass only small summaries, or a
-few overlapping rows, between the blocks. Both ways give the same rows.
+the table. :class:`Timeline` therefore measures the longest series first. For those that fit a task, its operators are
+plain windows that share a single shuffle. Longer series are cut into blocks that exchange only small summaries or a few
+overlapping rows. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.functions.times import to_seconds
-from seriesmill.runtime import attach, block_rows, materialize, max_series_rows, spread, task_count
+from seriesmill.runtime import attach, block_rows, materialize, max_series_rows, spread, tasks_for
 
 BLOCK = "_block"
 _ROW_ID_BITS = 33
+# So many long series can be singled out. If there are more, long series are the rule, and all are cut into blocks.
+_MOST_SINGLED_OUT = 256
 
 
 class Fold(NamedTuple):
@@ -40,18 +42,33 @@ PRODUCT = Fold(F.product, operator.mul)
 LAST = Fold(partial(F.last, ignorenulls=True), lambda earlier, later: later, ordered=True)
 
 
+def _long_series_apart(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let only the long series take an operator's blocked way. The filters let Spark chain each way to itself."""
+
+    @wraps(method)
+    def routed(line: Timeline, df: DataFrame, *args: object, **named: object) -> DataFrame:
+        if line.is_long is None:
+            return method(line, df, *args, **named)
+        blocked = replace(line, is_long=None)
+        short = method(replace(blocked, in_blocks=False), df.where(f"not {line.is_long}"), *args, **named)
+        return short.unionByName(method(blocked, df.where(line.is_long), *args, **named).where(line.is_long))
+
+    return routed
+
+
 @dataclass(frozen=True)
 class Timeline:
     """How the rows of a table form series: the key columns, the columns that order a series, and its greatest length.
 
     Keys must not be null and ``order`` must be unique within a series. A ``pos`` column, where a table has one, must
-    count each series' rows without gaps.
+    count each series' rows without gaps. ``is_long``, if set, is an SQL condition for the series that need blocks.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     longest: int
     in_blocks: bool
+    is_long: str | None = None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], *order: str, step: int | None = None) -> Timeline:
@@ -63,8 +80,13 @@ class Timeline:
         if step:
             span = to_seconds(F.max(order[0])) - to_seconds(F.min(order[0]))
             rows = F.least(rows, F.floor(span / step) + 2)
-        top = df.groupBy(*keys).agg(rows.alias("_rows")).select("_rows").orderBy(F.desc("_rows")).first()
-        return cls.at_most(df.sparkSession, top[0] if top else 0, keys, *order)
+        name = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        sizes = df.groupBy(*keys).agg(rows.alias("_rows")).selectExpr("_rows", name)
+        top = sizes.orderBy(F.desc("_rows")).take(_MOST_SINGLED_OUT + 1)
+        line = cls.at_most(df.sparkSession, top[0][0] if top else 0, keys, *order)
+        limit = max_series_rows(df.sparkSession)
+        long = [f"{series}L" for length, series in top if length > limit]
+        return replace(line, is_long=f"({name} in ({', '.join(long)}))") if 0 < len(long) < len(top) else line
 
     @classmethod
     def at_most(cls, spark: SparkSession, longest: int, keys: Sequence[str], *order: str) -> Timeline:
@@ -73,12 +95,14 @@ class Timeline:
 
     def by(self, *keys: str) -> Timeline:
         """The timeline under other keys, which must rename or subdivide the series."""
-        return replace(self, keys=keys)
+        return replace(self, keys=keys, is_long=self.is_long if set(self.keys) <= set(keys) else None)
 
+    @_long_series_apart
     def distinct(self, df: DataFrame) -> DataFrame:
         """Count exact copies once. Short series do so in the shuffle that their windows need anyway."""
         return (df if self.in_blocks else self._gathered(df)).distinct()
 
+    @_long_series_apart
     def number(self, df: DataFrame, length: str | None = None) -> DataFrame:
         """Add ``pos``, the 0-based place of a row in its series, and optionally the series' number of rows."""
         if not self.in_blocks:
@@ -97,6 +121,7 @@ class Timeline:
         shifts = blocks.withColumns(columns).drop("_rows", "_last")
         return attach(rows, shifts, self._unit).withColumn("pos", F.expr("pos + _shift")).drop(BLOCK, "_shift")
 
+    @_long_series_apart
     def sliding(
         self, df: DataFrame, add: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
     ) -> DataFrame:
@@ -107,6 +132,7 @@ class Timeline:
         blocks = overlapping_blocks(df if "pos" in df.columns else self.number(df), rows, before, after)
         return add(self._gathered(blocks), self._window()).where(f"{BLOCK} = pos div {rows}").drop(*_helpers(df))
 
+    @_long_series_apart
     def running(self, df: DataFrame, columns: Mapping[str, tuple[Fold, Column]], backwards: bool = False) -> DataFrame:
         """Add aggregates over each row and all earlier rows of its series, or all later ones. Nulls are skipped."""
         frame = _so_far(self._window(backwards))
@@ -131,6 +157,7 @@ class Timeline:
         results = {name: continued(name, fold) for name, (fold, _) in columns.items()}
         return joined.withColumns(results).drop("_carried", *_helpers(df))
 
+    @_long_series_apart
     def totals(self, df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add aggregates over the whole series, each a single aggregate function, to every one of its rows."""
         if not self.in_blocks:
@@ -156,7 +183,7 @@ class Timeline:
     def _in_order(self, df: DataFrame) -> DataFrame:
         """Store the rows with a provisional ``pos`` that rises along each series but jumps between tasks."""
         ordering = [*self.keys, *self.order]
-        ranges = df.repartitionByRange(task_count(df.sparkSession), *ordering).sortWithinPartitions(*ordering)
+        ranges = df.repartitionByRange(tasks_for(df), *ordering).sortWithinPartitions(*ordering)
         return materialize(ranges.withColumn("pos", F.monotonically_increasing_id()))
 
     def _stored_blocks(self, df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.times import Frequency
 from seriesmill.operators import windows
-from seriesmill.operators.filters import filter_session
+from seriesmill.operators.filters import filter_date_range, filter_session
 from seriesmill.operators.resample import OHLCV, resample
 from seriesmill.operators.splits import DateBounds, split_by_dates, union_parts
 from seriesmill.operators.timeline import Timeline
@@ -74,6 +74,6 @@ def hourly_returns(spark: SparkSession, tables: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, tables: str) -> DataFrame:
     """The baseline feature table: each hourly close with the 18 closes before it."""
-    bars = session_bars(spark, tables)
+    bars = filter_date_range(session_bars(spark, tables), None, STUDY_PERIOD.test_end)
     samples = lag_samples(ticker_bars(bars, CLOSE), ticker_timeline(bars), "close_px")
     return samples.select("split", "ticker", "ts", "target", "lags")

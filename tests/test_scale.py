@@ -1,16 +1,23 @@
 """What keeps the jobs workable on a large cluster: their plans, bounded groups and shared scratch space."""
 
+import os
 import re
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seriesmill import runtime
 from seriesmill.kernels import FAN_IN, tree_reduce
-from seriesmill.operators.timeline import Timeline
+from seriesmill.learning.cells import build_tree
+from seriesmill.operators.timeline import SUM, Timeline
 from seriesmill.plans import alerts, bars, coverage, embeddings
+from seriesmill.sources.filesystem import Folder
 from seriesmill.streaming.replay import watch_folder
 
 
@@ -91,12 +98,62 @@ def test_scratch_space_is_the_shared_folder(spark):
     assert all(shared in file for file in runtime.materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_scratch_folder_takes_only_itself_away(spark):
+    kept = runtime.materialize(spark.range(3))
+    with runtime.scratch_folder(spark, "test") as folder:
+        assert runtime.save(kept, f"{folder}/copy").count() == 3
+    assert not Folder(spark, folder).exists(".") and kept.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
 
 
-def test_oversized_parameter_tables_are_not_fetched(spark):
-    with pytest.raises(ValueError, match="more than 5 classes"):
-        runtime.collect_bounded(spark.range(6), 5, "classes")
+def test_waves_hold_every_key_once(spark):
+    waves = runtime.in_waves(spark.range(300).selectExpr("id % 100 as key"), "key", 30)
+    keys = [{row.key for row in wave.collect()} for wave in waves]
+    assert len(keys) == 4 and sorted(key for own in keys for key in own) == list(range(100))
+
+
+def test_tasks_multiply_with_the_input(spark, tmp_path):
+    session = spark.newSession()
+    rows = runtime.save(session.range(20_000), str(tmp_path))
+    assert runtime.tasks_for(rows) == runtime.task_count(session)
+    session.conf.set(runtime.TASK_BYTES_SETTING, 1000)
+    assert 500 < runtime.input_bytes(rows) / runtime.tasks_for(rows) <= 1000
+
+
+def test_the_end_of_the_study_reaches_the_scan(odd):
+    session = odd.spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    assert "LessThan(ts,2023-11-07" in plan_of(bars.lag_features(session, odd.tables))
+
+
+def test_short_series_keep_their_single_shuffle_beside_a_hot_one(blocked_spark):
+    rows = blocked_spark.range(300).selectExpr("if(id % 3 = 0, -1, id div 5) as key", "id")
+    line = Timeline.of(rows, ["key"], "id")
+    summed = line.running(line.number(line.distinct(rows)), {"so_far": (SUM, F.col("pos"))})
+    result = line.totals(summed, {"highest": F.max("so_far")})
+    short_way = plan_of(result).partition("Range (")[0]
+    assert short_way.count("Exchange") == 1 and "FileScan" not in short_way
+    assert {(row.key, row.highest) for row in result.where("key < 1").collect()} == {(-1, 4950), (0, 3)}
+
+
+def test_no_leaf_of_the_neighbour_index_is_crowded(blocked_spark):
+    vector = "array(sin(id) * if(id % 3 = 0, 1e-9, 1), 5 + cos(7 * id) * if(id % 3 = 0, 1e-9, 1)) as vector"
+    tree = build_tree(blocked_spark.range(1500).selectExpr("0L as cell", vector), leaf_rows=40)
+    sizes = [size for _, size in tree.points.groupBy("cell").count().collect()]
+    assert sum(sizes) == 1500 and max(sizes) <= 40 and len(tree.levels) > 1
+
+
+def test_ridge_forecasts_finish_as_the_first_work_of_a_process(tmp_path):
+    settings = f"--master local[2] --conf spark.ui.enabled=false --conf spark.checkpoint.dir={tmp_path}/shared"
+    environment = {name: value for name, value in os.environ.items() if not name.endswith("_NUM_THREADS")}
+    environment["PYSPARK_SUBMIT_ARGS"] = f"{settings} --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    command = ["-m", "seriesmill", "run", "forecasting.ridge_forecast_scores", tables, tmp_path]
+    subprocess.run([sys.executable, *command], cwd=Path(__file__).parents[1], env=environment, timeout=600, check=True)
+    assert max(pq.read_table(tmp_path / "result")["horizon"].to_pylist()) >= 168

@@ -18,6 +18,7 @@ from seriesmill.operators.timeline import Timeline
 from seriesmill.operators.windows import difference
 from seriesmill.runtime import materialize, run_together, save, scratch_path
 from seriesmill.sources.datasets import read_dataset, write_dataset
+from seriesmill.sources.delimited import read_kpi_deliveries, write_kpi_deliveries
 from seriesmill.sources.families import read_family_files
 from seriesmill.sources.files import Files, StoredFiles
 from seriesmill.sources.tables import read_table
@@ -102,6 +103,15 @@ def read_metric_families(spark: SparkSession, tables: str) -> DataFrame:
     return read_family_files(StoredFiles.of(spark, tables, "metric_files"))
 
 
+def load_kpi_deliveries(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Hand the KPI points over as a training and a test CSV delivery, and load those as ordered series."""
+    output = output or scratch_path(spark, "deliveries")
+    paths = f"{output}/train", f"{output}/test"
+    write_kpi_deliveries(read_table(spark, tables, "kpi_points"), *paths)
+    steps, _ = numbered_points(read_kpi_deliveries(spark, *paths, line_breaks=True), ["kpi_id", "batch_no"])
+    return steps.selectExpr("kpi_id", "batch_no", "epoch_s", "int(pos) as pos", "reading", "is_anomaly")
+
+
 def prepare_kpi_dataset(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the KPIs as half-split, stationary, standardised series."""
     return kpi_data(read_table(spark, tables, "kpi_points")).save(output or scratch_path(spark, "kpi-data"))

@@ -50,3 +50,8 @@ shifts as (
 select kpi_id, chunk_no::int as chunk_no, [chunk[(i - shift + n) % n + 1] for i in range(n)] as readings
 from shifts where len(filled) > 0
 """
+
+ORDERED_KPI_DELIVERIES = """
+select kpi_id, batch_no, epoch_s,
+    (row_number() over (partition by kpi_id, batch_no order by epoch_s) - 1)::int as pos, reading, is_anomaly
+from (select distinct * from kpi_points)"""

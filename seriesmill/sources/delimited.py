@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.operators.splits import union_parts
-from seriesmill.runtime import materialize, save
+from seriesmill.runtime import materialize, run_together, save
 from seriesmill.sources.bars import VALUE_COLUMNS
 from seriesmill.sources.tables import SCHEMAS
 
@@ -20,6 +21,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+# Text may hold line breaks. Spark reads empty text as null too, unless null is given some spelling that never occurs.
+_AS_WRITTEN = {"lineSep": "\n", "multiLine": True, "nullValue": "\ufffenull"}
 
 # Header names that other tools give to the columns of a bar table and of a metrics delivery.
 BAR_HEADERS = {
@@ -31,7 +34,7 @@ BAR_HEADERS = {
     "Close": "close_px",
     "Volume": "volume",
 }
-KPI_HEADERS = {"KPI ID": "kpi_id", "timestamp": "epoch_s", "value": "reading", "label": "is_anomaly"}
+KPI_HEADERS = {"timestamp": "epoch_s", "value": "reading", "label": "is_anomaly", "KPI ID": "kpi_id"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -40,8 +43,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_csv` wrote. CSV cannot tell empty text from null; both come back as empty text."""
-    return spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST").csv(path, schema).fillna("")
+    """Read what :func:`write_csv` wrote, where an empty field is null and a pair of quotes is empty text."""
+    return spark.read.options(**_DIALECT, **_AS_WRITTEN, mode="FAILFAST").csv(path, schema)
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -59,14 +62,19 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: str, aliases: Mapping[str, str]) -> DataFrame:
-    """Read those columns of ``schema`` that the header names, directly or by an alias, and ignore all others."""
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: str, aliases: Mapping[str, str], line_breaks: bool = False
+) -> DataFrame:
+    """Read those columns of ``schema`` that the header names, directly or by an alias, and ignore all others.
+
+    Text is never null. If it may hold ``line_breaks``, no file can be split among tasks.
+    """
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     names = [aliases.get(name, name) for name in csv_header(spark, path)]
     declared = StructType()
     for place, name in enumerate(names):
         declared.add(name if name in types else f"_ignored_{place}", types.get(name, "string"))
-    table = spark.read.options(**_DIALECT, mode="FAILFAST").csv(path, declared)
+    table = spark.read.options(**_DIALECT, **(_AS_WRITTEN if line_breaks else {}), mode="FAILFAST").csv(path, declared)
     return table.select(*(name for name in types if name in names)).fillna("")
 
 
@@ -84,10 +92,17 @@ def read_bar_table(spark: SparkSession, path: str, file_format: str = "parquet")
     return bars.select("bar_id", "ticker", "ts", *VALUE_COLUMNS)
 
 
-def read_kpi_deliveries(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+def write_kpi_deliveries(points: DataFrame, train_path: str, test_path: str) -> None:
+    """Write the points of ``batch_no`` 1 and 2 as the two headed CSV deliveries."""
+    columns = [F.col(name).alias(header) for header, name in KPI_HEADERS.items()]
+    train, test = (points.where(f"batch_no = {no}").select(columns) for no in (1, 2))
+    run_together(points.sparkSession, lambda: write_csv(train, train_path), lambda: write_csv(test, test_path))
+
+
+def read_kpi_deliveries(spark: SparkSession, train_path: str, test_path: str, line_breaks: bool = False) -> DataFrame:
     """The training and the test delivery of labelled metrics as one table of points with ``batch_no`` 1 and 2."""
-    paths = {1: train_path, 2: test_path}
-    parts = {no: read_csv_by_name(spark, path, SCHEMAS["kpi_points"], KPI_HEADERS) for no, path in paths.items()}
+    read = partial(read_csv_by_name, spark, schema=SCHEMAS["kpi_points"], aliases=KPI_HEADERS, line_breaks=line_breaks)
+    parts = {1: read(train_path), 2: read(test_path)}
     points = union_parts(parts, "batch_no")
     return points.selectExpr("kpi_id", "batch_no", "epoch_s", "nanvl(reading, null) as reading", "is_anomaly")
 

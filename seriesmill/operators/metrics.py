@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.operators.timeline import SUM, Timeline
@@ -13,18 +13,26 @@ from seriesmill.runtime import materialize
 
 BAND = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
 
+# An aggregate of the true and the predicted values.
+Metric = Callable[[Column, Column], Column]
 
-def regression_metrics(df: DataFrame, truth: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n_pairs``, ``mse``, ``rmse``, ``mae`` and ``mape``, a fraction, over the rows that have both values."""
-    error = f"(`{predicted}` - `{truth}`)"
-    scores = (
-        "count(*) as n_pairs",
-        f"avg({error} * {error}) as mse",
-        f"sqrt(avg({error} * {error})) as rmse",
-        f"avg(abs({error})) as mae",
-        f"avg(abs({error}) / greatest(abs(`{truth}`), {sys.float_info.epsilon!r})) as mape",
-    )
-    return df.where(f"{error} is not null").groupBy(*by).agg(*map(F.expr, scores))
+ERRORS: dict[str, Metric] = {
+    "mse": lambda truth, predicted: F.avg((predicted - truth) * (predicted - truth)),
+    "rmse": lambda truth, predicted: F.sqrt(ERRORS["mse"](truth, predicted)),
+    "mae": lambda truth, predicted: F.avg(F.abs(predicted - truth)),
+    "mape": lambda truth, predicted: F.avg(
+        F.abs(predicted - truth) / F.greatest(F.abs(truth), F.lit(sys.float_info.epsilon))
+    ),
+}
+
+
+def regression_metrics(
+    df: DataFrame, truth: str, predicted: str, by: Sequence[str] = (), metrics: Mapping[str, Metric] = ERRORS
+) -> DataFrame:
+    """``n_pairs`` and the named metrics over the rows that have both values. ``mape`` is a fraction."""
+    pair = F.col(truth), F.col(predicted)
+    scores = (metric(*pair).alias(name) for name, metric in metrics.items())
+    return df.where(pair[0].isNotNull() & pair[1].isNotNull()).groupBy(*by).agg(F.count("*").alias("n_pairs"), *scores)
 
 
 def leaderboard(scores: DataFrame, rows: Sequence[str], column: str, values: Sequence[str], metric: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
@@ -12,12 +13,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmill.learning.pooled_encoding import POOLINGS, Sliding
 from seriesmill.learning.progress import TrainingOptions
 from seriesmill.operators.filters import filter_session
 from seriesmill.operators.resample import OHLCV
 from seriesmill.operators.scaling import SCALE
 from seriesmill.operators.splits import DateBounds
 from seriesmill.plans import (
+    archive_models,
     archives,
     classification,
     coverage,
@@ -133,6 +136,25 @@ def train(spark: SparkSession, args: Namespace) -> None:
         spark.read.parquet(f"{args.output}/metrics").show(truncate=False)
 
 
+def benchmark(spark: SparkSession, args: Namespace) -> None:
+    """Train and score an encoder on every data set in folders of labelled TSV and ARFF files."""
+    folders = {name: FolderFiles(spark, path) for name in archive_models.ARCHIVES if (path := getattr(args, name))}
+    if not folders:
+        raise ValueError("A benchmark needs --univariate or --multivariate.")
+    archive_models.run_benchmark(folders, _settings(TrainingOptions, args), args.output).drop("predicted").show()
+
+
+def encode(spark: SparkSession, args: Namespace) -> None:
+    """Apply stored encoder weights to a folder of TSV or ARFF files, and write the pooled OUTPUT/embeddings."""
+    weights, files = spark.read.parquet(args.weights), FolderFiles(spark, args.folder)
+    if args.trained_on:
+        weights = weights.where(weights["dataset"] == args.trained_on)
+    modes = {"whole": None}
+    if args.padding is not None:
+        modes = {"two-sided" if args.two_sided else "causal": Sliding(args.padding, args.stride, not args.two_sided)}
+    archive_models.encode_files(files, args.archive, weights, args.output, modes, args.pooling, args.window)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder and keep a table in OUTPUT current, continuing from the progress saved there."""
 
@@ -140,7 +162,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         return watch_folder(spark, args.folder, SCHEMAS[table], args.max_files)
 
     if args.job == "bar-files":
-        job = live_bars.ingest_bar_files(live_bars.watch_downloads(spark, args.folder, args.max_files), args.output)
+        files = live_bars.watch_downloads(spark, args.folder, args.max_files)
+        job = live_bars.ingest_bar_files(files, args.output, watched=args.folder)
     elif args.job == "hourly-bars":
         job = live_bars.maintain_hourly_bars(feed("minute_bars"), args.output)
     elif args.job == "latest-bars":
@@ -190,11 +213,25 @@ def _source_options(command: ArgumentParser, loaders: Sequence[str]) -> None:
     command.add_argument("--row-cuts", nargs=3, type=int, help="where the forecasting splits end; else 60/20/20")
 
 
-def _training_options(command: ArgumentParser) -> None:
-    _source_options(command, list(training.LOADERS))
+def _encoder_options(command: ArgumentParser) -> None:
     for field in fields(TrainingOptions):
         kind = float if isinstance(field.default, float) else int
         command.add_argument(f"--{field.name.replace('_', '-')}", type=kind, default=field.default, help="%(default)s")
+
+
+def _encoding_options(command: ArgumentParser) -> None:
+    command.add_argument("--archive", choices=archive_models.ARCHIVES, default="univariate", help="TSV or ARFF files")
+    command.add_argument("--trained-on", metavar="DATASET", help="which encoder to use if the weights hold several")
+    command.add_argument("--pooling", nargs="+", choices=POOLINGS, default=["step"])
+    command.add_argument("--window", type=int, default=6, help="the steps of window pooling")
+    command.add_argument("--padding", type=int, help="slide, with this many steps of context; else encode whole cases")
+    command.add_argument("--stride", type=int, default=1, help="the steps that share a sliding context")
+    command.add_argument("--two-sided", action="store_true", help="give sliding contexts later steps too")
+
+
+def _training_options(command: ArgumentParser) -> None:
+    _source_options(command, list(training.LOADERS))
+    _encoder_options(command)
     command.add_argument("--evaluate", action="store_true", help="also run the loader's task and score it")
     command.add_argument("--protocol", choices=classification.PROTOCOLS, default="svm", help="the classifier")
     command.add_argument("--missing-share", type=float, default=0.0, help="the share of the cases' steps to blank")
@@ -235,6 +272,11 @@ def build_parser() -> ArgumentParser:
     add(kpi_dataset, "train", "test")
     add(metric_dataset, "folder").add_argument("--expected-files", type=int, help="refuse any other number of files")
     _training_options(add(train, "path"))
+    command = add(benchmark)
+    for archive in archive_models.ARCHIVES:
+        command.add_argument(f"--{archive}", metavar="FOLDER")
+    _encoder_options(command)
+    _encoding_options(add(encode, "weights", "folder"))
     command = add(stream, "folder")
     command.add_argument("--job", choices=STREAM_JOBS, required=True)
     command.add_argument("--once", action="store_true", help="stop when everything that has arrived is processed")
@@ -248,4 +290,6 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.handler(SparkSession.builder.getOrCreate(), args)

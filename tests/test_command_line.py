@@ -49,12 +49,11 @@ def test_a_folder_of_ticker_files_is_audited_loaded_and_left_alone(odd, tmp_path
 
 
 def test_files_that_land_in_a_watched_folder_are_loaded_once(odd, tmp_path):
-    for condition in ("file_name < 'I'", "file_name >= 'I'", "false"):
+    for condition in ("file_name < 'I' and body != ''", "file_name >= 'I'", "body = ''", "false"):
         folder = odd.unpack(f"bar_files where {condition}", tmp_path / "in")
         run("stream", folder, tmp_path / "out", "--job", "bar-files", "--once")
     assert_same_rows(ingested_bars(odd.spark, f"{tmp_path}/out").toArrow(), odd.sql(downloads_sql.CONSOLIDATED_BARS))
-    audit = odd.sql(f"from ({downloads_sql.FILE_AUDIT}) where file_name != 'EMPTY.csv'")
-    assert_same_rows(pq.read_table(tmp_path / "out/audit").drop_columns("batch"), audit)
+    assert_same_rows(pq.read_table(tmp_path / "out/audit").drop_columns("batch"), odd.sql(downloads_sql.FILE_AUDIT))
 
 
 def test_live_points_are_scored_with_stored_weights(odd, tmp_path):
@@ -186,6 +185,18 @@ def test_training_on_arff_files_without_evaluation(sample, tmp_path):
     assert sorted(path.name for path in (tmp_path / "run").iterdir()) == ["checkpoints", "loss_log", "weights"]
 
 
+def test_an_archive_is_benchmarked_and_its_weights_encode_files(odd, tmp_path):
+    folder = odd.unpack("archive_files", tmp_path)
+    run("benchmark", tmp_path / "run", "--univariate", f"{folder}/univariate", *TINY)
+    assert "a_TEST" in pq.read_table(tmp_path / "run/score_table")["dataset"].to_pylist()
+    weights, chosen = tmp_path / "run/weights", ("--trained-on", "univariate/a_TEST")
+    sliding = ("--padding", 3, "--stride", 2, "--two-sided")
+    run("encode", weights, f"{folder}/univariate", tmp_path / "out", *chosen, "--pooling", "series", *sliding)
+    assert pq.read_table(tmp_path / "out/embeddings").num_rows == odd.sql(archives_sql.UNIVARIATE_CASES).num_rows
+    with pytest.raises(ValueError, match="channels"):
+        run("encode", weights, f"{folder}/multivariate", tmp_path / "out", *chosen, "--archive", "multivariate")
+
+
 def test_missing_observations_are_for_classification_only(spark, tmp_path):
     with pytest.raises(ValueError, match="classification only"):
         run("train", tmp_path, tmp_path, "--loader", "anomaly", "--missing-share", 0.3)

@@ -67,7 +67,8 @@ def _shape(max_depth: int) -> Column:
     """The segments of ``path`` with their variable parts replaced."""
     general = F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
     segments = F.array_remove(F.split(general, "/"), "")
-    return F.when(F.size(segments) > max_depth, F.array_append(F.slice(segments, 1, max_depth), "**")).otherwise(segments)
+    folded = F.array_append(F.slice(segments, 1, max_depth), "**")
+    return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
 
 
 def _counts() -> list[Column]:
@@ -119,7 +120,9 @@ def learn_templates(urls: DataFrame, tree: TemplateTree) -> DataFrame:
     return attach(shapes, purities, _PARENT).select("host", "shape", "template", "purity")
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: TemplateTree = TemplateTree()
+) -> DataFrame:
     """Per row of (page_id, url): page_id, host, path, rule, verdict, template and purity.
 
     The longest rule that fits decides; otherwise a page is blocked if its template reaches ``reject_purity``. The tree
@@ -132,7 +135,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: Te
     host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), is_bad.cast("boolean").alias("is_bad"))
-    urls = parts.withColumns({"fitting": _longest_rule(rules), "shape": _shape(tree.max_depth)}).select("*", "fitting.*")
+    ruled = parts.withColumn("fitting", _longest_rule(rules)).select("*", "fitting.*")
+    urls = ruled.withColumn("shape", _shape(tree.max_depth))
     templates = learn_templates(urls.withColumn("is_bad", F.coalesce(F.col("verdict") == "block", "is_bad")), tree)
     learned = F.when(F.col("purity") >= tree.reject_purity, "block").otherwise("allow")
     verdict = F.coalesce("verdict", learned).alias("verdict")

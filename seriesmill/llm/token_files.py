@@ -20,7 +20,7 @@ from seriesmill.llm.documents import whole_texts
 from seriesmill.llm.ragged import bounds_of, to_binary, to_bytes
 from seriesmill.llm.rans import CHECKPOINT_IDS, Block, Coder, scale_counts
 from seriesmill.llm.tokenizing import SharedTokenizer
-from seriesmill.runtime import scratch_path, tasks_for
+from seriesmill.runtime import scratch_folder, tasks_for
 
 BLOCK_IDS = 1 << 20
 _FREQUENCIES = "id long, frequency long"
@@ -58,32 +58,13 @@ def _plain_blocks(
             yield pa.RecordBatch.from_pylist([{**row, "ids": np.concatenate(ids).astype(id_type).tobytes()}])
             start += sum(row["lengths"])
 
-    spark = documents.sparkSession
     shards = whole_texts(documents).repartitionByRange(tasks_for(documents), "doc_id")
-    blocks = shards.sortWithinPartitions("doc_id", "text").mapInArrow(tokenise, f"shard long, {_DOCUMENTS}, ids binary")
-    path = scratch_path(spark, "tokens")
-    blocks.write.options(**_LARGE_ROWS).parquet(path, compression="zstd")
-    return spark.read.schema(blocks.schema).parquet(path)
-
+    return shards.sortWithinPartitions("doc_id", "text").mapInArrow(tokenise, f"shard long, {_DOCUMENTS}, ids binary")
 
-def write_token_files(
-    documents: DataFrame,
-    path: str,
-    tokenizer_file: str,
-    end_id: int,
-    block_ids: int = BLOCK_IDS,
-    checkpoint_ids: int = CHECKPOINT_IDS,
-) -> None:
-    """Tokenise every text, append ``end_id`` to it and write the stream to ``path``, which must be unused.
 
-    A null or empty text is just ``end_id``, and a text of more than ``block_ids`` ids is a block of its own. Rows that
-    share a ``doc_id`` are all written, ordered by text; rows without one are not. No rows give an empty stream.
-    """
-    spark = documents.sparkSession
-    tokenizer = SharedTokenizer(spark, tokenizer_file)
-    id_count = max(tokenizer.id_count, end_id + 1)
-    id_type = np.min_scalar_type(id_count - 1)
-    plain = _plain_blocks(documents, tokenizer, end_id, block_ids, id_type)
+def _write_coded(plain: DataFrame, path: str, id_count: int, id_type: np.dtype, checkpoint_ids: int) -> None:
+    """Count the ids of all plain blocks, then code each block where it lies."""
+    spark = plain.sparkSession
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple]:
         for row in single_rows([batch]):
@@ -113,6 +94,30 @@ def write_token_files(
     table.coalesce(1).write.parquet(f"{path}/frequencies")
 
 
+def write_token_files(
+    documents: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    block_ids: int = BLOCK_IDS,
+    checkpoint_ids: int = CHECKPOINT_IDS,
+) -> None:
+    """Tokenise every text, append ``end_id`` to it and write the stream to ``path``, which must be unused.
+
+    A null or empty text is just ``end_id``, and a text of more than ``block_ids`` ids is a block of its own. Rows that
+    share a ``doc_id`` are all written, ordered by text; rows without one are not. No rows give an empty stream.
+    """
+    spark = documents.sparkSession
+    tokenizer = SharedTokenizer(spark, tokenizer_file)
+    id_count = max(tokenizer.id_count, end_id + 1)
+    id_type = np.min_scalar_type(id_count - 1)
+    plain = _plain_blocks(documents, tokenizer, end_id, block_ids, id_type)
+    with scratch_folder(spark, "tokens") as scratch:
+        plain.write.options(**_LARGE_ROWS).parquet(f"{scratch}/blocks", compression="zstd")
+        stored = spark.read.schema(plain.schema).parquet(f"{scratch}/blocks")
+        _write_coded(stored, path, id_count, id_type, checkpoint_ids)
+
+
 def _open(spark: SparkSession, path: str) -> tuple[DataFrame, Broadcast]:
     """The blocks, and the frequencies, of which there is one for each id of the vocabulary."""
     table = spark.read.schema(_FREQUENCIES).parquet(f"{path}/frequencies").toArrow()

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmill.llm.chat import format_conversations
 from seriesmill.llm.decontamination import mark_contaminated
 from seriesmill.llm.exact_dedup import DigestIndex, mark_exact_copies
 from seriesmill.llm.licenses import scan_licenses
@@ -81,6 +82,11 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     return ranked.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 
+def chat_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation in the default markup, with the spans of its turns and of the loss mask."""
+    return format_conversations(read_table(spark, tables, "conversations"))
+
+
 def exact_copies(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Tell for every document which of its exact copies stays. ``output`` is the index, which later runs extend."""
     documents = read_table(spark, tables, "documents")

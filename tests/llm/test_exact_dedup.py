@@ -56,5 +56,18 @@ def test_only_the_new_digests_are_shuffled(spark, tmp_path):
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_a_text_that_fills_a_third_of_the_table_is_split_among_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    rows = session.range(9000, numPartitions=6).selectExpr("id as doc_id", "string(if(id % 3 = 1, -1, id)) as text")
+    verdicts = mark_exact_copies(rows, DigestIndex(session, str(tmp_path), 2))
+    assert sum(row[1:3] == (1, 3000) for row in verdicts.collect()) == 3000
+    assert "skew=true" in plan_of(verdicts)
+
+
 def test_no_documents_give_no_verdicts(spark, nothing, tmp_path):
     assert mark_exact_copies(nothing, DigestIndex(spark, str(tmp_path), 2)).count() == 0

@@ -66,7 +66,8 @@ class Passages:
         self._terms[:, 1:] *= self._terms[:, 1:] != self._terms[:, :-1]
         signs = np.sign(self._terms) - 2 * (self._terms > N_TERMS // 2)
         self._values = idf[self._terms - 1] * signs.astype(np.float32)
-        self._scale = 1 / self._norms(idf)
+        self.norms = self._norms(idf)
+        self._scale = 1 / self.norms[:, None]
 
     def _norms(self, idf: np.ndarray) -> np.ndarray:
         terms = np.sort(np.hstack([self._terms[self._strip], self._terms[self._strip + 1]]), axis=1)
@@ -75,7 +76,7 @@ class Passages:
         firsts = np.flatnonzero(is_first)
         distinct = terms.reshape(-1)[firsts]
         values = np.diff(firsts, append=terms.size) * (idf[distinct - 1] * (distinct > 0))
-        return np.sqrt(np.bincount(firsts // PASSAGE_WORDS, values**2, len(terms))).astype(np.float32)[:, None]
+        return np.sqrt(np.bincount(firsts // PASSAGE_WORDS, values**2, len(terms))).astype(np.float32)
 
     def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         strips = self._strip[rows, None] + np.arange(2)

@@ -17,6 +17,7 @@ SERIES_ROWS_SETTING = "spark.seriesmill.maxSeriesRows"
 BLOCK_ROWS_SETTING = "spark.seriesmill.blockRows"
 TASK_BYTES_SETTING = "spark.seriesmill.taskBytes"
 _UNTUNED_SHUFFLE_PARTITIONS = 200
+_WIDEST_SHUFFLE = 1 << 17
 _UNKNOWN_SIZE = (1 << 63) - 1
 _ROWS_PER_FITTING_TASK = 1 << 15
 _ACTIONS_AT_ONCE = 16
@@ -48,9 +49,9 @@ def input_bytes(df: DataFrame) -> int:
 
 def tasks_for(df: DataFrame) -> int:
     """``task_count``, doubled until a task's share of the input is small. Similar inputs thus partition alike."""
-    task_bytes = int(df.sparkSession.conf.get(TASK_BYTES_SETTING, str(32 << 20)))
+    task_bytes = int(df.sparkSession.conf.get(TASK_BYTES_SETTING, str(128 << 20)))
     tasks, size = task_count(df.sparkSession), input_bytes(df)
-    while tasks * task_bytes < size:
+    while tasks * task_bytes < size and tasks < _WIDEST_SHUFFLE:
         tasks *= 2
     return tasks
 

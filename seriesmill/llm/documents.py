@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from seriesmill.runtime import input_bytes, materialize, spread
 
 BROADCAST_IDS = 1_000_000
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 << 20
 _SPLITTABLE_BYTES = 8 << 20
 
 
@@ -17,7 +19,14 @@ def text_or_empty(name: str) -> Column:
 
 
 def whole_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows that have an id; neither is null."""
+    """``doc_id`` and ``text`` of the rows that have an id; neither is null.
+
+    Unless the session has its own limit, Arrow batches get a small one. Ten thousand texts make a batch of tens of
+    megabytes, and an executor keeps several copies per core outside its heap.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     return documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_or_empty("text"))
 
 

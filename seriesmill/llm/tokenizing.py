@@ -38,6 +38,29 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class _GrowingColumn:
+    """A binary column that starts with one empty row and grows in place, where Arrow would copy it."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = bytearray(), bytearray(16)
+
+    def __len__(self) -> int:
+        return len(self._bounds) // 8 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds)
+
+    def extend(self, rows: pa.Array) -> None:
+        data, bounds = to_bytes(rows)
+        self._bounds += (bounds[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(rows)
+
+
 class CachingEncoder:
     """Encodes as the tokenizer does. One whose ids change when a probe text is cut gets every text uncut."""
 
@@ -72,7 +95,7 @@ class CachingEncoder:
         return ids.view(ID_TYPE), chunk_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _forget(self) -> None:
-        self._chunks = self._ids = pa.array([b""], pa.large_binary())
+        self._chunks, self._ids = _GrowingColumn(), _GrowingColumn()
         self._hashes, self._rows = np.full(1, np.iinfo(np.uint64).max), np.zeros(1, np.int32)
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
@@ -90,8 +113,8 @@ class CachingEncoder:
         rows[new] = len(self._chunks) + np.arange(len(new))
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._rows = np.insert(self._rows, places[new], rows[new])
-        self._chunks = pa.concat_arrays([self._chunks, unseen])
-        self._ids = pa.concat_arrays([self._ids, to_binary(*self._uncut(unseen.cast(pa.large_string())))])
+        self._chunks.extend(unseen)
+        self._ids.extend(to_binary(*self._uncut(unseen.cast(pa.large_string()))))
         rows[order] = rows.copy()
         return self._ids.take(rows)
 
@@ -114,3 +137,4 @@ class SharedTokenizer:
         for batch in text_batches(batches, _BATCH_BYTES):
             ids, bounds = state["encoder"].encode(batch["text"])
             yield batch["doc_id"].to_numpy().copy(), np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        pa.default_memory_pool().release_unused()

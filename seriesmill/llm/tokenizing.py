@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +21,25 @@ from seriesmill.llm.ragged import bounds_of, hash_spans, text_batches, to_binary
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 64 << 20
 _BATCH_BYTES = 2 << 20
-_CHUNKS_PER_CALL = 512
+_WORDS_PER_TEXT = 64
+_TEXTS_PER_CALL = 64
+# The ASCII signs from "!" to ".", but for the apostrophe.
+_SIGNS = '!"#$%&()*+,-.'
+# How byte-level and SentencePiece-style vocabularies spell the space before a word.
+_WORD_STARTS = ("Ġ", "▁")
 _PROBE = " It's one, two.  Three...\n\nfour; (five): 6.7 e.g. été! Straße? of the \t x,'s a.b \n"
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where chunks begin: at a space after a visible character, and at a comma or full stop after a small letter."""
+    """Where chunks begin: at a space after a visible character, and at one of the signs after an ASCII letter."""
     visible = data > ord(" ")
     # These lead bytes begin, among other characters, all white space beyond ASCII.
     visible[1:] &= data[:-1] != 0xC2
     visible[2:] &= data[:-2] - 0xE1 > 2
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (data[1:] == ord(" ")) & visible[:-1]
-    cut[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - ord("a") < 26)
+    is_sign = (data - ord("!") <= ord(".") - ord("!")) & (data != ord("'"))
+    cut[1:-1] |= is_sign[1:] & ((data[:-1] | 0x20) - ord("a") < 26)
     cut[bounds] = True
     return np.flatnonzero(cut)
 
@@ -68,9 +74,14 @@ class CachingEncoder:
         self._tokenizer, self._cache_bytes = Tokenizer.from_str(definition), cache_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._marks_ends, self._is_mark = bool(suffix), np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._is_mark[number] = token.endswith(suffix) if suffix else token.startswith(_WORD_STARTS)
         self._forget()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = pa.array([_PROBE, *(f"a {token} b{token}." for token in added)])
+        probes = pa.array([_PROBE, *(f"a {odd} b{odd} C{odd}{odd}d{odd}." for odd in (*_SIGNS, *added))])
         self._may_cut = all(map(np.array_equal, self._by_chunks(probes), self._uncut(probes)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,10 +89,8 @@ class CachingEncoder:
         return self._by_chunks(texts) if self._may_cut else self._uncut(texts)
 
     def _uncut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
         ids, lengths = [], []
-        for first in range(0, len(strings), _CHUNKS_PER_CALL):
-            some = strings[first : first + _CHUNKS_PER_CALL]
+        for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
             lists = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids += chain.from_iterable(lists)
             lengths += map(len, lists)
@@ -94,6 +103,18 @@ class CachingEncoder:
         ids, chunk_bounds = to_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return ids.view(ID_TYPE), chunk_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk. Plain words are encoded many to a text, twice as fast, and parted at their marks."""
+        is_word = pc.match_substring_regex(chunks, r"^ \pL+$")
+        words = chunks.filter(is_word).to_numpy(zero_copy_only=False)
+        ids, _ = self._uncut(pa.array(map("".join, batched(words, _WORDS_PER_TEXT))))
+        marks = np.flatnonzero(self._is_mark[ids])
+        if len(marks) != len(words):
+            return to_binary(*self._uncut(chunks))
+        word_ids = to_binary(ids, np.append(0, marks + 1) if self._marks_ends else np.append(marks, len(ids)))
+        both = pa.concat_arrays([to_binary(*self._uncut(chunks.filter(pc.invert(is_word)))), word_ids])
+        return both.take(pc.subtract(pc.rank(is_word), 1))
+
     def _forget(self) -> None:
         self._chunks, self._ids = _GrowingColumn(), _GrowingColumn()
         self._hashes, self._rows = np.full(1, np.iinfo(np.uint64).max), np.zeros(1, np.int32)
@@ -114,7 +135,7 @@ class CachingEncoder:
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._rows = np.insert(self._rows, places[new], rows[new])
         self._chunks.extend(unseen)
-        self._ids.extend(to_binary(*self._uncut(unseen.cast(pa.large_string()))))
+        self._ids.extend(self._encode_chunks(unseen.cast(pa.large_string())))
         rows[order] = rows.copy()
         return self._ids.take(rows)
 

@@ -55,8 +55,8 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_token
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, bounds in tokenizer.encode(batches, end_id):
-            counts = -(-np.diff(bounds) // max_tokens)
+        for rows, ids, bounds in tokenizer.encode(batches, end_id):
+            doc_ids, counts = rows["doc_id"].to_numpy(), -(-np.diff(bounds) // max_tokens)
             piece = ranges(0, counts)
             cuts = np.append(np.repeat(bounds[:-1], counts) + piece * max_tokens, len(ids))
             columns = [np.repeat(doc_ids, counts), piece.astype(np.int32), piece * max_tokens, np.diff(cuts)]

@@ -7,12 +7,16 @@ that follow the stream. Given the table, every block decodes alone, so reading n
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.kernels import single_rows, tree_reduce
@@ -29,61 +33,86 @@ _BLOCKS = f"""{_DOCUMENTS}, n_tokens long, stretch long, states binary, position
     words binary"""
 # A row holds megabytes, so Parquet has to look at its buffers after each one.
 _LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+_LIGHTLY_COMPRESSED = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
-def _document_runs(encoded: Iterable[tuple[np.ndarray, ...]], block_ids: int) -> Iterator[list[tuple]]:
-    """Runs of (doc_id, ids) that hold at most ``block_ids`` ids, or one longer document."""
+def _disjoint(extents: Iterable[Sequence[int]]) -> bool:
+    """Whether no two ranges, each given by its first two entries, share an id."""
+    return all(earlier[1] < later[0] for earlier, later in pairwise(sorted(extents)))
+
+
+def _shardings(texts: DataFrame) -> Iterator[DataFrame]:
+    """Ways to give the rows a ``shard`` that lies in one task and has a range of ids to itself, the cheapest first.
+
+    Files that were written in id order already are such shards, so their texts need not move.
+    """
+    split = F.xxhash64(F.spark_partition_id(), F.input_file_name(), F.input_file_block_start())
+    # Rows that come from a join have no file.
+    with suppress(AnalysisException):
+        in_place = texts.withColumn("shard", split)
+        extents = texts.select("doc_id", split.alias("shard")).groupBy("shard").agg(F.min("doc_id"), F.max("doc_id"))
+        found = extents.drop("shard").collect()
+        if len(found) >= texts.sparkSession.sparkContext.defaultParallelism and _disjoint(found):
+            yield in_place
+    yield texts.repartitionByRange(tasks_for(texts), "doc_id").withColumn("shard", F.spark_partition_id().cast("long"))
+
+
+def _document_runs(encoded: Iterable[tuple], block_ids: int) -> Iterator[list[tuple]]:
+    """Runs of (shard, doc_id, ids) of one shard that hold at most ``block_ids`` ids, or one longer document."""
     run, size = [], 0
-    for doc_ids, ids, bounds in encoded:
-        for doc_id, own in zip(doc_ids.tolist(), np.split(ids, bounds[1:-1])):
-            if run and size + len(own) > block_ids:
+    for rows, ids, bounds in encoded:
+        shards, doc_ids = (rows[name].to_numpy().tolist() for name in ("shard", "doc_id"))
+        for shard, doc_id, (first, end) in zip(shards, doc_ids, pairwise(bounds.tolist())):
+            if run and (shard != run[0][0] or size + end - first > block_ids):
                 yield run
                 run, size = [], 0
-            run.append((doc_id, own))
-            size += len(own)
+            run.append((shard, doc_id, ids[first:end]))
+            size += end - first
     if run:
         yield run
 
 
 def _plain_blocks(
-    documents: DataFrame, tokenizer: SharedTokenizer, end_id: int, block_ids: int, id_type: np.dtype
+    sharded: DataFrame, tokenizer: SharedTokenizer, end_id: int, block_ids: int, id_type: np.dtype
 ) -> DataFrame:
-    """Tokenise once, into uncoded blocks. Shards follow ``doc_id``, and ``start`` counts within a shard."""
+    """Tokenise into uncoded blocks, whose ``start`` counts within their shard."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, start = TaskContext.get().partitionId(), 0
+        written: Counter[int] = Counter()
         for run in _document_runs(tokenizer.encode(batches, end_id), block_ids):
-            doc_ids, ids = zip(*run)
-            row = {"shard": shard, "start": start, "doc_ids": doc_ids, "lengths": [len(own) for own in ids]}
+            (shard, *_), doc_ids, ids = zip(*run)
+            row = {"shard": shard, "start": written[shard], "doc_ids": doc_ids, "lengths": [len(own) for own in ids]}
             yield pa.RecordBatch.from_pylist([{**row, "ids": np.concatenate(ids).astype(id_type).tobytes()}])
-            start += sum(row["lengths"])
+            written[shard] += sum(row["lengths"])
 
-    shards = whole_texts(documents).repartitionByRange(tasks_for(documents), "doc_id")
-    return shards.sortWithinPartitions("doc_id", "text").mapInArrow(tokenise, f"shard long, {_DOCUMENTS}, ids binary")
+    return sharded.sortWithinPartitions("doc_id", "text").mapInArrow(tokenise, f"shard long, {_DOCUMENTS}, ids binary")
 
 
-def _write_coded(plain: DataFrame, path: str, id_count: int, id_type: np.dtype, checkpoint_ids: int) -> None:
-    """Count the ids of all plain blocks, then code each block where it lies."""
-    spark = plain.sparkSession
+def _count_ids(plain: DataFrame, id_count: int, id_type: np.dtype) -> np.ndarray:
+    """How often each id occurs."""
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for row in single_rows([batch]):
-            ids = to_bytes(row["ids"])[0].view(id_type)
-            yield "ids", (np.bincount(ids, minlength=id_count),)
-            yield row["shard"][0].as_py(), (len(ids),)
+        yield "ids", (np.bincount(to_bytes(batch["ids"])[0].view(id_type), minlength=id_count),)
 
-    totals = {key: total for key, (total,) in tree_reduce(plain, count).items()}
-    frequencies = scale_counts(totals.pop("ids", np.zeros(id_count, np.int64)))
-    shard_starts = bounds_of(np.array([totals.get(shard, 0) for shard in range(max(totals, default=0))], np.int64))
-    shared = spark.sparkContext.broadcast((frequencies, shard_starts))
+    return tree_reduce(plain.select("ids"), count).get("ids", [np.zeros(id_count, np.int64)])[0]
+
+
+def _write_coded(
+    plain: DataFrame, shards: Sequence[Row], frequencies: np.ndarray, id_type: np.dtype, checkpoint_ids: int, path: str
+) -> None:
+    """Code each block where it lies. ``shards`` lists each ``shard`` with its ``n_tokens``, in the stream's order."""
+    spark = plain.sparkSession
+    starts = accumulate((row.n_tokens for row in shards), initial=0)
+    shared = spark.sparkContext.broadcast((frequencies, dict(zip((row.shard for row in shards), enumerate(starts)))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, starts = Coder(shared.value[0]), shared.value[1]
+        coder, places = Coder(shared.value[0]), shared.value[1]
         for row in single_rows(batches):
-            place = row.select(["shard", "start", "doc_ids", "lengths"]).to_pylist()[0]
-            place["start"] += int(starts[place["shard"]])
+            head = row.drop_columns("ids").to_pylist()[0]
+            number, origin = places[head["shard"]]
             block = coder.encode(to_bytes(row["ids"])[0].view(id_type), checkpoint_ids)
-            yield pa.RecordBatch.from_pylist([place | block._asdict()])
+            head.update(shard=number, start=origin + head["start"])
+            yield pa.RecordBatch.from_pylist([head | block._asdict()])
 
     coded = plain.mapInArrow(encode, f"shard long, {_BLOCKS}").withColumn("shard", F.format_string("%08d", "shard"))
     writer = coded.sortWithinPartitions("shard", "start").write.options(**_LARGE_ROWS).partitionBy("shard")
@@ -111,11 +140,19 @@ def write_token_files(
     tokenizer = SharedTokenizer(spark, tokenizer_file)
     id_count = max(tokenizer.id_count, end_id + 1)
     id_type = np.min_scalar_type(id_count - 1)
-    plain = _plain_blocks(documents, tokenizer, end_id, block_ids, id_type)
-    with scratch_folder(spark, "tokens") as scratch:
-        plain.write.options(**_LARGE_ROWS).parquet(f"{scratch}/blocks", compression="zstd")
-        stored = spark.read.schema(plain.schema).parquet(f"{scratch}/blocks")
-        _write_coded(stored, path, id_count, id_type, checkpoint_ids)
+    for sharded in _shardings(whole_texts(documents)):
+        with scratch_folder(spark, "tokens") as scratch:
+            blocks = _plain_blocks(sharded, tokenizer, end_id, block_ids, id_type)
+            blocks.write.options(**_LARGE_ROWS, **_LIGHTLY_COMPRESSED).parquet(f"{scratch}/blocks")
+            plain = spark.read.schema(blocks.schema).parquet(f"{scratch}/blocks")
+            listed = plain.select("shard", F.inline(F.arrays_zip("doc_ids", "lengths"))).groupBy("shard")
+            extents = listed.agg(F.min("doc_ids"), F.max("doc_ids"), F.sum("lengths").alias("n_tokens"))
+            shards = sorted(extents.collect(), key=lambda row: row[1])
+            # A second scan need not be split like the first, so it is the written shards that have to be disjoint.
+            if _disjoint(row[1:] for row in shards):
+                frequencies = scale_counts(_count_ids(plain, id_count, id_type))
+                _write_coded(plain, shards, frequencies, id_type, checkpoint_ids, path)
+                return
 
 
 def _open(spark: SparkSession, path: str) -> tuple[DataFrame, Broadcast]:

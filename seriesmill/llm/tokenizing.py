@@ -149,13 +149,13 @@ class SharedTokenizer:
         # A worker keeps a broadcast value from task to task, so the encoder that it adds there keeps its cache.
         self._state = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
-    def encode(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """For runs of (doc_id, text) rows: the doc ids, the token ids with ``end_id`` after each text, and bounds."""
+    def encode(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple]:
+        """For runs of rows with a ``text``: the rows, their ids with ``end_id`` after each text, and the bounds."""
         state = self._state.value
         if "encoder" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = CachingEncoder(state["definition"])
         for batch in text_batches(batches, _BATCH_BYTES):
             ids, bounds = state["encoder"].encode(batch["text"])
-            yield batch["doc_id"].to_numpy().copy(), np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            yield batch, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         pa.default_memory_pool().release_unused()

@@ -11,14 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from seriesmill.llm import jobs
+from seriesmill.llm import jobs, token_files
 from seriesmill.llm.rans import Coder, scale_counts
 from seriesmill.llm.token_files import read_token_files, read_token_range, write_token_files
 from seriesmill.llm.tokenizing import CachingEncoder
-from tests.llm.support import IDENTIFIED
+from seriesmill.runtime import save
+from tests.llm.support import IDENTIFIED, plan_of
+from tests.support import column
 
 VOCABULARIES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-FRAGMENTS = [*"aZ1 ,.'s!\n\t\x1cé\u0301\u00a0\u0085\u2003\u3000漢😀Σİ", "  ", "'re", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1 ,.'s!-(%\n\t\x1cé\u0301\u00a0\u0085\u2003\u3000漢😀Σİ", "  ", "'re", " the", "<|endoftext|>"]
 
 
 @cache
@@ -94,7 +96,7 @@ def test_the_sample_comes_back_from_its_files(spark, tables, texts, tmp_path):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(jobs.export_token_ids(spark, tables, str(tmp_path)).collect()) == expected
-    assert sum(file.stat().st_size for file in tmp_path.glob("blocks/*.parquet")) < 1.3 * start
+    assert start < sum(file.stat().st_size for file in tmp_path.glob("blocks/*/*.parquet")) < 1.3 * start
 
 
 def test_awkward_rows_come_back_from_small_blocks(spark, awkward, tmp_path):
@@ -113,6 +115,17 @@ def test_awkward_rows_come_back_from_small_blocks(spark, awkward, tmp_path):
         assert parts[0].start == start and b"".join(part.ids for part in parts) == stream[4 * start : 4 * stop]
 
 
+@pytest.mark.parametrize(("file", "stays"), [("id div 10", True), ("id % 9", False)])
+def test_only_files_whose_ids_overlap_are_shuffled(spark, tmp_path, file, stays):
+    rows = spark.range(89, -1, -1, 1).selectExpr("id as doc_id", "repeat('a ', id) as text", f"{file} as file")
+    stored = save(rows, f"{tmp_path}/in", ["file"])
+    assert ("Exchange" not in plan_of(next(token_files._shardings(stored)))) == stays
+    for name, table in (("plain", stored), ("joined", stored.join(stored.select("doc_id"), "doc_id"))):
+        write_token_files(table, f"{tmp_path}/{name}", jobs.tokenizer_file(VOCABULARIES[0]), end_id=0, block_ids=300)
+        starts = np.cumsum([0, *(len(ids_of("a " * doc_id)) + 1 for doc_id in range(89))])
+        assert column(read_token_files(spark, f"{tmp_path}/{name}"), "start", "doc_id") == starts.tolist()
+
+
 def test_no_documents_give_an_empty_stream(spark, nothing, tmp_path):
     write_token_files(nothing, str(tmp_path), jobs.tokenizer_file(VOCABULARIES[0]), end_id=0)
     assert read_token_files(spark, str(tmp_path)).count() == 0

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from seriesmill.kernels import tree_reduce
 from seriesmill.llm.ragged import bounds_of, hash_words, owners, ranges, text_batches
+from seriesmill.runtime import input_bytes
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
@@ -22,6 +23,7 @@ N_TERMS = 1 << _TERM_BITS
 N_COLUMNS = 1 << 14
 _OVERSAMPLING = 8
 _STRIPS_PER_PRODUCT = 64
+_FEWEST_TASKS, _BYTES_PER_TASK = 4, 16 << 20
 
 
 def terms_of(words: np.ndarray) -> np.ndarray:
@@ -109,7 +111,7 @@ class Passages:
         return np.array(sums, np.float32).T
 
 
-def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray, tasks: int) -> np.ndarray:
     """A'WA times the basis, where A has a row for each passage of ``texts`` and W holds their weights."""
     shared = texts.sparkSession.sparkContext.broadcast((idf, basis))
 
@@ -119,20 +121,28 @@ def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nd
             weights = batch["weight"].to_numpy()[passages.text] / np.bincount(passages.text)[passages.text]
             yield "product", (passages.transposed_times(passages.times(shared.value[1]) * weights[:, None]),)
 
-    (product,) = tree_reduce(texts, multiply).get("product", (np.zeros_like(basis),))
+    (product,) = tree_reduce(texts, multiply, tasks=tasks).get("product", (np.zeros_like(basis),))
     shared.destroy()
     return product
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns' span, filled up with zero columns if they are dependent."""
+    squares, rotation = np.linalg.eigh(columns.T @ columns)
+    lengths = np.sqrt(np.where(squares > 1e-10 * squares[-1], squares, np.inf))
+    return (columns @ (rotation / lengths)).astype(np.float32)
+
+
 def randomised_svd(
     texts: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 1, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values of the passages of rows (text, weight), and their right vectors as columns.
 
-    The passages of a text share its weight equally.
+    The passages of a text share its weight equally. A task's result is large, so a small table gets few tasks.
     """
+    tasks = _FEWEST_TASKS + input_bytes(texts) // _BYTES_PER_TASK
     basis = np.random.default_rng(seed).standard_normal((N_COLUMNS, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_steps + 1):
-        basis = np.ascontiguousarray(np.linalg.qr(_gram_product(texts, idf, basis)).Q)
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(texts, idf, basis))
+        basis = _orthonormal(_gram_product(texts, idf, basis, tasks).astype(np.float64))
+    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(texts, idf, basis, tasks))
     return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ np.ascontiguousarray(rotation[:, ::-1][:, :rank])

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator
-from itertools import batched, groupby
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from seriesmill.llm import chat_markup
 from seriesmill.llm.documents import text_or_empty
+from seriesmill.operators.timeline import Timeline
 
 Message = dict[str, str]
 Template = Callable[[list[Message]], str]
@@ -29,6 +30,7 @@ _SUMMARY = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
     formatted_chars long, rewrites_history boolean"""
 _NO_CONTENT = {"content_start": None, "content_end": None, "loss": False}
 _PLACES = ("start", "end", "content_start", "content_end")
+_CONTEXT_TURNS = 2
 _ROWS_AT_ONCE = 256
 
 
@@ -71,19 +73,23 @@ def render_turns(template: Template, context: list[Message], turns: list[Message
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Rows (conv_id, part, messages, context). The context is null if the part is a whole conversation."""
-    part = F.coalesce(F.expr(f"CAST(turn AS BIGINT) div {part_turns:d}"), F.lit(-(1 << 63))).alias("part")
-    message = F.struct(text_or_empty("role"), text_or_empty("text").alias("content")).alias("message")
-    rows = turns.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), part, "turn", message)
-    messages = F.sort_array(F.collect_list(F.struct("turn", "message")))["message"]
-    extents = rows.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("is_long"))
-    long_parts = rows.join(extents.where("is_long"), "conv_id", "left_semi").groupBy("conv_id", "part")
-    last_two = F.slice(messages, F.greatest(F.size(messages) - 1, F.lit(1)), 2)
-    ends = long_parts.agg(F.slice(messages, 1, 2).alias("opening"), last_two.alias("closing"))
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    context = F.coalesce(F.concat(F.first("opening").over(in_order), F.lag("closing").over(in_order)), F.array())
-    contexts = ends.select("conv_id", "part", context.alias("context"))
-    return rows.groupBy("conv_id", "part").agg(messages.alias("messages")).join(contexts, ["conv_id", "part"], "left")
+    """Rows (conv_id, part, whole, context, messages). Opening turns and a part's last ones are also later context."""
+    identified = turns.where(F.col("conv_id").isNotNull())
+    rows = identified.select(F.col("conv_id").cast("long"), "turn", text_or_empty("role"), text_or_empty("text"))
+    numbered = Timeline.of(rows, ["conv_id"], "turn", "role", "text").number(rows, "length")
+    own, last = f"pos div {part_turns}", f"(length - 1) div {part_turns}"
+    needed_until = f"if(pos < {_CONTEXT_TURNS}, {last}, least((pos + {_CONTEXT_TURNS}) div {part_turns}, {last}))"
+    dealt = numbered.withColumn("part", F.expr(f"explode(sequence({own}, {needed_until}))"))
+
+    def messages(condition: str) -> Column:
+        message = F.struct("role", F.col("text").alias("content")).alias("message")
+        return F.sort_array(F.collect_list(F.when(F.expr(condition), F.struct("pos", message))))["message"]
+
+    return dealt.groupBy("conv_id", "part").agg(
+        (F.max("length") <= part_turns).alias("whole"),
+        messages(f"part > {own}").alias("context"),
+        messages(f"part = {own}").alias("messages"),
+    )
 
 
 def format_conversations(
@@ -98,10 +104,10 @@ def format_conversations(
     a later output overwrote a turn, its span shrinks to what is left, and overwritten content gets no place and no
     loss; nor does content that the template leaves out or shows twice.
 
-    A conversation is one row, marked ``whole``, unless its turn numbers cross a multiple of ``part_turns``. Then each
-    part is rendered on its own, after the first two turns and the two before it, and the parts' texts join up in the
+    A conversation is one row, marked ``whole``, unless it has more than ``part_turns`` turns. Then each part of that
+    size is rendered on its own, after the first two turns and the two before it, and the parts' texts join up in the
     order of ``part``. That bounds the work and memory for a conversation of any length. Raise ``part_turns`` for a
-    template that counts turns or looks further back.
+    template that counts turns, looks further back or rewrites history.
 
     Null roles and texts are empty, and null turn numbers come first. Ties are ordered by role and text, and repeated
     rows are repeated turns. Rows without a ``conv_id`` are left out.
@@ -114,10 +120,10 @@ def format_conversations(
         return pa.array([render_turns(template, *part, loss_roles) for part in parts], arrow_type)
 
     rendered = _parts(turns, part_turns).withColumn("rendered", F.arrow_udf(render, result)("context", "messages"))
-    return rendered.select("conv_id", "part", F.col("context").isNull().alias("whole"), "rendered.*")
+    return rendered.select("conv_id", "part", "whole", "rendered.*")
 
 
-def _summarise(conv_id: int, parts: Iterator[dict]) -> tuple:
+def _summarise(conv_id: int, parts: Iterable[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     rewrites = False
@@ -135,21 +141,32 @@ def _summarise(conv_id: int, parts: Iterator[dict]) -> tuple:
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, rewrites
 
 
+def _summary_of(conv_id: int, parts: Iterator[dict]) -> tuple:
+    first = next(parts)
+    return tuple(first["summary"].values()) if first["whole"] else _summarise(conv_id, chain([first], parts))
+
+
 def audit_formatted(formatted: DataFrame) -> DataFrame:
     """Read conversations in the default markup back, to prove that nothing was lost or wrongly masked.
 
     Per conversation: the number of turns parsed from the text, the SHA-256 of their roles and contents, each followed
-    by a line break, and the length and SHA-256 of the unescaped text under the loss mask. The parts of a long
-    conversation stream through the digests in order.
+    by a line break, and the length and SHA-256 of the unescaped text under the loss mask. A whole conversation is
+    digested where it lies. Only the parts of long ones are shuffled, to stream through their digests in order.
     """
     result = StructType.fromDDL(_SUMMARY)
     arrow_type = to_arrow_type(result)
 
+    def audit_whole(parts: pa.Array) -> pa.Array:
+        rows = (part.as_py() for part in parts)
+        return pa.array([_summarise(row["conv_id"], [row]) if row["whole"] else None for row in rows], arrow_type)
+
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        summaries = (_summarise(*conversation) for conversation in groupby(parts, lambda part: part["conv_id"]))
+        summaries = (_summary_of(*conversation) for conversation in groupby(parts, lambda part: part["conv_id"]))
         for some in batched(summaries, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(some, arrow_type))
 
-    in_order = formatted.where(~F.col("whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return formatted.where("whole").union(in_order).mapInArrow(audit, result)
+    part = F.struct("conv_id", "whole", "text", "spans", "rewrites_history")
+    digested = formatted.withColumn("summary", F.arrow_udf(audit_whole, result)(part))
+    rest = digested.withColumns({name: F.when(~F.col("whole"), F.col(name)) for name in ("text", "spans")})
+    return rest.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, result)

@@ -27,8 +27,9 @@ _IS_KIND = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte i
 _WORD_SHARES = 5
 N_FEATURES = 2 * (len(_CHARACTER_KINDS) + _WORD_SHARES) + 2
 _PARTNERS = 4
-_PENALTY = 1e-4
-_UTILITY_STEP, _UTILITY_LIMIT = 0.005, 100.0
+_RANKING_PENALTY, _CALIBRATION_PENALTY = 1e-2, 1e-7
+_LEAST_SPREAD = 0.02
+_UTILITY_STEP, _UTILITY_LIMIT = 0.0005, 50.0
 
 
 def _features(texts: pa.Array) -> np.ndarray:
@@ -73,7 +74,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def fit_preferences(differences: np.ndarray, penalty: float = _PENALTY) -> np.ndarray:
+def fit_preferences(differences: np.ndarray, penalty: float) -> np.ndarray:
     """The weights with the least mean logistic loss on rows of winner minus loser, plus an L2 penalty."""
     weights = np.zeros(differences.shape[1])
 
@@ -94,6 +95,12 @@ def fit_preferences(differences: np.ndarray, penalty: float = _PENALTY) -> np.nd
     return weights
 
 
+def _fit_ranking(winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
+    """Weights for the features. They are penalised on a common scale, so that small but telling shares count too."""
+    spread = _LEAST_SPREAD + (np.vstack([winners, losers]).std(axis=0) if len(winners) else 0)
+    return fit_preferences((winners - losers) / spread, _RANKING_PENALTY) / spread
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return to_vector(column).reshape(-1, N_FEATURES)
 
@@ -138,7 +145,7 @@ def rank_by_preferences(
     for side in ("winner", "loser"):
         pairs = pairs.join(features.toDF(f"{side}_id", side), f"{side}_id")
     sample = _bounded_sample(pairs, max_pairs)
-    weights = fit_preferences(_matrix(sample["winner"]) - _matrix(sample["loser"]))
+    weights = _fit_ranking(_matrix(sample["winner"]), _matrix(sample["loser"]))
     return _judge(features, weights, lambda *_: rejected_share)
 
 
@@ -156,9 +163,9 @@ def rank_by_labels(documents: DataFrame, labels: DataFrame, max_labels: int = 20
     if not len(good) or not len(bad):
         return _judge(features, np.zeros(N_FEATURES), lambda *_: 0.0)
     turns = np.arange(_PARTNERS * max(len(good), len(bad)))
-    weights = fit_preferences(good[turns // _PARTNERS % len(good)] - bad[turns % len(bad)])
+    weights = _fit_ranking(good[turns // _PARTNERS % len(good)], bad[turns % len(bad)])
     signed = np.column_stack([rows @ weights, np.ones(len(rows))]) * np.where(is_good, -1, 1)[:, None]
-    slope, intercept = fit_preferences(signed, penalty=1e-7)
+    slope, intercept = fit_preferences(signed, _CALIBRATION_PENALTY)
 
     def expected_bad_share(utilities: np.ndarray, counts: np.ndarray) -> float:
         return np.average(_sigmoid(slope * utilities + intercept), weights=counts)

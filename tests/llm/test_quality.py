@@ -23,7 +23,8 @@ def test_weights_of_a_known_model_are_recovered():
     rng, truth = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = rng.normal(size=(20_000, 3))
     first_wins = rng.random(len(differences)) < 1 / (1 + np.exp(-differences @ truth))
-    np.testing.assert_allclose(fit_preferences(differences * np.where(first_wins, 1, -1)[:, None]), truth, atol=0.08)
+    weights = fit_preferences(differences * np.where(first_wins, 1, -1)[:, None], penalty=1e-4)
+    np.testing.assert_allclose(weights, truth, atol=0.08)
 
 
 def test_held_out_documents_are_judged_well(scores, texts, sql):

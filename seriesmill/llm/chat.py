@@ -14,7 +14,7 @@ from itertools import batched, chain, groupby
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seriesmill.llm import chat_markup
@@ -25,7 +25,8 @@ Message = dict[str, str]
 Template = Callable[[list[Message]], str]
 
 _SPAN = "role: string, start: long, end: long, content_start: long, content_end: long, loss: boolean"
-_RENDERED = f"text string, spans array<struct<{_SPAN}>>, rewrites_history boolean"
+_FORMATTED = f"""conv_id long, part long, whole boolean, text string, spans array<struct<{_SPAN}>>,
+    rewrites_history boolean"""
 _SUMMARY = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, rewrites_history boolean"""
 _NO_CONTENT = {"content_start": None, "content_end": None, "loss": False}
@@ -72,6 +73,18 @@ def render_turns(template: Template, context: list[Message], turns: list[Message
     return {"text": output[origin:], "spans": spans, "rewrites_history": rewrites}
 
 
+def _map_rows(df: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType) -> DataFrame:
+    """Stream a task's rows through a function, holding only a few of them as Python objects."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portions = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        for rows in batched(convert(row for portion in portions for row in portion.to_pylist()), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
+
+    return df.mapInArrow(run, schema)
+
+
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Rows (conv_id, part, whole, context, messages). Opening turns and a part's last ones are also later context."""
     identified = turns.where(F.col("conv_id").isNotNull())
@@ -112,18 +125,14 @@ def format_conversations(
     Null roles and texts are empty, and null turn numbers come first. Ties are ordered by role and text, and repeated
     rows are repeated turns. Rows without a ``conv_id`` are left out.
     """
-    result = StructType.fromDDL(_RENDERED)
-    arrow_type = to_arrow_type(result)
 
-    def render(contexts: pa.Array, messages: pa.Array) -> pa.Array:
-        parts = ((context.as_py() or [], own.as_py()) for context, own in zip(contexts, messages))
-        return pa.array([render_turns(template, *part, loss_roles) for part in parts], arrow_type)
+    def render(parts: Iterator[dict]) -> Iterator[dict]:
+        return (part | render_turns(template, part["context"], part["messages"], loss_roles) for part in parts)
 
-    rendered = _parts(turns, part_turns).withColumn("rendered", F.arrow_udf(render, result)("context", "messages"))
-    return rendered.select("conv_id", "part", "whole", "rendered.*")
+    return _map_rows(_parts(turns, part_turns), render, StructType.fromDDL(_FORMATTED))
 
 
-def _summarise(conv_id: int, parts: Iterable[dict]) -> tuple:
+def _summarise(conv_id: int, parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     rewrites = False
@@ -138,12 +147,15 @@ def _summarise(conv_id: int, parts: Iterable[dict]) -> tuple:
                 loss_chars += len(content)
         formatted_chars += len(part["text"])
         rewrites |= part["rewrites_history"]
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, rewrites
-
-
-def _summary_of(conv_id: int, parts: Iterator[dict]) -> tuple:
-    first = next(parts)
-    return tuple(first["summary"].values()) if first["whole"] else _summarise(conv_id, chain([first], parts))
+    return {
+        "conv_id": conv_id,
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+        "rewrites_history": rewrites,
+    }
 
 
 def audit_formatted(formatted: DataFrame) -> DataFrame:
@@ -153,20 +165,18 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     by a line break, and the length and SHA-256 of the unescaped text under the loss mask. A whole conversation is
     digested where it lies. Only the parts of long ones are shuffled, to stream through their digests in order.
     """
-    result = StructType.fromDDL(_SUMMARY)
-    arrow_type = to_arrow_type(result)
-
-    def audit_whole(parts: pa.Array) -> pa.Array:
-        rows = (part.as_py() for part in parts)
-        return pa.array([_summarise(row["conv_id"], [row]) if row["whole"] else None for row in rows], arrow_type)
-
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        summaries = (_summary_of(*conversation) for conversation in groupby(parts, lambda part: part["conv_id"]))
-        for some in batched(summaries, _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, arrow_type))
-
-    part = F.struct("conv_id", "whole", "text", "spans", "rewrites_history")
-    digested = formatted.withColumn("summary", F.arrow_udf(audit_whole, result)(part))
-    rest = digested.withColumns({name: F.when(~F.col("whole"), F.col(name)) for name in ("text", "spans")})
-    return rest.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, result)
+    summary = StructType.fromDDL(_SUMMARY)
+
+    def digest_whole(parts: Iterator[dict]) -> Iterator[dict]:
+        for part in parts:
+            if part["whole"]:
+                part.update(summary=_summarise(part["conv_id"], [part]), text=None, spans=None)
+            yield part
+
+    def digest_the_rest(parts: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, own in groupby(parts, lambda part: part["conv_id"]):
+            first = next(own)
+            yield first["summary"] or _summarise(conv_id, chain([first], own))
+
+    lightened = _map_rows(formatted, digest_whole, StructType.fromDDL(_FORMATTED).add("summary", summary))
+    return _map_rows(lightened.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest_the_rest, summary)

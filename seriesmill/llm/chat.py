@@ -123,7 +123,8 @@ def format_conversations(
     template that counts turns, looks further back or rewrites history.
 
     Null roles and texts are empty, and null turn numbers come first. Ties are ordered by role and text, and repeated
-    rows are repeated turns. Rows without a ``conv_id`` are left out.
+    rows are repeated turns. Rows without a ``conv_id`` are left out. Texts of any length are read whole, other columns
+    are ignored, and no rows give no rows.
     """
 
     def render(parts: Iterator[dict]) -> Iterator[dict]:

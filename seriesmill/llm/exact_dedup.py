@@ -57,8 +57,9 @@ def mark_exact_copies(documents: DataFrame, index: DigestIndex) -> DataFrame:
     """Add a batch to the index and return, per row: doc_id, keep_id, group_size, kept and text_sha256.
 
     Texts are equal if they are after each run of ASCII white space has become one space; null equals empty. The
-    document that an earlier batch put into the index stays, or else the smallest ``doc_id``. ``group_size`` counts
-    the equal rows of this batch. Repeated rows each count and get the same verdict; rows without an id get none.
+    document that an earlier batch put into the index stays, or else the smallest ``doc_id``. ``group_size`` counts the
+    equal rows of this batch. Repeated rows each count and get the same verdict; rows without an id get none. Texts of
+    any length are read whole, other columns are ignored, and no rows give no rows.
 
     Only digests are shuffled, after a count within each task, and the verdicts come back by a join that Spark splits
     where one text has very many copies.

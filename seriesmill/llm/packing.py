@@ -49,8 +49,9 @@ class Packing:
 def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
     """Tokenise each text, append ``end_id``, and cut it only if it is longer than ``max_tokens``.
 
-    Returns doc_id, piece, start, length and ids as little-endian unsigned 32-bit integers. A null or empty text is
-    one piece of one token. Repeated rows each give their pieces; rows without a ``doc_id`` give none.
+    Returns doc_id, piece, start, length and ids as little-endian unsigned 32-bit integers. A null or empty text is one
+    piece of one token. Repeated rows each give their pieces; rows without a ``doc_id`` give none. Texts of any length
+    are read whole, other columns are ignored, and no rows give no rows.
     """
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file)
 

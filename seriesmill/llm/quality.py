@@ -137,8 +137,9 @@ def rank_by_preferences(
     """Learn from at most ``max_pairs`` rows (winner_id, loser_id) and reject the lowest share of all documents.
 
     Returns doc_id, utility, score and accepted for every row with an id, repeated or not. The score rises with the
-    utility from 0 to 1 and is ``PASS_MARK`` at the quantile. Documents that tie at the quantile are all accepted.
-    A null text scores as an empty one. Pairs with a null or unknown id are ignored; without pairs all documents tie.
+    utility from 0 to 1 and is ``PASS_MARK`` at the quantile. Documents that tie at the quantile are all accepted. A
+    null text scores as an empty one. Pairs with a null or unknown id are ignored; without pairs all documents tie.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     features = materialize(text_features(documents))
     pairs = preferences.select("winner_id", "loser_id")

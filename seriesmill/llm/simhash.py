@@ -53,7 +53,8 @@ def group_near_copies(
     """Per row: doc_id, fingerprint and component_id, the smallest id that a chain of close fingerprints reaches.
 
     Fingerprints are close if at most ``max_distance`` bits differ; zero links like any other. Equal ones enter the
-    search once, so copies cost nothing there. Repeated rows each get a result; rows without an id get none.
+    search once, so copies cost nothing there. Repeated rows each get a result; rows without an id get none. Texts of
+    any length are read whole, other columns are ignored, and no rows give no rows.
     """
     rows = materialize(fingerprints(documents, shingle_words))
     nodes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))

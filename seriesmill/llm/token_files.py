@@ -134,7 +134,8 @@ def write_token_files(
     """Tokenise every text, append ``end_id`` to it and write the stream to ``path``, which must be unused.
 
     A null or empty text is just ``end_id``, and a text of more than ``block_ids`` ids is a block of its own. Rows that
-    share a ``doc_id`` are all written, ordered by text; rows without one are not. No rows give an empty stream.
+    share a ``doc_id`` are all written, ordered by text; rows without one are not. No rows give an empty stream. Other
+    columns are ignored.
     """
     spark = documents.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_file)

@@ -130,7 +130,8 @@ def judge_urls(
     without labels has no purity and is allowed.
 
     The host follows the first ``://``, with A-Z lower-cased, and the path ends before any query or fragment. Both are
-    empty for a null URL and one without ``://``. Repeated rows and rows without an id are judged like any other.
+    empty for a null URL and one without ``://``. Repeated rows and rows without an id are judged like any other. URLs
+    of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

@@ -30,9 +30,19 @@ def _with_bigrams(passages: DataFrame) -> DataFrame:
     return words.withColumn("bigrams", F.array_distinct(pairs)).drop("passage", "words")
 
 
-def _passages(documents: DataFrame) -> DataFrame:
-    """Every whole text, paragraph and line, once per document."""
+def _passages(documents: DataFrame, telling: Sequence[str]) -> DataFrame:
+    """Every whole text, paragraph and line, once, of the documents that have one of the ``telling`` bigrams."""
+    first_words = sorted({bigram.partition(" ")[0] for bigram in telling})
+
+    def has_one(words: Column) -> Column:
+        def begins_one(word: Column, place: Column) -> Column:
+            return word.isin(first_words) & F.concat_ws(" ", word, F.get(words, place + 1)).isin(list(telling))
+
+        return F.size(F.filter(words, begins_one)) > 0
+
     texts = parallel_texts(documents).select("doc_id", _normalised("text").alias("text"))
+    # The one-element array makes the words a variable, so that they are not extracted again for each word.
+    texts = texts.where(F.exists(F.array(F.regexp_extract_all("text", F.lit(_WORD), 0)), has_one))
     passages = F.array_distinct(F.concat(F.array("text"), F.split("text", _PARAGRAPH_BREAK), F.split("text", "\n")))
     return texts.select("doc_id", F.posexplode(passages).alias("passage_no", "passage"))
 
@@ -44,8 +54,9 @@ def match_licenses(
 
     Each of those takes its closest template of (licence, wording), the first by name on a tie. Two bounds prune
     templates without losing a match. The sizes must allow the coefficient: 2 min(a, b) >= min_dice (a + b). And since
-    only so many of a template's bigrams may be missing, one of its longest must occur. The templates are broadcast,
-    and only matches are shuffled. Rows that share an id count as one document.
+    only so many of a template's bigrams may be missing, one of its longest must occur; a document with none of
+    those is not even cut up. The templates are broadcast, and only matches are shuffled. Rows that share an id count
+    as one document.
     """
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates are broadcast, so they may hold at most {MAX_TEMPLATE_CHARACTERS} characters.")
@@ -59,9 +70,10 @@ def match_licenses(
     may_miss = F.size("wanted") - F.ceil(F.size("wanted") * bar / (2 - bar))
     telling = F.explode(F.slice(longest_first["pair"], 1, (may_miss + 1).cast("int"))).alias("bigram")
     index = known.select("template", F.size("wanted").alias("n_wanted"), telling)
+    passages = _passages(documents, sorted({bigram for (bigram,) in index.select("bigram").collect()}))
 
     size, n_wanted = F.size("bigrams"), F.col("n_wanted")
-    found = _with_bigrams(_passages(documents)).withColumn("bigram", F.explode_outer("bigrams"))
+    found = _with_bigrams(passages).withColumn("bigram", F.explode_outer("bigrams"))
     candidates = found.join(F.broadcast(index), "bigram").where(2 * F.least(size, n_wanted) >= bar * (size + n_wanted))
     dice = 2 * F.size(F.array_intersect("bigrams", "wanted")) / (size + n_wanted)
     matches = candidates.join(F.broadcast(known), "template").withColumn("dice", dice).where(F.col("dice") >= bar)
@@ -75,7 +87,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row with an id: doc_id, the best ``license`` of ``match_licenses``, its ``dice``, and all ``licenses``.
 
-    Without a match, as for null and empty texts, the first two are null and the list is empty.
+    Without a match, as for null and empty texts, the first two are null and the list is empty. Texts of any length are
+    read whole, other columns are ignored, and no rows give no rows.
     """
     matches = match_licenses(documents, templates, min_dice).groupBy("doc_id")
     found = matches.agg(

@@ -19,6 +19,7 @@ _IDENTIFIER = r"[0-9a-fA-F]{8}[0-9a-fA-F-]{8,}"
 _JUNK = r"[!#$%*]{2}|&amp;&amp;|\x20\|\x20"
 _PARENT = ["host", "template"]
 _RATE_BANDS = 4
+_SHOWN_SEGMENTS = 4
 
 
 class Rule(NamedTuple):
@@ -33,14 +34,13 @@ class Rule(NamedTuple):
 class TemplateTree:
     """How the paths of a host are generalised, and when a template is rejected.
 
-    Numbers and long hexadecimal ids are always variable. A segment with fewer than ``min_pages`` pages, or less than
-    ``min_share`` of its parent's, becomes ``*``, and all segments beyond ``max_depth`` become ``**``. Siblings merge
-    if their shares of bad pages lie in the same quarter and less than ``max_z`` standard errors apart. A template's
-    purity is its share of bad pages, after adding ``prior_pages`` pages at the rate of the whole table.
+    Numbers and long hexadecimal ids are always variable. A segment with fewer than ``min_pages`` pages becomes ``*``,
+    and all segments beyond ``max_depth`` become ``**``. Siblings with ``min_pages`` labelled pages merge if their
+    shares of bad pages lie in the same quarter and less than ``max_z`` standard errors apart. A template's purity is
+    its share of bad pages, after adding ``prior_pages`` pages at the rate of the whole table.
     """
 
     min_pages: int = 5
-    min_share: float = 0.001
     max_depth: int = 8
     max_z: float = 2.58
     prior_pages: float = 5.0
@@ -75,22 +75,40 @@ def _counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("pages", "labelled", "bad")]
 
 
-def _merge_similar(branches: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Name each branch after its group of alike siblings. A parent has at most 1 / min_share branches."""
-    labelled, bad = F.col("labelled").cast("double"), F.col("bad")
-    rate = F.when(labelled >= max(tree.min_pages, 1), bad / labelled)
-    by_rate = Window.partitionBy(*_PARENT).orderBy(rate, "segment")
-    other_rate, other_labelled, other_bad = (F.lag(value).over(by_rate) for value in (rate, labelled, bad))
+def _group_rates(rated: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``group`` of each parent's distinct rates. In order of rate and segment, a branch joins an alike neighbour.
+
+    Siblings of equal rate are always alike, so the window needs only one row per rate, with the first and the last of
+    them. Rates are fractions of page counts, so n labelled pages give at most about n ** (2 / 3) rows.
+    """
+    counts = F.struct("segment", F.col("labelled").cast("double").alias("labelled"), "bad")
+    rates = rated.groupBy(*_PARENT, "rate").agg(F.min(counts).alias("first"), F.max(counts).alias("last"))
+    rate, labelled, bad = F.col("rate"), F.col("first.labelled"), F.col("first.bad")
+    by_rate = Window.partitionBy(*_PARENT).orderBy(rate)
+    other_rate, other_labelled, other_bad = (F.lag(of).over(by_rate) for of in ("rate", "last.labelled", "last.bad"))
     pooled = F.try_divide(bad + other_bad, labelled + other_labelled)
     variance = pooled * (1 - pooled) * F.try_divide(labelled + other_labelled, labelled * other_labelled)
     bands = [F.least(F.floor(value * _RATE_BANDS), F.lit(_RATE_BANDS - 1)) for value in (rate, other_rate)]
     alike = ((rate - other_rate) ** 2 <= tree.max_z**2 * variance) & (bands[0] == bands[1])
-    marked = branches.withColumn("apart", ~F.coalesce(alike, F.lit(False)))
-    grouped = marked.withColumn("group", F.count_if("apart").over(by_rate))
-    groups = grouped.groupBy(*_PARENT, "group").agg(F.sort_array(F.collect_list("segment")).alias("segments"))
-    shown = F.concat_ws("|", F.slice("segments", 1, 4), F.when(F.size("segments") > 4, "..."))
+    marked = rates.withColumn("apart", ~F.coalesce(alike, F.lit(False)))
+    return marked.select(*_PARENT, "rate", F.count_if("apart").over(by_rate).alias("group"))
+
+
+def _merge_similar(branches: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Name each branch after its group of alike siblings. One with too few labels to compare keeps its own name."""
+    rate = F.when(F.col("labelled") >= max(tree.min_pages, 1), F.col("bad") / F.col("labelled"))
+    rated = materialize(branches.withColumn("rate", rate))
+    tested, group = rated.where(F.col("rate").isNotNull()), [*_PARENT, "group"]
+    members = attach(tested, _group_rates(tested, tree), [*_PARENT, "rate"])
+    # Spark applies this limit within each task before it shuffles, so a large group is never gathered.
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("segment"))
+    leading = members.withColumn("place", place).where(F.col("place") <= _SHOWN_SEGMENTS + 1)
+    groups = leading.groupBy(*group).agg(F.sort_array(F.collect_list("segment")).alias("segments"))
+    more = F.when(F.size("segments") > _SHOWN_SEGMENTS, "...")
+    shown = F.concat_ws("|", F.slice("segments", 1, _SHOWN_SEGMENTS), more)
     name = F.when(F.size("segments") > 1, F.concat(F.lit("("), shown, F.lit(")"))).otherwise(shown)
-    return groups.withColumn("name", name).select(*_PARENT, F.explode("segments").alias("segment"), "name")
+    merged = attach(members, groups.select(*group, name.alias("name")), group).select(*_PARENT, "segment", "name")
+    return merged.union(rated.where(F.col("rate").isNull()).select(*_PARENT, "segment", F.col("segment").alias("name")))
 
 
 def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
@@ -98,9 +116,7 @@ def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
     shapes = shapes.withColumn("segment", F.get("shape", level))
     going_on = shapes.where(F.col("segment").isNotNull())
     branches = going_on.groupBy(*_PARENT, "segment").agg(*_counts()).where(F.col("pages") >= tree.min_pages)
-    branches = attach(branches, going_on.groupBy(*_PARENT).agg(F.sum("pages").alias("parent_pages")), _PARENT)
-    fixed = branches.where(F.col("pages") >= tree.min_share * F.col("parent_pages"))
-    named = shapes.join(materialize(_merge_similar(fixed, tree)), [*_PARENT, "segment"], "left")
+    named = shapes.join(materialize(_merge_similar(branches, tree)), [*_PARENT, "segment"], "left")
     step = F.when(F.col("segment") == "**", "**").when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
     return materialize(named.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "name"))
 

@@ -1,6 +1,8 @@
 """URL rules against SQL and by hand, and the template tree on made-up sites."""
 
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,24 @@ def test_the_tree_generalises_merges_and_rejects(spark):
     assert [rows[0].purity, rows[4].purity] == pytest.approx([(76 + prior) / 85, (1 + prior) / 6])
 
 
+def test_a_small_junk_section_of_a_large_host_is_blocked(spark):
+    section = "case when id < 40 then 'casino' when id < 440 then repeat(char(103 + id % 20), 3) else 'news' end"
+    pages = spark.range(50_000).selectExpr("id as page_id", f"concat('http://big.test/', {section}, '/', id) as url")
+    verdicts = judge_urls(pages, (), F.col("page_id") < 40).groupBy("template", "verdict").count()
+    assert sorted(verdicts.collect()) == [("/(ggg|hhh|iii|jjj|...)/{n}", "allow", 49_960), ("/casino/{n}", "block", 40)]
+
+
+def test_thousands_of_equal_sections_are_all_compared(spark):
+    names = ["".join(letters) for letters in product("ghijklmnopqrs", repeat=3)]
+    site = [(f"http://wide.test/{name}", name.endswith("s")) for name in names]
+    rows = judged(spark, [*site, ("http://wide.test/unlabelled", None)] * 5)
+    assert Counter((row.template, row.verdict) for row in rows) == {
+        ("/(ggg|ggh|ggi|ggj|...)", "allow"): 5 * 12 * 169,
+        ("/(ggs|ghs|gis|gjs|...)", "block"): 5 * 169,
+        ("/unlabelled", "allow"): 5,
+    }
+
+
 def test_junk_pages_are_told_from_prose(spark):
     pages = spark.createDataFrame([(prose(0, 90) + " Wow!!",), ("buy!! now | here",), (None,)], "html string")
     assert [row[0] for row in pages.select(junk_page(F.col("html"))).collect()] == [False, True, None]

@@ -23,11 +23,11 @@ def _normalised(text: str) -> Column:
 
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace the column ``passage`` by its distinct word ``bigrams``."""
+    """Replace the column ``passage`` by its word bigrams: all ``pairs`` in order, and the distinct ``bigrams``."""
     words = passages.withColumn("words", F.regexp_extract_all("passage", F.lit(_WORD), 0))
     count = F.greatest(F.size("words") - 1, F.lit(0))
     pairs = F.zip_with(F.slice("words", 1, count), F.slice("words", 2, count), lambda a, b: F.concat_ws(" ", a, b))
-    return words.withColumn("bigrams", F.array_distinct(pairs)).drop("passage", "words")
+    return words.withColumn("pairs", pairs).withColumn("bigrams", F.array_distinct("pairs")).drop("passage", "words")
 
 
 def _passages(documents: DataFrame, telling: Sequence[str]) -> DataFrame:
@@ -44,19 +44,37 @@ def _passages(documents: DataFrame, telling: Sequence[str]) -> DataFrame:
     # The one-element array makes the words a variable, so that they are not extracted again for each word.
     texts = texts.where(F.exists(F.array(F.regexp_extract_all("text", F.lit(_WORD), 0)), has_one))
     passages = F.array_distinct(F.concat(F.array("text"), F.split("text", _PARAGRAPH_BREAK), F.split("text", "\n")))
-    return texts.select("doc_id", F.posexplode(passages).alias("passage_no", "passage"))
+    texts = texts.withColumn("text_id", F.xxhash64("text"))
+    return texts.select("doc_id", "text_id", F.posexplode(passages).alias("passage_no", "passage"))
+
+
+def _best_of_overlapping(matches: Column) -> Column:
+    """Go through matches from the best down, and keep each unless most of it lies within one that was kept."""
+
+    def add(kept: Column, match: Column) -> Column:
+        def covers(other: Column) -> Column:
+            return 2 * (F.least(match.end, other.end) - F.greatest(match.start, other.start)) > match.end - match.start
+
+        return F.when(F.exists(kept, covers), kept).otherwise(F.array_append(kept, match))
+
+    return F.aggregate(F.sort_array(matches), F.array_append(F.array(), F.array_min(matches)), add)
 
 
 def match_licenses(
     documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
 ) -> DataFrame:
-    """Rows (doc_id, license, dice) for the licences whose wording a whole text, a paragraph or a line has.
+    """Rows (doc_id, license, dice) for the licences whose wording a whole text, a paragraph, a line or a window has.
+
+    Each text, paragraph and line takes its closest template of (licence, wording), the first by name on a tie. Two
+    bounds prune templates without losing a match. The sizes must allow the coefficient: 2 min(a, b) >= min_dice
+    (a + b). And since only so many of a template's bigrams may be missing, one of its longest must occur; a document
+    with none of those telling bigrams is not even cut up.
+
+    A window has the length of a template, if the text does, and is aligned with it on a telling bigram, whatever the
+    line breaks. Related licences share their wording, so of overlapping windows only the best counts: the one with the
+    largest product of shared bigrams and coefficient, which prefers a whole licence to another that is a part of it.
 
-    Each of those takes its closest template of (licence, wording), the first by name on a tie. Two bounds prune
-    templates without losing a match. The sizes must allow the coefficient: 2 min(a, b) >= min_dice (a + b). And since
-    only so many of a template's bigrams may be missing, one of its longest must occur; a document with none of
-    those is not even cut up. The templates are broadcast, and only matches are shuffled. Rows that share an id count
-    as one document.
+    The templates are broadcast, and only matches are shuffled. Rows that share an id count as one document.
     """
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates are broadcast, so they may hold at most {MAX_TEMPLATE_CHARACTERS} characters.")
@@ -69,16 +87,30 @@ def match_licenses(
     longest_first = F.sort_array(F.transform("wanted", lambda pair: F.struct(-F.length(pair), pair.alias("pair"))))
     may_miss = F.size("wanted") - F.ceil(F.size("wanted") * bar / (2 - bar))
     telling = F.explode(F.slice(longest_first["pair"], 1, (may_miss + 1).cast("int"))).alias("bigram")
-    index = known.select("template", F.size("wanted").alias("n_wanted"), telling)
+    index = known.select("template", "pairs", F.size("wanted").alias("n_wanted"), telling)
+    places = F.array_compact(F.transform("pairs", lambda pair, place: F.when(pair == F.col("bigram"), place)))
+    index = index.withColumns({"places": places, "length": F.size("pairs")}).drop("pairs")
     passages = _passages(documents, sorted({bigram for (bigram,) in index.select("bigram").collect()}))
 
+    found = _with_bigrams(passages).select("*", F.posexplode_outer("pairs").alias("place", "bigram"))
     size, n_wanted = F.size("bigrams"), F.col("n_wanted")
-    found = _with_bigrams(passages).withColumn("bigram", F.explode_outer("bigrams"))
-    candidates = found.join(F.broadcast(index), "bigram").where(2 * F.least(size, n_wanted) >= bar * (size + n_wanted))
-    dice = 2 * F.size(F.array_intersect("bigrams", "wanted")) / (size + n_wanted)
-    matches = candidates.join(F.broadcast(known), "template").withColumn("dice", dice).where(F.col("dice") >= bar)
-    closest = F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license")
-    best = matches.groupBy("doc_id", "passage_no").agg(closest, F.max("dice").alias("dice"))
+    # A null alignment stands for the passage as it is. Windows are cut from the whole text, which is passage 0.
+    as_it_is = F.when(2 * F.least(size, n_wanted) >= bar * (size + n_wanted), F.array(F.lit(None).cast("int")))
+    windows = F.when(F.col("passage_no") == 0, F.col("places"))
+    alignments = F.concat(as_it_is.otherwise(F.array()), windows.otherwise(F.array()))
+    candidates = found.join(F.broadcast(index), "bigram").withColumn("alignment", F.explode_outer(alignments))
+    in_window = F.col("alignment").isNotNull()
+    candidates = candidates.where(in_window | as_it_is.isNotNull()).join(F.broadcast(known.drop("pairs")), "template")
+
+    start = F.when(in_window, F.expr("greatest(least(place - alignment, size(pairs) - length), 0)")).otherwise(0)
+    compared = F.when(in_window, F.array_distinct(F.slice("pairs", start + 1, "length"))).otherwise(F.col("bigrams"))
+    shared = F.size(F.array_intersect(compared, "wanted"))
+    matches = candidates.withColumn("dice", 2 * shared / (F.size(compared) + n_wanted)).where(F.col("dice") >= bar)
+    end = F.when(in_window, start + F.col("length")).otherwise(F.size("pairs"))
+    rank = F.when(in_window, -shared * F.col("dice")), -F.col("dice"), "license"
+    match = F.struct(*rank, start.alias("start"), end.alias("end"), "dice")
+    rivals = matches.groupBy("doc_id", "text_id", "passage_no", in_window).agg(F.collect_set(match).alias("matches"))
+    best = rivals.select("doc_id", F.inline(_best_of_overlapping(F.col("matches"))))
     return best.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"))
 
 

@@ -1,5 +1,6 @@
-"""The pruned licence scan against comparing every passage with every template."""
+"""The pruned licence scan against comparing every passage and window with every template."""
 
+import math
 import random
 import re
 import textwrap
@@ -20,9 +21,31 @@ NOTICES = {
 }
 
 
-def bigrams(text):
+def word_pairs(text):
     words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def bigrams(text):
+    return set(word_pairs(text))
+
+
+def direct_windows(text, min_dice):
+    own, matches, kept = word_pairs(text), [], []
+    for name, wording in TEMPLATES:
+        pairs, wanted = word_pairs(wording), bigrams(wording)
+        may_miss = len(wanted) - math.ceil(len(wanted) * min_dice / (2 - min_dice) - 1e-9)
+        telling = set(sorted(wanted, key=lambda pair: (-len("".join(pair)), pair))[: may_miss + 1])
+        shifts = {i - j for i, a in enumerate(own) if a in telling for j, b in enumerate(pairs) if a == b}
+        for start in {max(min(shift, len(own) - len(pairs)), 0) for shift in shifts}:
+            window = set(own[start : start + len(pairs)])
+            dice = 2 * len(window & wanted) / (len(window) + len(wanted))
+            matches += [(-len(window & wanted) * dice, -dice, name, start, start + len(pairs))] * (dice >= min_dice)
+    for _, misfit, name, start, end in sorted(matches):
+        places = set(range(start, end))
+        if all(2 * len(places & other) <= len(places) for other in kept):
+            kept.append(places)
+            yield name, -misfit
 
 
 def test_notices_in_the_sample_are_found_and_nothing_else(spark, tables, texts):
@@ -48,6 +71,8 @@ def test_pruning_loses_no_match(spark, min_dice):
         misfit, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in wanted)
         expected += [(doc_id, name, -misfit)] * (-misfit >= min_dice)
     assert 20 < len(expected) < len(lines)
+    expected += [(doc_id, *match) for doc_id, line in enumerate(lines) for match in direct_windows(line, min_dice)]
+    expected = list({match[:2]: match for match in sorted(expected)}.values())
     assert sorted(match_licenses(documents(spark, enumerate(lines)), min_dice=min_dice).collect()) == expected
 
 
@@ -63,6 +88,21 @@ def test_whole_texts_comment_blocks_and_lines_are_recognised(spark):
     assert found == {1: (1, ["BSD-3-Clause"]), 2: (1, ["BSD-2-Clause"]), 3: (1, ["Apache-2.0", "MIT"]), 4: (None, [])}
 
 
+def test_licences_are_found_across_paragraphs_and_within_lines(spark):
+    two, three = (re.sub(r"\n(?=\d\.)", "\n\n", TEXTS[f"BSD-{n}-Clause"]) for n in (2, 3))
+    cases = {
+        f"{two}\n\n{prose(0, 900)}": ["BSD-2-Clause"],
+        f"{two}\n\nThe name of a file may be used to sort it. {prose(0, 900)}": ["BSD-2-Clause"],
+        f"{three}\n\n{prose(0, 900)}": ["BSD-3-Clause"],
+        f"{prose(1, 300)} {two} Licensed under CC BY-NC 4.0 {three}": ["BSD-2-Clause", "BSD-3-Clause", "CC-BY-NC-4.0"],
+        f"{prose(1, 30_000)} {TEXTS['LGPL-3.0']} {prose(2, 300)}": ["LGPL-3.0"],
+        "Released under the MIT License. See LICENSE for details.": ["MIT"],
+        "Released under the Homemade License. See LICENSE for details.": [],
+    }
+    rows = sorted(scan_licenses(documents(spark, enumerate(cases))).collect())
+    assert [(row.dice, row.licenses) for row in rows] == [(1 if names else None, names) for names in cases.values()]
+
+
 def test_awkward_rows_and_templates(awkward, nothing):
     templates = [("later", "two words"), ("earlier", "Two, words!"), ("wordless", ""), ("short", "one")]
     expected = [(n, "earlier", 1, ["earlier"]) if n in (1, 2, 6) else (n, None, None, []) for n, _ in IDENTIFIED]

@@ -90,6 +90,21 @@ def test_the_dictionary_ranks_words_by_their_documents(spark):
     assert frequent_words(rows, 2) == ["and", "but"] and frequent_words(rows) == ["and", "but", "été"]
 
 
+def test_copies_of_a_text_count_once_for_the_dictionary(spark):
+    texts = ["copied zebra"] * 7 + ["apple zebra", "apple", "zebra apple", "apple pie"]
+    rows = list(enumerate(texts))
+    assert frequent_words(documents(spark, rows + rows)) == ["apple", "zebra"]
+
+
+def test_a_much_copied_password_does_not_make_itself_cheap(spark):
+    value = "xqzvkjhmwpbt"  # Made up for this test.
+    leaks = [f"pwd={value}", f"the password is {value}", f"run --password {value}", f"db://user:{value}@host"]
+    rows = documents(spark, enumerate(leaks * 3 + [f"{leak} so type {value}" for leak in leaks]))
+    words = frequent_words(rows)
+    assert value not in words and "type" in words
+    assert [[span.kind for span in row.spans] for row in find_secrets(rows, words).collect()] == [["credential"]] * 16
+
+
 def test_awkward_rows_hold_no_secrets(awkward, nothing):
     assert sorted(find_secrets(awkward).collect()) == [(doc_id, []) for doc_id, _ in IDENTIFIED]
     assert find_secrets(nothing, frequent_words(nothing)).count() == 0

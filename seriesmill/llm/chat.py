@@ -32,6 +32,7 @@ _SUMMARY = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
 _NO_CONTENT = {"content_start": None, "content_end": None, "loss": False}
 _PLACES = ("start", "end", "content_start", "content_end")
 _CONTEXT_TURNS = 2
+_ALL_TURNS = 1 << 62
 _ROWS_AT_ONCE = 256
 
 
@@ -110,6 +111,7 @@ def format_conversations(
     template: Template = chat_markup.render,
     loss_roles: Collection[str] = ("assistant",),
     part_turns: int = 64,
+    stateless: bool = False,
 ) -> DataFrame:
     """Render rows of (conv_id, turn, role, text) as conv_id, part, whole, text, spans and rewrites_history.
 
@@ -117,10 +119,13 @@ def format_conversations(
     a later output overwrote a turn, its span shrinks to what is left, and overwritten content gets no place and no
     loss; nor does content that the template leaves out or shows twice.
 
-    A conversation is one row, marked ``whole``, unless it has more than ``part_turns`` turns. Then each part of that
-    size is rendered on its own, after the first two turns and the two before it, and the parts' texts join up in the
-    order of ``part``. That bounds the work and memory for a conversation of any length. Raise ``part_turns`` for a
-    template that counts turns, looks further back or rewrites history.
+    A template may count turns, look far back or rewrite history, and no sample of its outputs can rule that out. So a
+    conversation is rendered from its true prefixes, as one row marked ``whole``, in time quadratic in its turns.
+
+    The exceptions are the default markup and a template declared ``stateless``: one that only ever appends, and for
+    that needs no more than the first two turns and the two before. A conversation of more than ``part_turns`` turns is
+    then rendered in parts of that size, whose texts join up in the order of ``part``. That gives the same text, and
+    bounds the work and memory for a conversation of any length.
 
     Null roles and texts are empty, and null turn numbers come first. Ties are ordered by role and text, and repeated
     rows are repeated turns. Rows without a ``conv_id`` are left out. Texts of any length are read whole, other columns
@@ -130,7 +135,8 @@ def format_conversations(
     def render(parts: Iterator[dict]) -> Iterator[dict]:
         return (part | render_turns(template, part["context"], part["messages"], loss_roles) for part in parts)
 
-    return _map_rows(_parts(turns, part_turns), render, StructType.fromDDL(_FORMATTED))
+    divisible = stateless or template is chat_markup.render
+    return _map_rows(_parts(turns, part_turns if divisible else _ALL_TURNS), render, StructType.fromDDL(_FORMATTED))
 
 
 def _summarise(conv_id: int, parts: Iterable[dict]) -> dict:

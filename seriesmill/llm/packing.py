@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from seriesmill.llm.ragged import ranges, to_binary
 from seriesmill.llm.tokenizing import SharedTokenizer
 from seriesmill.runtime import materialize, spread
 
+# A sequence is under-filled while it uses less than this share of every capacity.
+_FILLED = 0.99
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -90,17 +94,12 @@ def best_fit(lengths: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndar
     return sequences, offsets
 
 
-def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows of (doc_id, piece, length); columns of those names are replaced.
-
-    Pieces are dealt by hash into shards, so every shard has the corpus's mix of lengths whatever its sources, and a
-    long document is spread out. A shard is packed from its longest piece down, ties by doc_id and piece, and leaves
-    about one sequence part-filled. Repeated rows are all packed.
-    """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
-    n_shards = max(1, round(stored.count() / packing.shard_pieces))
+def _pack_shards(pieces: DataFrame, shards: range, packing: Packing) -> DataFrame:
+    """Deal the pieces into the given shards and pack each on its own. A sequence id begins with its shard."""
+    # Every deal has its own hash, so that pieces meet new partners.
+    lot = F.xxhash64("doc_id", "piece", F.lit(shards.start))
     # Until a shard is packed, its pieces all carry its first sequence id.
-    first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece"), n_shards), 32)
+    first_id = F.shiftleft(shards.start + F.pmod(lot, len(shards)), 32)
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
@@ -108,8 +107,48 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
         ids = shard["sequence_id"].to_numpy() + sequences
         return with_columns(shard.drop_columns("sequence_id"), sequence_id=ids, offset=offsets)
 
-    shards = spread(stored.withColumn("sequence_id", first_id), "sequence_id").groupBy("sequence_id")
-    return shards.applyInArrow(pack, schema_with(stored, stored.columns, "sequence_id long, offset long"))
+    dealt = spread(pieces.withColumn("sequence_id", first_id), "sequence_id").groupBy("sequence_id")
+    return dealt.applyInArrow(pack, schema_with(pieces, pieces.columns, "sequence_id long, offset long"))
+
+
+def _under_filled(packed: DataFrame, packing: Packing) -> DataFrame:
+    """The ``sequence_id`` and number of ``pieces`` of each sequence that has room left in every capacity."""
+    length = F.col("length").cast("long")
+    loads = F.sum(length), F.count("*"), F.sum(length * length)
+    fill = F.greatest(*(load / capacity for load, capacity in zip(loads, packing.capacity.tolist())))
+    sequences = packed.groupBy("sequence_id").agg(F.count("*").alias("pieces"), fill.alias("fill"))
+    return sequences.where(F.col("fill") < _FILLED).drop("fill")
+
+
+def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to rows of (doc_id, piece, length); columns of those names are replaced.
+
+    Pieces are dealt by hash into shards, so every shard has the corpus's mix of lengths whatever its sources, and a
+    long document is spread out. A shard is packed from its longest piece down, ties by doc_id and piece. The pieces of
+    all under-filled sequences are then dealt and packed again, until they have met in one shard or that saves no
+    further sequence. Repeated rows are all packed.
+    """
+
+    def shards_for(n_pieces: int, first: int) -> range:
+        return range(first, first + max(1, round(n_pieces / packing.shard_pieces)))
+
+    stored = materialize(pieces.drop("sequence_id", "offset"))
+    shards = shards_for(stored.count(), 0)
+    packed, settled = _pack_shards(stored, shards, packing), []
+    while len(shards) > 1:
+        packed = packed if settled else materialize(packed)
+        loose = materialize(_under_filled(packed, packing))
+        n_sequences, n_pieces = loose.agg(F.count("*"), F.sum("pieces")).first()
+        if n_sequences < 2:
+            break
+        shards = shards_for(n_pieces, shards.stop)
+        freed = packed.join(loose, "sequence_id", "left_semi").drop("sequence_id", "offset")
+        repacked = materialize(_pack_shards(freed, shards, packing))
+        if repacked.select("sequence_id").distinct().count() >= n_sequences:
+            break
+        settled.append(packed.join(loose, "sequence_id", "left_anti"))
+        packed = repacked
+    return reduce(lambda rows, more: rows.unionByName(more), settled, packed)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -94,5 +94,13 @@ def test_awkward_rows_are_packed_in_shards_and_assembled(awkward):
         assert sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length] == piece.ids
 
 
+def test_under_filled_sequences_are_repacked_across_shards(spark):
+    pieces = spark.range(600).selectExpr("id as doc_id", "0 as piece", "1 + id % 7 as length")
+    packed = pack_pieces(pieces, Packing(tokens=64, shard_pieces=50)).toPandas()
+    assert list(packed) == [*pieces.columns, "sequence_id", "offset"] and sorted(packed.doc_id) == list(range(600))
+    assert_gapless(packed, 64)
+    assert packed.sequence_id.nunique() == math.ceil(packed.length.sum() / 64)
+
+
 def test_no_documents_give_no_sequences(nothing):
     assert jobs.packing_plan(nothing).count() == 0

@@ -21,11 +21,11 @@ ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 def direct_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = (
-        ("assign", [found.span(2) for found in re.finditer(assign, text, re.ASCII | re.IGNORECASE)], 6),
-        ("access", [found.span() for found in re.finditer("AKIA[A-Z0-9]+", text)], 20),
-        ("hex", [found.span() for found in re.finditer("[0-9a-f]+", text)], 24),
+        ("assign", re.finditer(assign, text, re.ASCII | re.IGNORECASE), 2, 6),
+        ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 20),
+        ("hex", re.finditer("[0-9a-f]+", text), 0, 24),
     )
-    spans = [(kind, start, end) for kind, found, least in forms for start, end in found if end - start >= least]
+    spans = [(kind, *one.span()) for kind, found, value, least in forms for one in found if len(one[value]) >= least]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -85,6 +85,11 @@ def test_forms_are_exact_and_only_hard_values_are_added(spark):
         assert [text[span.start : span.end] for span in spans if span.kind == "credential"] == added
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark):
+    (row,) = find_secrets(documents(spark, [(1, f"😀 Token = '{'ab' * 12}' password=short")])).collect()
+    assert [span[:3] for span in row.spans if span.kind != "credential"] == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_the_dictionary_ranks_words_by_their_documents(spark):
     rows = documents(spark, enumerate(["Rare rare rare été and", "and ÉTÉ, but", "but and it", "it", None]))
     assert frequent_words(rows, 2) == ["and", "but"] and frequent_words(rows) == ["and", "but", "été"]

@@ -20,14 +20,21 @@ from pyspark.sql.types import StructType
 
 from seriesmill.kernels import contiguous
 from seriesmill.llm.documents import parallel_texts, text_or_empty, whole_texts, without_documents
-from seriesmill.llm.latent import PASSAGE_WORDS, Passages, inverse_document_frequencies, randomised_svd, terms_of
+from seriesmill.llm.latent import (
+    PASSAGE_WORDS,
+    Passages,
+    inverse_document_frequencies,
+    one_pass_svd,
+    randomised_svd,
+    terms_of,
+)
 from seriesmill.llm.ragged import hash_words, text_batches
 from seriesmill.llm.subsequence import common_subsequence, has_run, match_bits
 from seriesmill.runtime import materialize
 
 _LEAKS = """doc_id long, item_id long, coverage double, verbatim boolean, answered boolean,
     first_word long, end_word long"""
-_SAMPLE_WEIGHT, _SAMPLE_FILES = 0.1, 8
+_DOCUMENT_WEIGHT = 0.1
 _BLOCK = 1024
 
 
@@ -40,8 +47,8 @@ class LeakSearch:
     answer stands there too. An item without an answer is read as a completion task for its last ``answer_words``.
 
     The space has ``rank`` dimensions; raise that for benchmarks of many thousand items, to get fewer false candidates.
-    It is fitted on all items and on about ``sample_documents`` documents. Word statistics and the search cover all
-    documents. One pass over them serves about ``benchmark_bytes`` of items.
+    It is fitted on all items and all documents. So that a large corpus cannot crowd the items out, the documents
+    together weigh at most as much as ``corpus_weight`` items. A search pass serves about ``benchmark_bytes`` of items.
     """
 
     min_coverage: float = 0.6
@@ -51,7 +58,7 @@ class LeakSearch:
     answer_words: int = 5
     min_cosine: float = 0.2
     rank: int = 128
-    sample_documents: int = 1000
+    corpus_weight: float = 100.0
     benchmark_bytes: int = 8 << 20
 
 
@@ -139,6 +146,16 @@ def _search(texts: DataFrame, items: pa.Table, idf: np.ndarray, basis: np.ndarra
     return texts.mapInArrow(scan, schema)
 
 
+def _latent_space(texts: DataFrame, items: DataFrame, search: LeakSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The IDF and the space's basis. The items' own space is a guess from which one pass over the texts will do."""
+    idf, n_documents = inverse_document_frequencies(texts)
+    wanted = materialize(items.select("text", F.lit(1.0).alias("weight")).distinct())
+    _, guess = randomised_svd(wanted, idf, search.rank)
+    weight = min(_DOCUMENT_WEIGHT, search.corpus_weight / max(n_documents, 1))
+    _, basis = one_pass_svd(texts.select("text", F.lit(weight).alias("weight")).union(wanted), idf, guess)
+    return idf, basis
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """A row for each document and each item of ``benchmark`` (item_id, text and optionally answer) that it holds.
 
@@ -151,11 +168,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     answer = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text"), answer).distinct()
     texts = parallel_texts(documents)
-    idf, n_documents = inverse_document_frequencies(texts)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(n_documents, 1))) < search.sample_documents
-    sample = whole_texts(documents).where(drawn).select("text", F.lit(_SAMPLE_WEIGHT).alias("weight"))
-    fitted = sample.union(items.select("text", F.lit(1.0))).repartition(_SAMPLE_FILES, "text")
-    _, basis = randomised_svd(materialize(fitted.distinct()), idf, search.rank)
+    idf, basis = _latent_space(texts, items, search)
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0]
     n_passes = (size or 0) // search.benchmark_bytes + 1
     portions = (items.where(F.pmod(F.xxhash64("text"), n_passes) == part).toArrow() for part in range(n_passes))

@@ -22,7 +22,7 @@ _TERM_BITS = 18
 N_TERMS = 1 << _TERM_BITS
 N_COLUMNS = 1 << 14
 _OVERSAMPLING = 8
-_STRIPS_PER_PRODUCT = 64
+_ROWS_PER_PRODUCT = 1024
 _FEWEST_TASKS, _BYTES_PER_TASK = 4, 16 << 20
 
 
@@ -46,6 +46,16 @@ def inverse_document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return np.log((n_rows + 2) / (frequencies + 1)).astype(np.float32), n_rows
 
 
+def _weighted_sums(weights: np.ndarray, rows: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """For each line of ``rows``, the sum of those rows of ``dense`` under that line of ``weights``."""
+    sums = np.empty((len(rows), 1, dense.shape[1]), np.float32)
+    lines = max(_ROWS_PER_PRODUCT // rows.shape[1], 1)
+    for first in range(0, len(rows), lines):
+        some = slice(first, first + lines)
+        np.matmul(weights[some, None], dense.take(rows[some], axis=0), out=sums[some])
+    return sums[:, 0]
+
+
 class Passages:
     """The sparse matrix of some texts' passages, whose rows are TF-IDF vectors of unit length.
 
@@ -94,34 +104,49 @@ class Passages:
 
     def times(self, basis: np.ndarray) -> np.ndarray:
         """The product of this matrix and a dense one of ``N_COLUMNS`` rows."""
-        columns = self._terms & N_COLUMNS - 1
-        strips = np.empty((len(columns), 1, basis.shape[1]), np.float32)
-        for first in range(0, len(columns), _STRIPS_PER_PRODUCT):
-            some = slice(first, first + _STRIPS_PER_PRODUCT)
-            np.matmul(self._values[some, None], basis.take(columns[some], axis=0), out=strips[some])
-        return (strips[self._strip, 0] + strips[self._strip + 1, 0]) * self._scale
-
-    def transposed_times(self, dense: np.ndarray) -> np.ndarray:
-        """The product of this matrix's transpose and a dense one with a row per passage."""
-        strips = np.zeros((len(self._terms), dense.shape[1]), np.float32)
-        for strip in (self._strip, self._strip + 1):
-            strips[strip] += dense * self._scale
-        columns = (self._terms & N_COLUMNS - 1).reshape(-1).astype(np.intp)
-        sums = [np.bincount(columns, (self._values * part[:, None]).reshape(-1), N_COLUMNS) for part in strips.T]
-        return np.array(sums, np.float32).T
-
-
-def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray, tasks: int) -> np.ndarray:
-    """A'WA times the basis, where A has a row for each passage of ``texts`` and W holds their weights."""
+        strips = _weighted_sums(self._values, self._terms & N_COLUMNS - 1, basis)
+        return (strips[self._strip] + strips[self._strip + 1]) * self._scale
+
+    def transposed_times(self, dense: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+        """The product of this matrix's transpose and a dense one with a row per passage, added into any ``total``."""
+        total = np.zeros((N_COLUMNS, dense.shape[1]), np.float32) if total is None else total
+        placed = np.zeros((len(self._terms) + 1, dense.shape[1]), np.float32)
+        placed[self._strip + 1] = dense * self._scale
+        strips = placed[1:] + placed[:-1]
+        columns, entries = (self._terms & N_COLUMNS - 1).astype(np.uint16).reshape(-1), np.flatnonzero(self._terms)
+        entries = entries[np.argsort(columns[entries], kind="stable")]
+        counts = np.bincount(columns[entries], minlength=N_COLUMNS)
+        starts, values = bounds_of(counts)[:-1], self._values.reshape(-1)[entries]
+        # Columns with about equally many entries are padded to one length and multiplied together.
+        powers = np.frexp(counts * counts)[1]
+        for power in np.unique(powers[counts > 0]):
+            alike = np.flatnonzero(powers == power)
+            steps = np.arange(counts[alike].max())
+            filled = steps < counts[alike, None]
+            places = starts[alike, None] + steps * filled
+            total[alike] += _weighted_sums(values[places] * filled, entries[places] // STRIDE, strips)
+        return total
+
+
+def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A'WA times the basis, where A has a row for each passage of ``texts`` and W holds their weights.
+
+    A task's result is large, so there are few tasks, and few results meet in one place.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = min(_FEWEST_TASKS + input_bytes(texts) // _BYTES_PER_TASK, cores)
     shared = texts.sparkSession.sparkContext.broadcast((idf, basis))
 
     def multiply(whole: pa.RecordBatch) -> Iterator[tuple]:
+        total = np.zeros_like(shared.value[1])
         for batch in text_batches([whole]):
             passages = Passages(*hash_words(batch["text"]), shared.value[0])
             weights = batch["weight"].to_numpy()[passages.text] / np.bincount(passages.text)[passages.text]
-            yield "product", (passages.transposed_times(passages.times(shared.value[1]) * weights[:, None]),)
+            passages.transposed_times(passages.times(shared.value[1]) * weights.astype(np.float32)[:, None], total)
+        yield "product", (total,)
 
-    (product,) = tree_reduce(texts, multiply, tasks=tasks).get("product", (np.zeros_like(basis),))
+    totals = tree_reduce(texts, multiply, tasks=tasks, fan_in=_FEWEST_TASKS)
+    (product,) = totals.get("product", (np.zeros_like(basis),))
     shared.destroy()
     return product
 
@@ -133,16 +158,36 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return (columns @ (rotation / lengths)).astype(np.float32)
 
 
+def _nystrom(texts: DataFrame, idf: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values, largest first, and right vectors, from the Gram product with some orthonormal columns."""
+    product = _gram_product(texts, idf, probes).astype(np.float64)
+    squares, rotation = np.linalg.eigh(probes.T @ product)
+    factor = product @ (rotation / np.sqrt(np.where(squares > 1e-6 * squares[-1], squares, np.inf)))
+    squares = np.linalg.eigvalsh(factor.T @ factor)
+    return np.sqrt(np.maximum(squares[::-1], 0)), _orthonormal(factor)[:, ::-1]
+
+
+def one_pass_svd(texts: DataFrame, idf: np.ndarray, guess: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """As ``randomised_svd``, but in a single pass, which starts from a ``guess`` of the vectors and has its rank.
+
+    This is the Nystrom form of the method. Random directions are added to the guess and replace its zero columns.
+    """
+    rank = guess.shape[1]
+    probes = np.random.default_rng([seed, rank]).standard_normal((N_COLUMNS, rank + _OVERSAMPLING))
+    np.copyto(probes[:, :rank], guess, where=guess.any(0))
+    values, basis = _nystrom(texts, idf, _orthonormal(probes))
+    return values[:rank], np.ascontiguousarray(basis[:, :rank])
+
+
 def randomised_svd(
     texts: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 1, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values of the passages of rows (text, weight), and their right vectors as columns.
 
-    The passages of a text share its weight equally. A task's result is large, so a small table gets few tasks.
+    The passages of a text share its weight equally.
     """
-    tasks = _FEWEST_TASKS + input_bytes(texts) // _BYTES_PER_TASK
     basis = np.random.default_rng(seed).standard_normal((N_COLUMNS, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_steps + 1):
-        basis = _orthonormal(_gram_product(texts, idf, basis, tasks).astype(np.float64))
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(texts, idf, basis, tasks))
-    return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ np.ascontiguousarray(rotation[:, ::-1][:, :rank])
+        basis = _orthonormal(_gram_product(texts, idf, basis).astype(np.float64))
+    values, basis = _nystrom(texts, idf, basis)
+    return values[:rank], np.ascontiguousarray(basis[:, :rank])

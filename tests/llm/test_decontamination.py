@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seriesmill.llm import jobs
+from seriesmill.llm import jobs, latent
 from seriesmill.llm.decontamination import LeakSearch, find_leaks, mark_contaminated
 from seriesmill.llm.latent import N_COLUMNS, N_TERMS, Passages, inverse_document_frequencies, randomised_svd, terms_of
 from seriesmill.llm.ragged import hash_words
@@ -139,6 +139,18 @@ def test_excerpts_and_answers_count_but_shared_words_do_not(spark):
     ]
 
 
+def test_the_space_is_fitted_on_every_document(spark, monkeypatch):
+    rows, item, fitted, multiply = [(n, prose(n, 12)) for n in range(3000)], prose(7, 12), set(), latent._gram_product
+
+    def record(texts, *arguments):
+        fitted.update(row.text for row in texts.collect())
+        return multiply(texts, *arguments)
+
+    monkeypatch.setattr(latent, "_gram_product", record)
+    leaks = find_leaks(documents(spark, rows), spark.createDataFrame([(1, item)], ITEMS), LeakSearch(rank=16))
+    assert fitted == {text for _, text in rows} and [row.doc_id for row in leaks.collect()] == [7]
+
+
 def test_awkward_documents_and_items(spark, awkward, nothing):
     search, ending = LeakSearch(rank=16), " ".join(prose(1, 30_000).split()[-20:])
     benchmark = spark.createDataFrame([(1, ending), (1, ending), (None, prose(2, 80)), (3, None), (4, "one")], ITEMS)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seriesmill.llm import jobs, latent
-from seriesmill.llm.decontamination import LeakSearch, find_leaks, mark_contaminated
+from seriesmill.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, mark_contaminated
 from seriesmill.llm.latent import N_COLUMNS, N_TERMS, Passages, inverse_document_frequencies, randomised_svd, terms_of
 from seriesmill.llm.ragged import hash_words
 from seriesmill.llm.subsequence import common_subsequence, has_run, match_bits
@@ -151,6 +151,18 @@ def test_the_space_is_fitted_on_every_document(spark, monkeypatch):
     assert fitted == {text for _, text in rows} and [row.doc_id for row in leaks.collect()] == [7]
 
 
+def test_dropping_leaks_weighs_all_documents_alike(spark, monkeypatch):
+    rows, weights, multiply = [(n, prose(n, 12)) for n in range(2000)], {}, latent._gram_product
+
+    def record(texts, *arguments):
+        weights.update(texts.groupBy("weight").count().collect())
+        return multiply(texts, *arguments)
+
+    monkeypatch.setattr(latent, "_gram_product", record)
+    kept = drop_contaminated(documents(spark, rows), spark.createDataFrame([rows[0]], ITEMS), LeakSearch(rank=16))
+    assert weights == {1.0: 1, 0.05: 2000} and sorted(kept.collect()) == rows[1:]
+
+
 def test_awkward_documents_and_items(spark, awkward, nothing):
     search, ending = LeakSearch(rank=16), " ".join(prose(1, 30_000).split()[-20:])
     benchmark = spark.createDataFrame([(1, ending), (1, ending), (None, prose(2, 80)), (3, None), (4, "one")], ITEMS)

@@ -157,3 +157,8 @@ def test_ridge_forecasts_finish_as_the_first_work_of_a_process(tmp_path):
     command = ["-m", "seriesmill", "run", "forecasting.ridge_forecast_scores", tables, tmp_path]
     subprocess.run([sys.executable, *command], cwd=Path(__file__).parents[1], env=environment, timeout=600, check=True)
     assert max(pq.read_table(tmp_path / "result")["horizon"].to_pylist()) >= 168
+
+
+@pytest.mark.parametrize(("n_rows", "partitions"), [(100, 1), (100_000, 4), (3_000_000, 12), (18_000_000, 36)])
+def test_fitting_partitions_get_larger_before_they_get_more(spark, n_rows, partitions):
+    assert runtime.in_fixed_layout(spark.range(100), n_rows, ["id"]).rdd.getNumPartitions() == partitions

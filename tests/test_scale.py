@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from seriesmill import runtime
 from seriesmill.kernels import FAN_IN, tree_reduce
 from seriesmill.learning.cells import build_tree
+from seriesmill.learning.progress import TrainingOptions
 from seriesmill.operators.timeline import SUM, Timeline
-from seriesmill.plans import alerts, bars, coverage, embeddings
+from seriesmill.plans import alerts, bars, coverage, embeddings, price_models
 from seriesmill.sources.filesystem import Folder
 from seriesmill.streaming.replay import watch_folder
 
@@ -162,3 +163,14 @@ def test_ridge_forecasts_finish_as_the_first_work_of_a_process(tmp_path):
 @pytest.mark.parametrize(("n_rows", "partitions"), [(100, 1), (100_000, 4), (3_000_000, 12), (18_000_000, 36)])
 def test_fitting_partitions_get_larger_before_they_get_more(spark, n_rows, partitions):
     assert runtime.in_fixed_layout(spark.range(100), n_rows, ["id"]).rdd.getNumPartitions() == partitions
+
+
+def test_embeddings_are_stored_with_their_samples_without_a_shuffle(odd, monkeypatch, tmp_path):
+    session, plans = odd.spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(price_models, "materialize", lambda df: plans.append(plan_of(df)) or runtime.materialize(df))
+    rows = bars.session_bars(session, odd.tables)
+    setup = price_models.Comparison(encoder=TrainingOptions(hidden=2, depth=1, outputs=2, updates=1))
+    price_models.comparison_samples(rows, bars.ticker_timeline(rows), setup, str(tmp_path))
+    after_encoding, encoding, _ = plans[-1].partition("FlatMapGroupsInArrow")
+    assert encoding and "Exchange" not in after_encoding

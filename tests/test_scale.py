@@ -16,6 +16,7 @@ from seriesmill import runtime
 from seriesmill.kernels import FAN_IN, tree_reduce
 from seriesmill.learning.cells import build_tree
 from seriesmill.learning.progress import TrainingOptions
+from seriesmill.learning.regression import predict_boosted
 from seriesmill.operators.timeline import SUM, Timeline
 from seriesmill.plans import alerts, bars, coverage, embeddings, price_models
 from seriesmill.sources.filesystem import Folder
@@ -174,3 +175,16 @@ def test_embeddings_are_stored_with_their_samples_without_a_shuffle(odd, monkeyp
     price_models.comparison_samples(rows, bars.ticker_timeline(rows), setup, str(tmp_path))
     after_encoding, encoding, _ = plans[-1].partition("FlatMapGroupsInArrow")
     assert encoding and "Exchange" not in after_encoding
+
+
+def test_boosting_reads_and_shuffles_its_features_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(number):
+        reads.add(1)
+        return [float(number)]
+
+    rows = spark.range(50).select(features.asNondeterministic()("id").alias("features"), F.expr("double(id) as target"))
+    predict_boosted(rows, rows, trees=1)
+    assert reads.value == 50

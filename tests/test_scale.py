@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmill import runtime
 from seriesmill.kernels import FAN_IN, tree_reduce
+from seriesmill.learning import cells
 from seriesmill.learning.cells import build_tree
 from seriesmill.learning.progress import TrainingOptions
 from seriesmill.learning.regression import predict_boosted
@@ -188,3 +189,12 @@ def test_boosting_reads_and_shuffles_its_features_once(spark):
     rows = spark.range(50).select(features.asNondeterministic()("id").alias("features"), F.expr("double(id) as target"))
     predict_boosted(rows, rows, trees=1)
     assert reads.value == 50
+
+
+def test_a_crowded_cell_is_thinned_out_before_it_meets_in_a_task(spark, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(cells, "materialize", lambda df: plans.append(plan_of(df)) or runtime.materialize(df))
+    build_tree(session.range(100).selectExpr("0L as cell", "array(double(id)) as vector"), leaf_rows=90)
+    (plan,) = (plan for plan in plans if "_fit_pivots" in plan)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.runtime import input_bytes, materialize, spread
+from seriesmill.runtime import input_bytes, limit_arrow_batches, materialize, spread
 
 BROADCAST_IDS = 1_000_000
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 4 << 20
 _SPLITTABLE_BYTES = 8 << 20
 
 
@@ -24,9 +22,7 @@ def whole_texts(documents: DataFrame) -> DataFrame:
     Unless the session has its own limit, Arrow batches get a small one. Ten thousand texts make a batch of tens of
     megabytes, and an executor keeps several copies per core outside its heap.
     """
-    settings = documents.sparkSession.conf
-    if settings.get(ARROW_BATCH_SETTING, None) is None:
-        settings.set(ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    limit_arrow_batches(documents.sparkSession)
     return documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_or_empty("text"))
 
 

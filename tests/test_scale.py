@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmill import runtime
 from seriesmill.kernels import FAN_IN, tree_reduce
-from seriesmill.learning import cells
+from seriesmill.learning import cells, newton
 from seriesmill.learning.cells import build_tree
 from seriesmill.learning.progress import TrainingOptions
 from seriesmill.learning.regression import predict_boosted
@@ -198,3 +198,16 @@ def test_a_crowded_cell_is_thinned_out_before_it_meets_in_a_task(spark, monkeypa
     build_tree(session.range(100).selectExpr("0L as cell", "array(double(id)) as vector"), leaf_rows=90)
     (plan,) = (plan for plan in plans if "_fit_pivots" in plan)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_one_sum_of_hessians_comes_back_from_a_pass(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    columns = ("'all' as dataset", "string(id % 2) as class_name", "array(id % 2 + sin(id)) as emb", "0 as fold")
+    cases = session.range(200, numPartitions=8).selectExpr(*columns)
+    design, collected, collect = newton.Design(("0", "1"), 200, 1), [], type(cases).toArrow
+    fit, direct = (newton.Fit(design, newton.squared_hinge, [1.0]) for _ in range(2))
+    direct.update(*direct.evaluate(*next(design.examples(cases.toArrow()))))
+    monkeypatch.setattr(type(cases), "toArrow", lambda df: collected.append(collect(df)) or collected[-1])
+    newton._one_pass(cases, {"all": [fit]})
+    assert [len(table) for table in collected] == [1] and fit._step == pytest.approx(direct._step)

@@ -160,7 +160,8 @@ def test_dropping_leaks_weighs_all_documents_alike(spark, monkeypatch):
 
     monkeypatch.setattr(latent, "_gram_product", record)
     kept = drop_contaminated(documents(spark, rows), spark.createDataFrame([rows[0]], ITEMS), LeakSearch(rank=16))
-    assert weights == {1.0: 1, 0.05: 2000} and sorted(kept.collect()) == rows[1:]
+    assert weights == {1.0: 1, 0.05: 2000}
+    assert sorted(kept.collect()) == sorted(documents(spark, rows[1:]).collect())
 
 
 def test_awkward_documents_and_items(spark, awkward, nothing):

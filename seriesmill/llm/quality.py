@@ -1,7 +1,8 @@
 """A quality ranking of documents, learned from preferences by the Bradley-Terry model.
 
 A document's utility is linear in features of its text, and one document is preferred to another with probability
-sigmoid(difference of utilities). Documents below a quantile of all utilities are rejected.
+sigmoid(difference of utilities). Documents below a quantile of all utilities are rejected. Every label and preference
+counts: a step of a fit is one pass over them, and only sums of a fixed size leave the tasks.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.kernels import to_lists, to_vector
+from seriesmill.kernels import to_lists, to_matrix, to_vector, tree_reduce
 from seriesmill.llm.documents import parallel_texts
 from seriesmill.llm.ragged import hash_spans, mix, owners, runs, text_batches, to_bytes
+from seriesmill.operators.timeline import Timeline
 from seriesmill.runtime import materialize
 
 PASS_MARK = 0.7
@@ -74,42 +76,82 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def fit_preferences(differences: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights with the least mean logistic loss on rows of winner minus loser, plus an L2 penalty."""
-    weights = np.zeros(differences.shape[1])
-
-    def loss(candidate: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ candidate).mean() + penalty / 2 * candidate @ candidate
-
-    while len(differences):
-        upset = _sigmoid(-differences @ weights)
-        gradient = penalty * weights - upset @ differences / len(differences)
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / len(differences)
-        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), gradient)
-        if gradient @ step < 1e-12:
-            break
-        before = loss(weights)
-        while loss(weights - step) > before:
+def _loss_sums(differences: np.ndarray, weights: np.ndarray) -> tuple:
+    """The number of rows, and their total logistic loss with its gradient and curvature."""
+    margins = differences @ weights
+    upset = _sigmoid(-margins)
+    curvature = (differences.T * (upset * (1 - upset))) @ differences
+    return len(differences), np.logaddexp(0, -margins).sum(), -upset @ differences, curvature
+
+
+def _minimise(sums_at: Callable[[np.ndarray], tuple], width: int, penalty: float) -> np.ndarray:
+    """Damped Newton steps on the penalised mean loss, given the ``_loss_sums`` of all rows at any weights."""
+
+    def evaluate(candidate: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        count, *sums = sums_at(candidate)
+        penalties = penalty / 2 * candidate @ candidate, penalty * candidate, penalty * np.eye(width)
+        return tuple(total / max(count, 1) + extra for total, extra in zip(sums, penalties))
+
+    weights = np.zeros(width)
+    loss, gradient, curvature = evaluate(weights)
+    while gradient @ (step := np.linalg.solve(curvature, gradient)) >= 1e-12:
+        while (reached := evaluate(weights - step))[0] > loss:
             step /= 2
-        weights = weights - step
+        weights, (loss, gradient, curvature) = weights - step, reached
     return weights
 
 
-def _fit_ranking(winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
-    """Weights for the features. They are penalised on a common scale, so that small but telling shares count too."""
-    spread = _LEAST_SPREAD + (np.vstack([winners, losers]).std(axis=0) if len(winners) else 0)
-    return fit_preferences((winners - losers) / spread, _RANKING_PENALTY) / spread
+def fit_preferences(differences: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights with the least mean logistic loss on rows of winner minus loser, plus an L2 penalty."""
+    return _minimise(lambda weights: _loss_sums(differences, weights), differences.shape[1], penalty)
+
 
+def _totals(rows: DataFrame, sums: Callable[[pa.RecordBatch], tuple]) -> tuple | None:
+    return tree_reduce(rows, lambda batch: [("all", sums(batch))]).get("all")
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return to_vector(column).reshape(-1, N_FEATURES)
 
+def _fit_table(
+    rows: DataFrame, differences: Callable[[pa.RecordBatch], np.ndarray], width: int, penalty: float
+) -> np.ndarray:
+    """``fit_preferences`` on the ``differences`` of all rows of a table that is not empty."""
 
-def _bounded_sample(rows: DataFrame, bound: int) -> pa.Table:
-    """At most ``bound`` rows, drawn and ordered by a hash of their content."""
-    stored = materialize(rows.withColumn("draw", F.xxhash64(*rows.columns)))
-    likely = F.pmod("draw", F.lit(max(stored.count(), 1))) < bound
-    return stored.where(likely).orderBy("draw").limit(bound).toArrow().sort_by("draw")
+    def sums_at(weights: np.ndarray) -> tuple:
+        return _totals(rows, lambda batch: _loss_sums(differences(batch), weights))
+
+    return _minimise(sums_at, width, penalty)
+
+
+def _fit_ranking(pairs: DataFrame, winners: DataFrame, losers: DataFrame) -> np.ndarray:
+    """Weights from all ``pairs`` (winner_id, loser_id), given each side's rows of an id and its features.
+
+    The weights are penalised on a common scale, so that small but telling shares count too.
+    """
+    for side, features in (("winner", winners), ("loser", losers)):
+        pairs = pairs.join(features.toDF(f"{side}_id", side), f"{side}_id")
+
+    def moments(batch: pa.RecordBatch) -> tuple:
+        both = np.vstack([to_matrix(batch["winner"]), to_matrix(batch["loser"])])
+        return len(both), both.sum(axis=0), np.square(both).sum(axis=0)
+
+    def differences(batch: pa.RecordBatch) -> np.ndarray:
+        return (to_matrix(batch["winner"]) - to_matrix(batch["loser"])) / spread
+
+    stored = materialize(pairs.select("winner", "loser"))
+    if not (totals := _totals(stored, moments)):
+        return np.zeros(N_FEATURES)
+    count, sums, squares = totals
+    spread = _LEAST_SPREAD + np.sqrt(np.maximum(squares / count - np.square(sums / count), 0))
+    return _fit_table(stored, differences, N_FEATURES, _RANKING_PENALTY) / spread
+
+
+def _fit_labels(labelled: DataFrame, n_good: int, n_bad: int) -> np.ndarray:
+    """Rank good over bad documents. Each meets at least ``_PARTNERS`` of the other kind, in the order of ``draw``."""
+    spark, most = labelled.sparkSession, max(n_good, n_bad)
+    numbered = Timeline.at_most(spark, most, ["quality"], "draw").number(labelled)
+    good, bad = (numbered.where(F.col("quality") == label).select("pos", "features") for label in (1, 0))
+    turns = spark.range(_PARTNERS * most)
+    pairs = turns.selectExpr(f"(id div {_PARTNERS}) % {n_good} as winner_id", f"id % {n_bad} as loser_id")
+    return _fit_ranking(pairs, good, bad)
 
 
 def _utility(weights: np.ndarray) -> Column:
@@ -131,10 +173,8 @@ def _judge(features: DataFrame, weights: np.ndarray, rejected_share: Callable[..
     return rated.withColumns({"score": score, "accepted": score >= PASS_MARK})
 
 
-def rank_by_preferences(
-    documents: DataFrame, preferences: DataFrame, rejected_share: float, max_pairs: int = 100_000
-) -> DataFrame:
-    """Learn from at most ``max_pairs`` rows (winner_id, loser_id) and reject the lowest share of all documents.
+def rank_by_preferences(documents: DataFrame, preferences: DataFrame, rejected_share: float) -> DataFrame:
+    """Learn from all rows (winner_id, loser_id) and reject the lowest share of all documents.
 
     Returns doc_id, utility, score and accepted for every row with an id, repeated or not. The score rises with the
     utility from 0 to 1 and is ``PASS_MARK`` at the quantile. Documents that tie at the quantile are all accepted. A
@@ -142,31 +182,30 @@ def rank_by_preferences(
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     features = materialize(text_features(documents))
-    pairs = preferences.select("winner_id", "loser_id")
-    for side in ("winner", "loser"):
-        pairs = pairs.join(features.toDF(f"{side}_id", side), f"{side}_id")
-    sample = _bounded_sample(pairs, max_pairs)
-    weights = _fit_ranking(_matrix(sample["winner"]), _matrix(sample["loser"]))
+    weights = _fit_ranking(preferences.select("winner_id", "loser_id"), features, features)
     return _judge(features, weights, lambda *_: rejected_share)
 
 
-def rank_by_labels(documents: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> DataFrame:
-    """As ``rank_by_preferences``, with pairs drawn from at most ``max_labels`` rows (doc_id, quality): 1 beats 0.
+def rank_by_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """As ``rank_by_preferences``, with pairs that take in every row (doc_id, quality): 1 beats 0.
 
     The rejected share is the share of bad documents to be expected in the whole corpus, given how often each utility
     was labelled bad. Null labels are ignored. If only one label occurs, nothing is preferred and all are accepted.
     """
     features = materialize(text_features(documents))
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
-    sample = _bounded_sample(features.join(known, "doc_id"), max_labels)
-    rows, is_good = _matrix(sample["features"]), to_vector(sample["quality"]) == 1
-    good, bad = rows[is_good], rows[~is_good]
-    if not len(good) or not len(bad):
+    joined = features.join(known, "doc_id")
+    labelled = materialize(joined.select("features", "quality", F.xxhash64(*joined.columns).alias("draw")))
+    n_good, n_bad = labelled.agg(*(F.count_if(F.col("quality") == label) for label in (1, 0))).first()
+    if not n_good or not n_bad:
         return _judge(features, np.zeros(N_FEATURES), lambda *_: 0.0)
-    turns = np.arange(_PARTNERS * max(len(good), len(bad)))
-    weights = _fit_ranking(good[turns // _PARTNERS % len(good)], bad[turns % len(bad)])
-    signed = np.column_stack([rows @ weights, np.ones(len(rows))]) * np.where(is_good, -1, 1)[:, None]
-    slope, intercept = fit_preferences(signed, _CALIBRATION_PENALTY)
+    weights = _fit_labels(labelled, n_good, n_bad)
+
+    def signed(batch: pa.RecordBatch) -> np.ndarray:
+        inputs = np.column_stack([to_matrix(batch["features"]) @ weights, np.ones(batch.num_rows)])
+        return inputs * np.where(to_vector(batch["quality"]) == 1, -1, 1)[:, None]
+
+    slope, intercept = _fit_table(labelled.drop("draw"), signed, 2, _CALIBRATION_PENALTY)
 
     def expected_bad_share(utilities: np.ndarray, counts: np.ndarray) -> float:
         return np.average(_sigmoid(slope * utilities + intercept), weights=counts)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmill.llm import jobs
-from seriesmill.llm.quality import PASS_MARK, fit_preferences, rank_by_labels, rank_by_preferences
+from seriesmill.llm.quality import PASS_MARK, fit_preferences, rank_by_labels, rank_by_preferences, text_features
 from seriesmill.llm.tables import read_table
 from tests.llm.support import IDENTIFIED, documents, prose
 
@@ -52,6 +52,24 @@ def test_preferences_decide_what_is_good_and_the_quantile_how_much_goes(spark):
     assert (~ranked.accepted).sum() == 25 and ranked.doc_id[~ranked.accepted].max() < 70
 
 
+def test_one_bad_label_among_very_many_good_ones_is_learned(spark):
+    # Made-up texts: one of junk, and the same plain sentence for all others.
+    text = "if(id = 7, '$$$ BUY NOW !!!', 'The river runs past the old mill.') as text"
+    rows = spark.range(70_000).selectExpr("id as doc_id", text, "int(id != 7) as quality")
+    assert [row.doc_id for row in rank_by_labels(rows, rows).where("not accepted").collect()] == [7]
+
+
+def test_very_many_preferences_give_the_direct_fit_on_all_of_them(spark):
+    rows = documents(spark, [(n, prose(n, 200 - n) + " " + prose(-n, n).upper()) for n in range(200)])
+    pairs = spark.range(120_000).selectExpr("pmod(hash(id), 200) as winner_id", "id % 150 as loser_id")
+    features = np.stack(text_features(rows).toPandas().sort_values("doc_id").features).astype(float)
+    winners, losers = features[pairs.toPandas().to_numpy().T]
+    spread = 0.02 + np.vstack([winners, losers]).std(axis=0)
+    weights = fit_preferences((winners - losers) / spread, penalty=1e-2) / spread
+    ranked = rank_by_preferences(rows, pairs, 0.25).toPandas().sort_values("doc_id")
+    np.testing.assert_allclose(ranked.utility, features @ weights, atol=1e-8)
+
+
 def test_awkward_rows_are_scored(spark, awkward):
     labels = spark.createDataFrame([(10, 1), (12, 1), (12, 1), (11, 0), (5, None), (None, 1), (99, 0)], LABELS)
     rows = sorted(rank_by_labels(awkward, labels).collect())

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seriesmill.kernels import tree_reduce
+from seriesmill.kernels import sum_in_slices
 from seriesmill.llm.ragged import bounds_of, hash_words, owners, ranges, text_batches
 from seriesmill.runtime import input_bytes
 
@@ -34,15 +34,16 @@ def terms_of(words: np.ndarray) -> np.ndarray:
 def inverse_document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """The smoothed IDF of every term over all rows, and the number of rows."""
 
-    def count(whole: pa.RecordBatch) -> Iterator[tuple]:
+    def count(whole: pa.RecordBatch) -> np.ndarray:
         frequencies = np.zeros(N_TERMS, np.int64)
         for batch in text_batches([whole]):
             words, bounds = hash_words(batch["text"])
             uses = np.sort(owners(bounds) << _TERM_BITS | terms_of(words))
             np.add.at(frequencies, uses[np.diff(uses, prepend=-1) > 0] & N_TERMS - 1, 1)
-        yield "corpus", (frequencies, whole.num_rows)
+        return np.append(frequencies, whole.num_rows)
 
-    frequencies, n_rows = tree_reduce(texts.select("text"), count).get("corpus", (np.zeros(N_TERMS), 0))
+    counts = sum_in_slices(texts.select("text"), count, (N_TERMS + 1,), np.int64)
+    frequencies, n_rows = counts[:-1], int(counts[-1])
     return np.log((n_rows + 2) / (frequencies + 1)).astype(np.float32), n_rows
 
 
@@ -131,40 +132,54 @@ class Passages:
 def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'WA times the basis, where A has a row for each passage of ``texts`` and W holds their weights.
 
-    A task's result is large, so there are few tasks, and few results meet in one place.
+    A task's result is large, so there are few tasks, and the executors add their results up slice by slice.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     tasks = min(_FEWEST_TASKS + input_bytes(texts) // _BYTES_PER_TASK, cores)
     shared = texts.sparkSession.sparkContext.broadcast((idf, basis))
 
-    def multiply(whole: pa.RecordBatch) -> Iterator[tuple]:
+    def multiply(whole: pa.RecordBatch) -> np.ndarray:
         total = np.zeros_like(shared.value[1])
         for batch in text_batches([whole]):
             passages = Passages(*hash_words(batch["text"]), shared.value[0])
             weights = batch["weight"].to_numpy()[passages.text] / np.bincount(passages.text)[passages.text]
             passages.transposed_times(passages.times(shared.value[1]) * weights.astype(np.float32)[:, None], total)
-        yield "product", (total,)
+        return total
 
-    totals = tree_reduce(texts, multiply, tasks=tasks, fan_in=_FEWEST_TASKS)
-    (product,) = totals.get("product", (np.zeros_like(basis),))
+    product = sum_in_slices(texts, multiply, basis.shape, np.float32, tasks)
     shared.destroy()
     return product
 
 
+def _in_doubles(tall: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Ranges of a matrix's rows with their values in double precision, so that no whole copy of it is needed."""
+    for first in range(0, len(tall), _ROWS_PER_PRODUCT):
+        rows = slice(first, first + _ROWS_PER_PRODUCT)
+        yield rows, tall[rows].astype(np.float64)
+
+
+def _tall_svd(columns: np.ndarray, mixing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values, smallest first, and left vectors of ``columns @ mixing``. Those beyond its rank are zero."""
+    mixed = (block @ mixing for _, block in _in_doubles(columns))
+    squares, rotation = np.linalg.eigh(sum(block.T @ block for block in mixed))
+    rotation /= np.sqrt(np.where(squares > 1e-10 * squares[-1], squares, np.inf))
+    vectors = np.empty(columns.shape, np.float32)
+    for rows, block in _in_doubles(columns):
+        vectors[rows] = block @ mixing @ rotation
+    return np.sqrt(np.maximum(squares, 0)), vectors
+
+
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
     """An orthonormal basis of the columns' span, filled up with zero columns if they are dependent."""
-    squares, rotation = np.linalg.eigh(columns.T @ columns)
-    lengths = np.sqrt(np.where(squares > 1e-10 * squares[-1], squares, np.inf))
-    return (columns @ (rotation / lengths)).astype(np.float32)
+    return _tall_svd(columns, np.eye(columns.shape[1]))[1]
 
 
 def _nystrom(texts: DataFrame, idf: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Singular values, largest first, and right vectors, from the Gram product with some orthonormal columns."""
-    product = _gram_product(texts, idf, probes).astype(np.float64)
-    squares, rotation = np.linalg.eigh(probes.T @ product)
-    factor = product @ (rotation / np.sqrt(np.where(squares > 1e-6 * squares[-1], squares, np.inf)))
-    squares = np.linalg.eigvalsh(factor.T @ factor)
-    return np.sqrt(np.maximum(squares[::-1], 0)), _orthonormal(factor)[:, ::-1]
+    product = _gram_product(texts, idf, probes)
+    squares, rotation = np.linalg.eigh(sum(probes[rows].T @ block for rows, block in _in_doubles(product)))
+    values, vectors = _tall_svd(product, rotation / np.sqrt(np.where(squares > 1e-6 * squares[-1], squares, np.inf)))
+    return values[::-1], vectors[:, ::-1]
 
 
 def one_pass_svd(texts: DataFrame, idf: np.ndarray, guess: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +190,8 @@ def one_pass_svd(texts: DataFrame, idf: np.ndarray, guess: np.ndarray, seed: int
     rank = guess.shape[1]
     probes = np.random.default_rng([seed, rank]).standard_normal((N_COLUMNS, rank + _OVERSAMPLING))
     np.copyto(probes[:, :rank], guess, where=guess.any(0))
-    values, basis = _nystrom(texts, idf, _orthonormal(probes))
+    probes = _orthonormal(probes)
+    values, basis = _nystrom(texts, idf, probes)
     return values[:rank], np.ascontiguousarray(basis[:, :rank])
 
 
@@ -188,6 +204,6 @@ def randomised_svd(
     """
     basis = np.random.default_rng(seed).standard_normal((N_COLUMNS, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_steps + 1):
-        basis = _orthonormal(_gram_product(texts, idf, basis).astype(np.float64))
+        basis = _orthonormal(_gram_product(texts, idf, basis))
     values, basis = _nystrom(texts, idf, basis)
     return values[:rank], np.ascontiguousarray(basis[:, :rank])

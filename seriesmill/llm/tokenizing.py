@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import batched, chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -144,10 +146,14 @@ class SharedTokenizer:
     """A tokenizer file of the submitting machine, for use in tasks."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        tokenizer = Tokenizer.from_file(path)
-        self.id_count = max(tokenizer.get_vocab().values()) + 1
+        self._definition = Path(path).read_text(encoding="utf-8")
         # A worker keeps a broadcast value from task to task, so the encoder that it adds there keeps its cache.
-        self._state = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
+        self._state = spark.sparkContext.broadcast({"definition": self._definition})
+
+    @cached_property
+    def id_count(self) -> int:
+        """The largest id plus one. Only this builds the tokenizer outside the tasks, which takes tens of megabytes."""
+        return max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
 
     def encode(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple]:
         """For runs of rows with a ``text``: the rows, their ids with ``end_id`` after each text, and the bounds."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -164,6 +165,44 @@ def test_dropping_leaks_weighs_all_documents_alike(spark, monkeypatch):
     assert sorted(kept.collect()) == sorted(documents(spark, rows[1:]).collect())
 
 
+def test_a_pass_returns_one_matrix_in_small_pieces_however_many_tasks_ran(spark, monkeypatch):
+    texts, idf, received = [prose(n, 200) for n in range(40)], np.ones(N_TERMS, np.float32), []
+    rows = spark.createDataFrame([(text, 1.0) for text in texts], "text string, weight double").repartition(4)
+    basis = np.random.default_rng(0).standard_normal((N_COLUMNS, 32), np.float32)
+
+    def record(action, values_of):
+        fetch = getattr(type(rows), action)
+
+        def recording(df):
+            result = fetch(df)
+            received.extend(len(value) for row in values_of(result) for value in row if isinstance(value, bytes))
+            return result
+
+        monkeypatch.setattr(type(rows), action, recording)
+
+    record("collect", iter)
+    record("toArrow", lambda table: table.to_pydict().values())
+    product = latent._gram_product(rows, idf, basis)
+    assert sum(received) == basis.nbytes and max(received) <= 256 << 10
+
+    passages = Passages(*hash_words(pa.array(texts)), idf)
+    expected = passages.transposed_times(passages.times(basis) / np.bincount(passages.text)[passages.text, None])
+    np.testing.assert_allclose(product, expected, atol=1e-4)
+
+
+def test_fitting_the_space_holds_few_copies_of_its_basis(spark):
+    rows = spark.createDataFrame([(prose(n, 30), 1.0) for n in range(200)], "text string, weight double")
+    idf = np.ones(N_TERMS, np.float32)
+    tracemalloc.start()
+    try:
+        _, basis = latent.one_pass_svd(rows, idf, randomised_svd(rows, idf, rank=128)[1])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * basis.nbytes
+    np.testing.assert_allclose(basis.T @ basis, np.eye(128), atol=1e-5)
+
+
 def test_awkward_documents_and_items(spark, awkward, nothing):
     search, ending = LeakSearch(rank=16), " ".join(prose(1, 30_000).split()[-20:])
     benchmark = spark.createDataFrame([(1, ending), (1, ending), (None, prose(2, 80)), (3, None), (4, "one")], ITEMS)

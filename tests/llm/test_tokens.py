@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from seriesmill.llm import jobs, token_files
+from seriesmill.llm import jobs, token_files, tokenizing
 from seriesmill.llm.rans import Coder, scale_counts
 from seriesmill.llm.token_files import read_token_files, read_token_range, write_token_files
 from seriesmill.llm.tokenizing import CachingEncoder
@@ -55,6 +55,13 @@ def test_a_tokenizer_that_treats_the_start_of_a_text_specially_gets_it_uncut():
     assert ids.tolist() == tokenizer.encode("one, two three").ids
 
 
+def test_sharing_a_tokenizer_does_not_build_it_until_its_size_is_asked_for(spark, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(tokenizing, "Tokenizer")
+        shared = tokenizing.SharedTokenizer(spark, jobs.tokenizer_file(VOCABULARIES[1]))
+    assert shared.id_count == plain(VOCABULARIES[1]).get_vocab_size()
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.integers(0, 70_000) | st.just(3), min_size=1, max_size=700), st.integers(1, 600), st.data())
 def test_any_range_of_a_block_decodes_to_what_was_encoded(ids, checkpoint_ids, data):

@@ -7,13 +7,14 @@ import sys
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seriesmill import runtime
-from seriesmill.kernels import FAN_IN, tree_reduce
+from seriesmill.kernels import FAN_IN, sum_in_slices, tree_reduce
 from seriesmill.learning import cells, newton
 from seriesmill.learning.cells import build_tree
 from seriesmill.learning.progress import TrainingOptions
@@ -82,6 +83,16 @@ def test_many_partial_results_are_merged_in_stages(spark):
     assert totals == {"all": (1000, 499_500)}
 
 
+@pytest.mark.parametrize(("n_rows", "tasks"), [(0, 3), (1000, 1), (1000, FAN_IN + 3)])
+def test_large_arrays_are_added_up_slice_by_slice(spark, n_rows, tasks):
+    def counts(ids):
+        return np.bincount(ids % 101 * 500, minlength=50_001).reshape(3, -1)
+
+    rows = spark.range(n_rows, numPartitions=2 * FAN_IN)
+    total = sum_in_slices(rows, lambda batch: counts(batch["id"].to_numpy()), (3, 16_667), np.int64, tasks)
+    np.testing.assert_array_equal(total, counts(np.arange(n_rows)))
+
+
 def test_only_tables_in_few_pieces_are_shuffled_for_parallelism(spark):
     assert "Exchange" in plan_of(runtime.occupy_cores(spark.range(100, numPartitions=1), "id"))
     assert "Exchange" not in plan_of(runtime.occupy_cores(spark.range(100, numPartitions=50), "id"))
